@@ -34,8 +34,9 @@ def ingest_search_export(spark: SparkSession, source: str, target: str) -> DataF
     """Check the search export's schema, keep the required columns, write it partitioned by date."""
     raw = spark.read.parquet(source)
     check_required(raw.schema, SEARCH_REQUIRED, "search export")
-    write_table(raw.select(*SEARCH_EXPORT_COLUMNS), target, partition_by=("data_date",))
-    return spark.read.parquet(target).select(*SEARCH_EXPORT_COLUMNS)
+    out = raw.select(*SEARCH_EXPORT_COLUMNS)
+    write_table(out, target, partition_by=("data_date",))
+    return spark.read.schema(out.schema).parquet(target).select(*SEARCH_EXPORT_COLUMNS)
 
 
 def ingest_event_export(spark: SparkSession, sources: str | list[str], target: str) -> DataFrame:
@@ -44,8 +45,10 @@ def ingest_event_export(spark: SparkSession, sources: str | list[str], target: s
 
     combined = read_event_export(spark, sources)
     check_required(combined.schema, EVENT_REQUIRED, "event export")
-    write_table(combined.select(*EVENT_EXPORT_COLUMNS), target, partition_by=("event_date",))
-    return spark.read.parquet(target).select(*EVENT_EXPORT_COLUMNS)
+    out = combined.select(*EVENT_EXPORT_COLUMNS)
+    write_table(out, target, partition_by=("event_date",))
+    # Read with the written schema: partition values like 20260901 must stay text.
+    return spark.read.schema(out.schema).parquet(target).select(*EVENT_EXPORT_COLUMNS)
 
 
 def _window_rows(table: DataFrame, window: DateWindow) -> DataFrame:
@@ -56,7 +59,7 @@ def stage_search_buckets(search: DataFrame, cfg: AttributionConfig, target: str)
     """Persist the window's search buckets by date; returns the staged window's rows."""
     buckets = P.search_buckets_for(search, cfg).select(*BUCKET_COLUMNS)
     write_table(buckets, target, partition_by=("data_date",), replace_partitions=True)
-    staged = search.sparkSession.read.parquet(target)
+    staged = search.sparkSession.read.schema(buckets.schema).parquet(target)
     return _window_rows(staged, cfg.window).select(*BUCKET_COLUMNS)
 
 
@@ -67,7 +70,7 @@ def stage_sessions(events: DataFrame, cfg: AttributionConfig, target: str) -> Da
     """
     sessions = P.sessions_for(events, cfg).where(F.col("data_date").isNotNull()).select(*SESSION_COLUMNS)
     write_table(sessions, target, partition_by=("data_date",), replace_partitions=True)
-    staged = events.sparkSession.read.parquet(target)
+    staged = events.sparkSession.read.schema(sessions.schema).parquet(target)
     return _window_rows(staged, cfg.window).select(*SESSION_COLUMNS)
 
 
