@@ -59,7 +59,7 @@ def countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, data_dir: str, cfg: AttributionConfig = SITE) -> P.AttributionRun:
-    return P.attribution_run(search(spark, data_dir), events(spark, data_dir), cfg)
+    return P.attribution_run(search(spark, data_dir), events(spark, data_dir), cfg, materialize=True)
 
 
 def _result(spark: SparkSession, data_dir: str, cfg: AttributionConfig = SITE) -> DataFrame:
@@ -259,7 +259,7 @@ def keyword_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_attribution_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship with country as a fourth bucket key."""
     return P.keyword_attribution_by_country(
-        search(spark, data_dir), events(spark, data_dir), countries(spark, data_dir), SITE
+        search(spark, data_dir), events(spark, data_dir), countries(spark, data_dir), SITE, materialize=True
     )
 
 
@@ -286,13 +286,15 @@ def ecommerce_preset_attribution(spark: SparkSession, data_dir: str) -> DataFram
 def weight_sweep_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship under the default, unweighted and e-commerce settings in one job."""
     configs = {"default": SITE, "unweighted": unweighted(SITE), "ecommerce": ecommerce_preset(SITE)}
-    out = P.weight_sweep(search(spark, data_dir), events(spark, data_dir), configs)
+    out = P.weight_sweep(search(spark, data_dir), events(spark, data_dir), configs, materialize=True)
     return out.select("config", *A.RESULT_COLUMNS)
 
 
 def attribution_backfill_by_end_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship for four weekly 28-day windows, with their end dates."""
-    out = P.attribution_backfill(search(spark, data_dir), events(spark, data_dir), SITE, BACKFILL_END_DATES)
+    out = P.attribution_backfill(
+        search(spark, data_dir), events(spark, data_dir), SITE, BACKFILL_END_DATES, materialize=True
+    )
     return out.select("end_date", *A.RESULT_COLUMNS)
 
 
@@ -308,7 +310,7 @@ def capped_attribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe both sources, then the 200 highest-ranked attribution rows."""
     s, e = search(spark, data_dir), events(spark, data_dir)
     D.source_freshness(s, e).collect()
-    return R.top_rows(P.keyword_attribution(s, e, SITE), REPORT_CAP)
+    return R.top_rows(P.keyword_attribution(s, e, SITE, materialize=True), REPORT_CAP)
 
 
 def top_confident_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,7 +419,7 @@ def attribution_from_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The e-commerce preset attribution from the staged tables only."""
     buckets_path, sessions_path = _staged(spark, data_dir)
     return P.attribution_from_stages(
-        spark.read.parquet(buckets_path), spark.read.parquet(sessions_path), ecommerce_preset(SITE)
+        spark.read.parquet(buckets_path), spark.read.parquet(sessions_path), ecommerce_preset(SITE), materialize=True
     ).select(*A.RESULT_COLUMNS)
 
 

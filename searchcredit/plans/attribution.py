@@ -21,12 +21,14 @@ from searchcredit.operators import allocation as A
 from searchcredit.operators import events as E
 from searchcredit.operators import intent as I
 from searchcredit.operators import search as S
-from searchcredit.sources.exports import check_required, EVENT_REQUIRED, SEARCH_REQUIRED
+from searchcredit.sources.exports import EVENT_REQUIRED, SEARCH_REQUIRED, check_required
+from searchcredit.sources.tables import ensure_checkpoint_dir
 
 
 class AttributionRun:
     """All stages of one attribution run, built lazily from search buckets and sessions.
 
+    ``sessions`` may be None when ``outcomes`` (bucket outcomes) are given directly.
     ``run_keys`` are extra leading keys on the search side (a window's end
     date, a configuration name); ``shared_keys`` are those of them that the
     session side carries too. ``extra_bucket_keys`` widen the bucket (country).
@@ -35,12 +37,14 @@ class AttributionRun:
     def __init__(
         self,
         search_buckets: DataFrame,
-        sessions: DataFrame,
+        sessions: DataFrame | None,
         cfg: AttributionConfig,
         extra_bucket_keys: Sequence[str] = (),
         run_keys: Sequence[str] = (),
         shared_keys: Sequence[str] = (),
         weighted: DataFrame | None = None,
+        outcomes: DataFrame | None = None,
+        materialize: bool = False,
     ) -> None:
         self.search_buckets = search_buckets
         self.sessions = sessions
@@ -50,12 +54,29 @@ class AttributionRun:
         self.run_keys = tuple(run_keys)
         self.shared_keys = tuple(shared_keys)
         self._weighted = weighted
+        self._outcomes = outcomes
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """A stage read by several later branches: computed once when ``materialize`` is set.
+
+        Several branches of the plan read the weighted buckets, the bucket
+        outcomes and the query-page pairs; adaptive execution reuses a shuffle
+        only when two branches are identical, which column pruning and inferred
+        filters often prevent. A reliable checkpoint in the shared folder
+        computes the stage once and cuts its lineage, so a lost executor
+        re-reads the checkpoint instead of re-running the scans.
+        """
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def weighted(self) -> DataFrame:
         if self._weighted is not None:
-            return self._weighted
-        return I.weight_clicks(I.classify_intent(self.search_buckets, self.cfg), self.cfg)
+            return self._shared(self._weighted)
+        return self._shared(I.weight_clicks(I.classify_intent(self.search_buckets, self.cfg), self.cfg))
 
     @cached_property
     def organic(self) -> DataFrame:
@@ -63,7 +84,9 @@ class AttributionRun:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return E.bucket_outcomes(self.organic, self.extra_bucket_keys, self.shared_keys)
+        if self._outcomes is not None:
+            return self._outcomes
+        return self._shared(E.bucket_outcomes(self.organic, self.extra_bucket_keys, self.shared_keys))
 
     @cached_property
     def page_totals(self) -> DataFrame:
@@ -83,7 +106,7 @@ class AttributionRun:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return A.rollup_query_page(self.allocated, self.run_keys)
+        return self._shared(A.rollup_query_page(self.allocated, self.run_keys))
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -114,15 +137,19 @@ def sessions_for(events: DataFrame, cfg: AttributionConfig) -> DataFrame:
     return E.sessionize(flat, cfg)
 
 
-def attribution_run(search: DataFrame, events: DataFrame, cfg: AttributionConfig) -> AttributionRun:
+def attribution_run(
+    search: DataFrame, events: DataFrame, cfg: AttributionConfig, materialize: bool = False
+) -> AttributionRun:
     check_required(search.schema, SEARCH_REQUIRED, "search export")
     check_required(events.schema, EVENT_REQUIRED, "event export")
-    return AttributionRun(search_buckets_for(search, cfg), sessions_for(events, cfg), cfg)
+    return AttributionRun(search_buckets_for(search, cfg), sessions_for(events, cfg), cfg, materialize=materialize)
 
 
-def keyword_attribution(search: DataFrame, events: DataFrame, cfg: AttributionConfig) -> DataFrame:
+def keyword_attribution(
+    search: DataFrame, events: DataFrame, cfg: AttributionConfig, materialize: bool = False
+) -> DataFrame:
     """Per query and landing page: attributed organic sessions, conversions, revenue, competition, confidence."""
-    return attribution_run(search, events, cfg).result
+    return attribution_run(search, events, cfg, materialize).result
 
 
 # ---------------------------------------------------------------- country as a fourth bucket key
@@ -143,14 +170,14 @@ def sessions_with_country(events: DataFrame, country_codes: DataFrame, cfg: Attr
 
 
 def keyword_attribution_by_country(
-    search: DataFrame, events: DataFrame, country_codes: DataFrame, cfg: AttributionConfig
+    search: DataFrame, events: DataFrame, country_codes: DataFrame, cfg: AttributionConfig, materialize: bool = False
 ) -> DataFrame:
     """The attribution with country added to the bucket key on both sides."""
     check_required(search.schema, SEARCH_REQUIRED, "search export")
     check_required(events.schema, EVENT_REQUIRED, "event export")
     buckets = search_buckets_for(search, cfg, extra_keys=("country",))
     sessions = sessions_with_country(events, country_codes, cfg)
-    return AttributionRun(buckets, sessions, cfg, extra_bucket_keys=("country",)).result
+    return AttributionRun(buckets, sessions, cfg, extra_bucket_keys=("country",), materialize=materialize).result
 
 
 # ---------------------------------------------------------------- several windows in one job
@@ -166,7 +193,11 @@ def _window_tags(date_col, windows: Mapping[dt.date, DateWindow], as_key: bool)
 
 
 def attribution_backfill(
-    search: DataFrame, events: DataFrame, cfg: AttributionConfig, end_dates: Sequence[dt.date]
+    search: DataFrame,
+    events: DataFrame,
+    cfg: AttributionConfig,
+    end_dates: Sequence[dt.date],
+    materialize: bool = False,
 ) -> DataFrame:
     """The attribution for several windows of ``cfg.days`` days, one per end date, with ``end_date``.
 
@@ -190,14 +221,18 @@ def attribution_backfill(
     sessions = E.sessionize(flat, wide, run_keys=("end_date",))
 
     # The bucket grouping above carried end_date as a trailing key; runs lead with it.
-    run = AttributionRun(buckets, sessions, cfg, run_keys=("end_date",), shared_keys=("end_date",))
+    run = AttributionRun(
+        buckets, sessions, cfg, run_keys=("end_date",), shared_keys=("end_date",), materialize=materialize
+    )
     return run.result
 
 
 # ---------------------------------------------------------------- several configurations in one job
 
 
-def weight_sweep(search: DataFrame, events: DataFrame, configs: Mapping[str, AttributionConfig]) -> DataFrame:
+def weight_sweep(
+    search: DataFrame, events: DataFrame, configs: Mapping[str, AttributionConfig], materialize: bool = False
+) -> DataFrame:
     """The attribution under several classification and weight settings, with a ``config`` column.
 
     Search buckets and sessions are built once; only intent and weights differ
@@ -219,16 +254,20 @@ def weight_sweep(search: DataFrame, events: DataFrame, configs: Mapping[str, Att
     for name, c in configs.items():
         one = I.weight_clicks(I.classify_intent(buckets, c), c).withColumn("config", F.lit(name))
         weighted = one if weighted is None else weighted.unionByName(one)
-    run = AttributionRun(buckets, sessions_for(events, base), base, run_keys=("config",), weighted=weighted)
+    run = AttributionRun(
+        buckets, sessions_for(events, base), base, run_keys=("config",), weighted=weighted, materialize=materialize
+    )
     return run.result
 
 
 # ---------------------------------------------------------------- from persisted stages
 
 
-def attribution_from_stages(staged_buckets: DataFrame, staged_sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
+def attribution_from_stages(
+    staged_buckets: DataFrame, staged_sessions: DataFrame, cfg: AttributionConfig, materialize: bool = False
+) -> DataFrame:
     """The attribution from persisted search buckets and sessions, for a retuned configuration."""
     w = cfg.window
     buckets = staged_buckets.where(F.col("data_date").between(F.lit(w.start), F.lit(w.end)))
     sessions = staged_sessions.where(F.col("data_date").between(F.lit(w.start), F.lit(w.end)))
-    return AttributionRun(buckets, sessions, cfg).result
+    return AttributionRun(buckets, sessions, cfg, materialize=materialize).result

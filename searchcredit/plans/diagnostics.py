@@ -104,9 +104,17 @@ def url_mismatch_causes(search_buckets: DataFrame, outcomes: DataFrame) -> DataF
     return joined.select("page_norm", "clicks", "matched_page", cause.alias("cause"))
 
 
-def _typo_hit(query: Column, terms: tuple[str, ...], max_distance: int = 2) -> Column:
-    """A word, or two adjacent words joined by one space, within ``max_distance`` edits of a term."""
-    words = F.filter(F.split(query, WHITESPACE_CLASS + "+"), lambda w: w != F.lit(""))
+def words_of(query: Column) -> Column:
+    """Maximal runs of non-white-space characters."""
+    return F.filter(F.split(query, WHITESPACE_CLASS + "+"), lambda w: w != F.lit(""))
+
+
+def _typo_hit(words: Column, terms: tuple[str, ...], max_distance: int = 2) -> Column:
+    """A word, or two adjacent words joined by one space, within ``max_distance`` edits of a term.
+
+    ``words`` should be a column reference: an expression would be re-evaluated
+    inside every lambda call.
+    """
     pairs = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))),
         lambda i: F.concat(F.get(words, i - 1), F.lit(" "), F.get(words, i)),
@@ -132,6 +140,7 @@ def missed_brand_queries(search_buckets: DataFrame, cfg: AttributionConfig) -> D
         intent_of(F.col("query"), cfg).alias("intent"),
         tiers["vetoed"].alias("_vetoed"),
         tiers["token_hits"].alias("_token_hits"),
+        words_of(F.col("query")).alias("_words"),
     )
     branded_max = (
         labelled.where(F.col("intent") == "branded")
@@ -149,7 +158,7 @@ def missed_brand_queries(search_buckets: DataFrame, cfg: AttributionConfig) -> D
         spacing = hit if spacing is None else (spacing | hit)
     reason = (
         F.when(spacing if spacing is not None else F.lit(False), F.lit("spacing"))
-        .when(_typo_hit(F.col("query"), cfg.lower_terms), F.lit("typo"))
+        .when(_typo_hit(F.col("_words"), cfg.lower_terms), F.lit("typo"))
         .when(F.col("_token_hits") >= 1, F.lit("tokens"))
         .when(
             (F.col("intent") == "informational")
