@@ -338,6 +338,16 @@ def revenue_per_click(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.revenue_per_click(_result(spark, data_dir))
 
 
+def revenue_per_click_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed revenue per click of each attribution row."""
+    return R.revenue_per_click_rows(_result(spark, data_dir))
+
+
+def weekly_intent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekly window end date, each intent's clicks, revenue and share of that window's revenue."""
+    return R.intent_trend(attribution_backfill_by_end_date(spark, data_dir))
+
+
 def zero_conversion_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages with HIGH rows but no attributed conversions."""
     return R.zero_conversion_pages(_result(spark, data_dir))

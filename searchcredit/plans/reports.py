@@ -214,3 +214,36 @@ def query_totals(result: DataFrame) -> DataFrame:
         F.sum(_z("att_revenue")).alias("att_revenue"),
         F.coalesce(F.sum(F.when(F.col("confidence") == "HIGH", F.col("clicks"))), F.lit(0)).cast("bigint").alias("high_clicks"),
     )
+
+
+def revenue_per_click_rows(result: DataFrame) -> DataFrame:
+    """Attributed revenue per click for every result row (NULL where revenue is NULL)."""
+    return result.select(
+        "query",
+        "page",
+        "intent",
+        "clicks",
+        "att_revenue",
+        F.try_divide(F.col("att_revenue"), F.col("clicks").cast("double")).alias("revenue_per_click"),
+    )
+
+
+def intent_trend(history: DataFrame) -> DataFrame:
+    """Per window end date and intent: clicks, attributed revenue, and the intent's share of that window's revenue.
+
+    ``history`` is the attribution of several windows with an ``end_date`` column.
+    """
+    per = history.groupBy("end_date", "intent").agg(
+        F.count(F.lit(1)).alias("result_rows"),
+        F.sum("clicks").cast("bigint").alias("clicks"),
+        F.sum(_z("att_revenue")).alias("att_revenue"),
+    )
+    totals = history.groupBy("end_date").agg(F.sum(_z("att_revenue")).alias("_window_revenue"))
+    return per.join(totals, "end_date", "inner").select(
+        "end_date",
+        "intent",
+        "result_rows",
+        "clicks",
+        "att_revenue",
+        F.try_divide(F.col("att_revenue"), F.col("_window_revenue")).alias("revenue_share"),
+    )

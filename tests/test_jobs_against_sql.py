@@ -68,6 +68,8 @@ STATED = {
     "strict_null_revenue_attribution": "STRICT_NULL_REVENUE_ATTRIBUTION",
     "unweighted_attribution": "UNWEIGHTED_ATTRIBUTION",
     "weight_sweep_attribution": "WEIGHT_SWEEP_ATTRIBUTION",
+    "revenue_per_click_by_row": "REVENUE_PER_CLICK_BY_ROW",
+    "weekly_intent_trend": "WEEKLY_INTENT_TREND",
     "streaming_search_buckets": "SEARCH_BUCKETS",
     "streaming_session_outcomes": "BUCKET_OUTCOMES",
     "streaming_keyword_attribution": "KEYWORD_ATTRIBUTION",

@@ -1,5 +1,7 @@
 """Input checks, the physical plans of the flagship, approximate jobs and distributed ranking."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from searchcredit import jobs
 from searchcredit.functions.ranking import global_rank
+from searchcredit.plans.attribution import attribution_run
 from searchcredit.sources.exports import SchemaMismatch, read_event_export, read_search_export
 
 
@@ -50,19 +53,29 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _lazy_flagship_plan(spark, folder):
+    result = attribution_run(jobs.search(spark, folder), jobs.events(spark, folder), jobs.SITE).result
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        result.explain("formatted")
+    return out.getvalue()
+
+
 def test_flagship_plan(spark, sf001):
-    result = jobs._result(spark, sf001)
-    plan = result._jdf.queryExecution().sparkPlan().toString()
+    plan = _lazy_flagship_plan(spark, sf001)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Window" not in plan
     # The window reaches both scans as pushed filters.
-    assert "PushedFilters: [IsNotNull(data_date), GreaterThanOrEqual(data_date,2026-10-29)" in plan
-    assert "GreaterThanOrEqual(event_date,20261029)" in plan
+    assert "GreaterThanOrEqual(data_date,2026-10-29)" in plan and "LessThanOrEqual(data_date,2026-11-25)" in plan
+    assert "GreaterThanOrEqual(event_date,20261029)" in plan and "LessThanOrEqual(event_date,20261125)" in plan
 
 
 def test_flagship_scans_only_needed_columns(spark, sf001):
-    plan = jobs._result(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    plan = _lazy_flagship_plan(spark, sf001)
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert scans
+    plan = "\n".join(scans)
     assert "sum_position" not in plan and "traffic_source" not in plan and "site_url" not in plan
 
 

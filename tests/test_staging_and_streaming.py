@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from searchcredit.streaming import streams
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return Counter(tuple(r) for r in df.collect())
 
 
 def test_stage_rerun_is_stable_and_keeps_other_partitions(spark, sf001, tmp_path):
@@ -51,11 +52,11 @@ def test_stream_restart_counts_each_row_once(spark, sf001, tmp_path):
     folder = tmp_path / "in"
     table = folder / "search_impressions.parquet"
     first, second = src.randomSplit([0.5, 0.5], seed=7)
-    first.write.parquet(str(table / "part1"))
+    first.write.parquet(str(table))
     base = str(tmp_path / "state")
     streams.search_buckets_stream(spark, str(folder), "search_impressions", jobs.SITE, base)
     # New files arrive; the restarted stream reads only them.
-    second.write.parquet(str(table / "part2"))
+    second.write.mode("append").parquet(str(table))
     got = streams.search_buckets_stream(spark, str(folder), "search_impressions", jobs.SITE, base)
     # A third run with nothing new changes nothing.
     again = streams.search_buckets_stream(spark, str(folder), "search_impressions", jobs.SITE, base)
@@ -71,9 +72,9 @@ def test_session_stream_with_late_file_equals_batch(spark, sf001, tmp_path):
     # Events of each session arrive in two halves, so sessions change between batches.
     early = src.where(F.col("event_timestamp") % 2 == 0)
     late = src.where(F.col("event_timestamp") % 2 == 1)
-    early.write.parquet(str(table / "part1"))
+    early.write.parquet(str(table))
     base = str(tmp_path / "state")
     streams.session_outcomes_stream(spark, str(folder), "web_events", jobs.SITE, base)
-    late.write.parquet(str(table / "part2"))
+    late.write.mode("append").parquet(str(table))
     got = streams.session_outcomes_stream(spark, str(folder), "web_events", jobs.SITE, base)
     assert _rows(got) == _rows(jobs.bucket_outcomes(spark, sf001))
