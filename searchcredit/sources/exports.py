@@ -124,6 +124,13 @@ def read_event_export(
     frames = []
     for p in paths:
         part = spark.read.parquet(p)
+        day = part.schema["event_date"].dataType if "event_date" in part.schema.fieldNames() else None
+        if isinstance(day, T.NumericType):
+            # A table partitioned by event_date gets its day key inferred as a number; keep it as text.
+            fixed = T.StructType(
+                [T.StructField(f.name, T.StringType(), True) if f.name == "event_date" else f for f in part.schema.fields]
+            )
+            part = spark.read.schema(fixed).parquet(p)
         check_required(part.schema, required, f"event export {p}")
         frames.append(part)
     df = frames[0]

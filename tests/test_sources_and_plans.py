@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -102,3 +103,25 @@ def test_global_rank_matches_row_number(spark):
     w = Window.orderBy(*order)
     expected = {(r["a"], r["b"]): r["rank"] for r in df.select("a", "b", F.row_number().over(w).alias("rank")).collect()}
     assert ranked == expected
+
+
+def test_ingested_tables_prune_window_partitions(spark, sf001):
+    folder = sf001
+    search_rows = jobs.ingest_search_export(spark, folder)
+    event_rows = jobs.ingest_event_export(spark, folder)
+    from searchcredit.sources.tables import table_path
+
+    search = read_search_export(spark, table_path(spark, folder, "search_export"), jobs.SITE.window)
+    events = read_event_export(spark, table_path(spark, folder, "event_export"), jobs.SITE.window)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        events.explain("formatted")
+        search.explain("formatted")
+    plan = out.getvalue()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "PartitionFilters: [isnotnull(data_date" in plan
+    assert search.count() == search_rows.where(F.col("data_date").between("2026-10-29", "2026-11-25")).count()
+    assert events.count() == event_rows.where(F.col("event_date").between("20261029", "20261125")).count()
+    from searchcredit.plans.attribution import keyword_attribution
+
+    via_tables = keyword_attribution(search, events, jobs.SITE)
+    assert Counter(map(tuple, via_tables.collect())) == Counter(map(tuple, jobs._result(spark, folder).collect()))
