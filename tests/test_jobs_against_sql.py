@@ -6,7 +6,7 @@ The odd tables carry NULLs, repeated rows and repeated keys.
 import pytest
 
 from searchcredit import jobs
-from searchcredit.plans import reference_sql
+from searchcredit.plans import expected_sql
 from tests.compare import diff_rows, duck_connection
 
 # Jobs whose result a DuckDB statement states exactly, with that statement's name.
@@ -81,7 +81,7 @@ def _check(spark, folder, name):
     df = getattr(jobs, name)(spark, folder)
     rows = df.collect()
     con = duck_connection(folder)
-    cur = con.execute(getattr(reference_sql, STATED[name]))
+    cur = con.execute(getattr(expected_sql, STATED[name]))
     assert [d[0] for d in cur.description] == df.columns
     problems = diff_rows(rows, cur.fetchall(), df.columns)
     assert not problems, "\n".join(problems)
