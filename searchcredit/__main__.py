@@ -2,7 +2,7 @@
 
 Usage::
 
-    spark-submit --py-files searchcredit.zip -m searchcredit JOB DATA_DIR OUTPUT
+    spark-submit --py-files searchcredit.zip searchcredit/__main__.py JOB DATA_DIR OUTPUT
 
 ``DATA_DIR`` holds the exports (``search_impressions.parquet``,
 ``web_events.parquet``, ``country_codes.parquet``); ``OUTPUT`` receives the
