@@ -2,10 +2,11 @@
 
 Each stream is a stateful streaming aggregation whose progress and state live
 in a checkpoint, so a restart after a stop neither loses nor double counts
-input rows. Its complete result is written out per micro-batch with
-``foreachBatch``; replaying a batch after a failure rewrites the same result,
-so the written table is idempotent. Late analytics events simply update their
-session's aggregate state, which can move the session to another bucket.
+input rows. Search buckets never change date, so their stream runs in update
+mode and upserts only the date partitions a batch touches. Sessions can move
+between buckets when a late event arrives, so their stream hands its complete
+state to each batch, which rebuilds the bucket outcomes. Either way replaying
+a batch after a failure writes the same table again.
 
 Session state grows with the number of sessions in the window; on a cluster,
 use the RocksDB state store provider so state spills to local disk.
@@ -21,6 +22,7 @@ from searchcredit.operators import events as E
 from searchcredit.operators import search as S
 from searchcredit.plans import attribution as P
 from searchcredit.sources.exports import EVENT_REQUIRED, SEARCH_REQUIRED, check_required
+from searchcredit.sources.tables import ensure_checkpoint_dir, table_exists, write_table
 
 
 def stream_source(spark: SparkSession, folder: str, table: str, required: dict) -> DataFrame:
@@ -62,6 +64,48 @@ def _run_complete(aggregated: DataFrame, checkpoint: str, sink) -> None:
         raise query.exception()
 
 
+def _run_update(aggregated: DataFrame, checkpoint: str, sink) -> None:
+    """Run a streaming aggregation over everything available, handing each batch's changed groups to ``sink``."""
+    query = (
+        aggregated.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: sink(batch))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def merge_by_partition(path: str, keys: list[str], partition_col: str):
+    """A sink that upserts changed groups into a table partitioned by ``partition_col``.
+
+    Only partitions holding a changed group are read and rewritten, so a batch
+    costs in proportion to the dates it touches, not to the whole state. The
+    changed rows carry complete aggregate values, so replaying a batch after a
+    failure writes the same partitions again.
+    """
+
+    def sink(batch: DataFrame) -> None:
+        spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
+        # The distinct dates of one batch are bounded by the window's length.
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        if not touched:
+            return
+        merged = batch
+        if table_exists(spark, path):
+            old = spark.read.schema(batch.schema).parquet(path).where(F.col(partition_col).isin(touched))
+            cond = [old[k].eqNullSafe(batch[k]) for k in keys]
+            merged = old.join(batch, cond, "left_anti").unionByName(batch)
+        # Materialise before overwriting partitions the merge reads from.
+        merged = merged.checkpoint(eager=True)
+        write_table(merged, path, partition_by=(partition_col,), replace_partitions=True)
+
+    return sink
+
+
 def _overwrite(path: str):
     def write(batch: DataFrame) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -74,8 +118,9 @@ def search_buckets_stream(spark: SparkSession, folder: str, table: str, cfg: Att
     rows = stream_source(spark, folder, table, SEARCH_REQUIRED)
     buckets = S.search_buckets(S.usable_search_rows(rows, cfg.window, cfg.search_type))
     out = f"{base}/table"
-    _run_complete(buckets, f"{base}/checkpoint", _overwrite(out))
-    return spark.read.parquet(out).select("query", "page_norm", "data_date", "device", "clicks", "impressions")
+    keys = ["query", "page_norm", "data_date", "device"]
+    _run_update(buckets, f"{base}/checkpoint", merge_by_partition(out, keys, "data_date"))
+    return spark.read.schema(buckets.schema).parquet(out).select(*keys, "clicks", "impressions")
 
 
 def sessions_stream(spark: SparkSession, folder: str, table: str, cfg: AttributionConfig, base: str) -> str:
