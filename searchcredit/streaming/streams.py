@@ -2,11 +2,12 @@
 
 Each stream is a stateful streaming aggregation whose progress and state live
 in a checkpoint, so a restart after a stop neither loses nor double counts
-input rows. Search buckets never change date, so their stream runs in update
-mode and upserts only the date partitions a batch touches. Sessions can move
-between buckets when a late event arrives, so their stream hands its complete
-state to each batch, which rebuilds the bucket outcomes. Either way replaying
-a batch after a failure writes the same table again.
+input rows. Both streams run in update mode: each micro-batch receives only
+the groups it changed, with their complete new values, and rewrites just the
+date partitions those touch. Search buckets never change date. A session can
+move to another date when a late event arrives, so its previous version is
+found by key and both dates are rebuilt. Replaying a batch after a failure
+writes the same partitions again.
 
 Session state grows with the number of sessions in the window; on a cluster,
 use the RocksDB state store provider so state spills to local disk.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from searchcredit.config import AttributionConfig
 from searchcredit.operators import events as E
@@ -25,6 +27,30 @@ from searchcredit.sources.exports import EVENT_REQUIRED, SEARCH_REQUIRED, check_
 from searchcredit.sources.tables import ensure_checkpoint_dir, table_exists, write_table
 
 
+SESSION_SCHEMA = T.StructType(
+    [
+        T.StructField("user_pseudo_id", T.StringType()),
+        T.StructField("session_id", T.LongType()),
+        T.StructField("data_date", T.DateType()),
+        T.StructField("device", T.StringType()),
+        T.StructField("landing_page", T.StringType()),
+        T.StructField("session_medium", T.StringType()),
+        T.StructField("conversions", T.LongType()),
+        T.StructField("revenue", T.DoubleType()),
+    ]
+)
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("page_norm", T.StringType()),
+        T.StructField("data_date", T.DateType()),
+        T.StructField("device", T.StringType()),
+        T.StructField("sessions", T.LongType()),
+        T.StructField("conversions", T.LongType()),
+        T.StructField("revenue", T.DoubleType()),
+    ]
+)
+
+
 def stream_source(spark: SparkSession, folder: str, table: str, required: dict) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``folder`` (``<table>.parquet`` or a folder of that name).
 
@@ -123,24 +149,79 @@ def search_buckets_stream(spark: SparkSession, folder: str, table: str, cfg: Att
     return spark.read.schema(buckets.schema).parquet(out).select(*keys, "clicks", "impressions")
 
 
+def _in_values(col: str, values: list) -> F.Column:
+    """``col`` is one of ``values``, NULL included when ``values`` holds None."""
+    present = [v for v in values if v is not None]
+    cond = F.col(col).isin(*present) if present else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(col).isNull()
+    return cond
+
+
+def _partition_dir(path: str, col: str, value) -> str:
+    return f"{path}/{col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def _replace_date_partitions(df: DataFrame, path: str, touched: list) -> None:
+    """Replace the ``data_date`` partitions in ``touched`` with the rows of ``df``; touched dates without rows become empty."""
+    spark = df.sparkSession
+    write_table(df, path, partition_by=("data_date",), replace_partitions=True)
+    present = {r[0] for r in df.select("data_date").distinct().collect()}
+    empty = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != "data_date"]))
+    for value in touched:
+        if value not in present and table_exists(spark, _partition_dir(path, "data_date", value)):
+            empty.write.mode("overwrite").parquet(_partition_dir(path, "data_date", value))
+
+
+def session_sink(cfg: AttributionConfig, base: str):
+    """Upsert changed sessions into a date-partitioned table and rebuild the outcomes of the dates they touch.
+
+    A late event can move a session to another date, so the previous version of
+    each changed session is found by key (a scan of the key columns only), and
+    both its old and its new date are rewritten. Each rewritten date is rebuilt
+    from all its sessions, so the outcome table always equals a batch rebuild.
+    """
+    sessions_path, outcomes_path = f"{base}/sessions", f"{base}/outcomes"
+    keys = ["user_pseudo_id", "session_id"]
+
+    def sink(batch: DataFrame) -> None:
+        spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
+        changed = batch.checkpoint(eager=True)
+        dates = changed.select("data_date")
+        current = None
+        if table_exists(spark, sessions_path):
+            current = spark.read.schema(changed.schema).parquet(sessions_path)
+            cond = [current[k].eqNullSafe(changed[k]) for k in keys]
+            dates = dates.unionByName(current.join(changed, cond, "left_semi").select("data_date"))
+        # Distinct dates of one batch are bounded by the window's length.
+        touched = [r[0] for r in dates.distinct().collect()]
+        merged = changed
+        if current is not None:
+            unchanged = current.where(_in_values("data_date", touched))
+            cond = [unchanged[k].eqNullSafe(changed[k]) for k in keys]
+            merged = unchanged.join(changed, cond, "left_anti").unionByName(changed)
+        # Materialise before overwriting partitions the merge reads from.
+        merged = merged.checkpoint(eager=True)
+        _replace_date_partitions(merged, sessions_path, touched)
+        outcomes = E.bucket_outcomes(E.organic_sessions(merged, cfg)).checkpoint(eager=True)
+        _replace_date_partitions(outcomes, outcomes_path, touched)
+
+    return sink
+
+
 def sessions_stream(spark: SparkSession, folder: str, table: str, cfg: AttributionConfig, base: str) -> str:
     """Keep the window's sessions and their organic bucket outcomes current; returns the output folder."""
     rows = stream_source(spark, folder, table, EVENT_REQUIRED)
     sessions = E.sessionize(E.flatten_events(E.event_window_rows(rows, cfg.window), cfg), cfg)
-
-    def sink(batch: DataFrame) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/sessions")
-        saved = batch.sparkSession.read.parquet(f"{base}/sessions")
-        E.bucket_outcomes(E.organic_sessions(saved, cfg)).write.mode("overwrite").parquet(f"{base}/outcomes")
-
-    _run_complete(sessions, f"{base}/checkpoint", sink)
+    _run_update(sessions, f"{base}/checkpoint", session_sink(cfg, base))
     return base
 
 
 def session_outcomes_stream(spark: SparkSession, folder: str, table: str, cfg: AttributionConfig, base: str) -> DataFrame:
     """Organic bucket outcomes over the streamed event export, late events included."""
     sessions_stream(spark, folder, table, cfg, base)
-    return spark.read.parquet(f"{base}/outcomes").select(
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(f"{base}/outcomes").select(
         "page_norm", "data_date", "device", "sessions", "conversions", "revenue"
     )
 
@@ -151,7 +232,7 @@ def keyword_attribution_stream(
     """The attribution over the current state of both streams."""
     buckets = search_buckets_stream(spark, folder, "search_impressions", cfg, buckets_base)
     sessions_stream(spark, folder, "web_events", cfg, sessions_base)
-    sessions = spark.read.parquet(f"{sessions_base}/sessions")
+    sessions = spark.read.schema(SESSION_SCHEMA).parquet(f"{sessions_base}/sessions")
     return P.AttributionRun(buckets, sessions, cfg).result
 
 

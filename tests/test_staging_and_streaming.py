@@ -78,3 +78,26 @@ def test_session_stream_with_late_file_equals_batch(spark, sf001, tmp_path):
     late.write.mode("append").parquet(str(table))
     got = streams.session_outcomes_stream(spark, str(folder), "web_events", jobs.SITE, base)
     assert _rows(got) == _rows(jobs.bucket_outcomes(spark, sf001))
+
+
+def test_late_event_moves_session_and_empties_old_date(spark, tmp_path):
+    from searchcredit.config import AttributionConfig
+    from tests.test_sessions_and_urls import SCHEMA, ev, p_str
+
+    cfg = AttributionConfig(brand_terms=("x",), end_date=dt.date(2026, 1, 31))
+    folder = tmp_path / "in"
+    table = str(folder / "web_events.parquet")
+    landing = [p_str("page_location", "https://x.test/a"), p_str("medium", "organic")]
+    # Made-up events: the only event of session (u1, 1) is written on 10 January.
+    spark.createDataFrame([ev("u1", 1, 500, "page_view", landing, date="20260110")], SCHEMA).write.parquet(table)
+    base = str(tmp_path / "state")
+    first = streams.session_outcomes_stream(spark, str(folder), "web_events", cfg, base)
+    assert [(r["data_date"], r["sessions"]) for r in first.collect()] == [(dt.date(2026, 1, 10), 1)]
+    # A late row with an earlier timestamp, written on 9 January, moves the session.
+    spark.createDataFrame([ev("u1", 1, 100, "page_view", landing, date="20260109")], SCHEMA).write.mode(
+        "append"
+    ).parquet(table)
+    second = streams.session_outcomes_stream(spark, str(folder), "web_events", cfg, base)
+    assert [(r["data_date"], r["sessions"]) for r in second.collect()] == [(dt.date(2026, 1, 9), 1)]
+    sessions = spark.read.parquet(f"{base}/sessions")
+    assert sessions.count() == 1
