@@ -383,6 +383,14 @@ def join_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.join_rate(run.search_buckets, run.outcomes)
 
 
+def country_join_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join rate of the four-key buckets (page, date, device, country) after mapping country names."""
+    buckets = P.search_buckets_for(search(spark, data_dir), SITE, extra_keys=("country",))
+    sessions = P.sessions_with_country(events(spark, data_dir), countries(spark, data_dir), SITE)
+    outcomes = E.bucket_outcomes(E.organic_sessions(sessions, SITE), extra_keys=("country",))
+    return D.join_rate(buckets, outcomes, keys=["page_norm", "data_date", "device", "country"])
+
+
 def url_mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why search pages find no analytics landing page."""
     run = _run(spark, data_dir)

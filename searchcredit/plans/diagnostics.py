@@ -67,11 +67,14 @@ def revenue_coverage(window_events: DataFrame, cfg: AttributionConfig) -> DataFr
     )
 
 
-def join_rate(search_buckets: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Share of search clicks whose bucket found organic sessions, and the reverse for sessions."""
-    s = search_buckets.groupBy(*BUCKET).agg(F.sum("clicks").alias("clicks"))
-    o = outcomes.groupBy(*BUCKET).agg(F.sum("sessions").alias("sessions"))
-    both = s.withColumn("_s", F.lit(True)).join(o.withColumn("_o", F.lit(True)), BUCKET, "full")
+def join_rate(search_buckets: DataFrame, outcomes: DataFrame, keys: list[str] = BUCKET) -> DataFrame:
+    """Share of search clicks whose bucket found organic sessions, and the reverse for sessions.
+
+    ``keys`` is the bucket key; a NULL part never matches.
+    """
+    s = search_buckets.groupBy(*keys).agg(F.sum("clicks").alias("clicks"))
+    o = outcomes.groupBy(*keys).agg(F.sum("sessions").alias("sessions"))
+    both = s.withColumn("_s", F.lit(True)).join(o.withColumn("_o", F.lit(True)), keys, "full")
     sums = both.agg(
         F.coalesce(F.sum("clicks"), F.lit(0)).cast("bigint").alias("search_clicks"),
         F.coalesce(F.sum(F.when(F.col("_o"), F.col("clicks"))), F.lit(0)).cast("bigint").alias("matched_clicks"),

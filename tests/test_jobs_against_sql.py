@@ -70,6 +70,7 @@ STATED = {
     "weight_sweep_attribution": "WEIGHT_SWEEP_ATTRIBUTION",
     "revenue_per_click_by_row": "REVENUE_PER_CLICK_BY_ROW",
     "weekly_intent_trend": "WEEKLY_INTENT_TREND",
+    "country_join_rate": "COUNTRY_JOIN_RATE",
     "streaming_search_buckets": "SEARCH_BUCKETS",
     "streaming_session_outcomes": "BUCKET_OUTCOMES",
     "streaming_keyword_attribution": "KEYWORD_ATTRIBUTION",
@@ -94,6 +95,7 @@ def test_job_matches_sql(spark, sf001, name):
 
 
 ODD_SAMPLE = [
+    "country_join_rate",
     "keyword_attribution",
     "keyword_attribution_by_country",
     "sessions",
