@@ -74,25 +74,32 @@ def bucket_click_shares(
 
 
 def allocate_outcomes(
-    shares: DataFrame,
+    weighted: DataFrame,
     outcomes: DataFrame,
     bucket_keys: Sequence[str] = BUCKET_KEYS,
     run_keys: Sequence[str] = (),
     shared_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Split each bucket's outcomes by share; a search bucket with no outcome gets zeros."""
+    """Split each bucket's outcomes among its queries by weighted click share.
+
+    The bucket totals and the outcomes (one row per bucket each) are joined
+    first, so the many-rows-per-bucket search side meets them in a single
+    join, where adaptive execution can split a hot bucket. A search bucket
+    with no outcome gets zeros; an outcome bucket no search row reached, or
+    with a NULL key part, contributes nothing.
+    """
+    totals = bucket_click_totals(weighted, bucket_keys, run_keys)
     out = outcomes.select(*shared_keys, *bucket_keys, *METRICS)
-    joined = shares.join(out, [*shared_keys, *bucket_keys], "left")
+    per_bucket = totals.join(out, [*shared_keys, *bucket_keys], "left")
+    joined = weighted.join(per_bucket, [*run_keys, *bucket_keys], "inner")
+    share = F.try_divide(F.col("weighted_clicks"), F.col("bucket_weighted_clicks"))
     return joined.select(
         *run_keys,
         "query",
         *bucket_keys,
         "intent",
         "clicks",
-        *(
-            (F.col("share") * F.coalesce(F.col(m), F.lit(0))).alias(f"att_{m}_raw")
-            for m in METRICS
-        ),
+        *((share * F.coalesce(F.col(m), F.lit(0))).alias(f"att_{m}_raw") for m in METRICS),
         "bucket_query_count",
     )
 
@@ -136,9 +143,10 @@ def renormalize(
     """
     kept_sums = page_kept_totals(kept, run_keys)
     totals = page_totals.select(*shared_keys, "page_norm", *(f"page_total_{m}" for m in METRICS))
-    joined = kept.join(kept_sums, [*run_keys, "page_norm"], "inner").join(
-        totals, [*shared_keys, "page_norm"], "left"
-    )
+    # Both page tables have one row per page; joining them first leaves one
+    # join with the pairs, where a hot page can be split.
+    per_page = kept_sums.join(totals, [*shared_keys, "page_norm"], "left")
+    joined = kept.join(per_page, [*run_keys, "page_norm"], "inner")
     scaled = [
         (
             F.col(f"att_{m}_raw")

@@ -102,7 +102,7 @@ class AttributionRun:
 
     @cached_property
     def allocated(self) -> DataFrame:
-        return A.allocate_outcomes(self.shares, self.outcomes, self.bucket_keys, self.run_keys, self.shared_keys)
+        return A.allocate_outcomes(self.weighted, self.outcomes, self.bucket_keys, self.run_keys, self.shared_keys)
 
     @cached_property
     def pairs(self) -> DataFrame:
