@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchcredit.config import AttributionConfig, DateWindow, ecommerce_preset, unweighted
+from searchcredit.config import AttributionConfig, ecommerce_preset, unweighted
 from searchcredit.operators import allocation as A
 from searchcredit.operators import events as E
 from searchcredit.operators import intent as I

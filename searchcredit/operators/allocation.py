@@ -26,6 +26,7 @@ from searchcredit.config import (
     AttributionConfig,
 )
 from searchcredit.functions.numbers import round_half_away
+from searchcredit.functions.skew import join_splitting_hot_keys
 
 BUCKET_KEYS = ("page_norm", "data_date", "device")
 METRICS = ("sessions", "conversions", "revenue")
@@ -53,15 +54,25 @@ def bucket_click_totals(
     )
 
 
+def _join_per_key(big, per_key, keys, count_col, split_above):
+    if split_above is None:
+        return big.join(per_key, list(keys), "inner")
+    return join_splitting_hot_keys(big, per_key, keys, count_col, ["query"], split_above)
+
+
 def bucket_click_shares(
-    weighted: DataFrame, bucket_keys: Sequence[str] = BUCKET_KEYS, run_keys: Sequence[str] = ()
+    weighted: DataFrame,
+    bucket_keys: Sequence[str] = BUCKET_KEYS,
+    run_keys: Sequence[str] = (),
+    split_above: int | None = None,
 ) -> DataFrame:
     """Each query's share of its bucket's weighted clicks; NULL when the bucket total is 0.
 
-    The inner equi-join drops rows whose bucket key has a NULL part.
+    The inner equi-join drops rows whose bucket key has a NULL part. With
+    ``split_above``, buckets with more queries than that are split over tasks.
     """
     totals = bucket_click_totals(weighted, bucket_keys, run_keys)
-    joined = weighted.join(totals, [*run_keys, *bucket_keys], "inner")
+    joined = _join_per_key(weighted, totals, [*run_keys, *bucket_keys], "bucket_query_count", split_above)
     return joined.select(
         *run_keys,
         "query",
@@ -79,6 +90,7 @@ def allocate_outcomes(
     bucket_keys: Sequence[str] = BUCKET_KEYS,
     run_keys: Sequence[str] = (),
     shared_keys: Sequence[str] = (),
+    split_above: int | None = None,
 ) -> DataFrame:
     """Split each bucket's outcomes among its queries by weighted click share.
 
@@ -91,7 +103,7 @@ def allocate_outcomes(
     totals = bucket_click_totals(weighted, bucket_keys, run_keys)
     out = outcomes.select(*shared_keys, *bucket_keys, *METRICS)
     per_bucket = totals.join(out, [*shared_keys, *bucket_keys], "left")
-    joined = weighted.join(per_bucket, [*run_keys, *bucket_keys], "inner")
+    joined = _join_per_key(weighted, per_bucket, [*run_keys, *bucket_keys], "bucket_query_count", split_above)
     share = F.try_divide(F.col("weighted_clicks"), F.col("bucket_weighted_clicks"))
     return joined.select(
         *run_keys,
@@ -135,6 +147,7 @@ def renormalize(
     page_totals: DataFrame,
     run_keys: Sequence[str] = (),
     shared_keys: Sequence[str] = (),
+    split_above: int | None = None,
 ) -> DataFrame:
     """Scale each metric so a page's kept pairs add up to its organic total.
 
@@ -146,7 +159,7 @@ def renormalize(
     # Both page tables have one row per page; joining them first leaves one
     # join with the pairs, where a hot page can be split.
     per_page = kept_sums.join(totals, [*shared_keys, "page_norm"], "left")
-    joined = kept.join(per_page, [*run_keys, "page_norm"], "inner")
+    joined = _join_per_key(kept, per_page, [*run_keys, "page_norm"], "candidates_on_page", split_above)
     scaled = [
         (
             F.col(f"att_{m}_raw")

@@ -25,6 +25,10 @@ from searchcredit.sources.exports import EVENT_REQUIRED, SEARCH_REQUIRED, check_
 from searchcredit.sources.tables import ensure_checkpoint_dir
 
 
+# Rows per key above which a bucket or page is split over several join tasks.
+HOT_KEY_ROWS = 1_000_000
+
+
 class AttributionRun:
     """All stages of one attribution run, built lazily from search buckets and sessions.
 
@@ -32,6 +36,9 @@ class AttributionRun:
     ``run_keys`` are extra leading keys on the search side (a window's end
     date, a configuration name); ``shared_keys`` are those of them that the
     session side carries too. ``extra_bucket_keys`` widen the bucket (country).
+    With ``materialize``, shared stages are checkpointed once and buckets or
+    pages with more than ``split_hot_keys_above`` rows (default
+    ``HOT_KEY_ROWS``) are split over several join tasks.
     """
 
     def __init__(
@@ -45,6 +52,7 @@ class AttributionRun:
         weighted: DataFrame | None = None,
         outcomes: DataFrame | None = None,
         materialize: bool = False,
+        split_hot_keys_above: int | None = None,
     ) -> None:
         self.search_buckets = search_buckets
         self.sessions = sessions
@@ -56,6 +64,9 @@ class AttributionRun:
         self._weighted = weighted
         self._outcomes = outcomes
         self.materialize = materialize
+        if split_hot_keys_above is None and materialize:
+            split_hot_keys_above = HOT_KEY_ROWS
+        self.split_above = split_hot_keys_above
 
     def _shared(self, df: DataFrame) -> DataFrame:
         """A stage read by several later branches: computed once when ``materialize`` is set.
@@ -98,11 +109,13 @@ class AttributionRun:
 
     @cached_property
     def shares(self) -> DataFrame:
-        return A.bucket_click_shares(self.weighted, self.bucket_keys, self.run_keys)
+        return A.bucket_click_shares(self.weighted, self.bucket_keys, self.run_keys, self.split_above)
 
     @cached_property
     def allocated(self) -> DataFrame:
-        return A.allocate_outcomes(self.weighted, self.outcomes, self.bucket_keys, self.run_keys, self.shared_keys)
+        return A.allocate_outcomes(
+            self.weighted, self.outcomes, self.bucket_keys, self.run_keys, self.shared_keys, self.split_above
+        )
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -118,7 +131,7 @@ class AttributionRun:
 
     @cached_property
     def renormalized(self) -> DataFrame:
-        return A.renormalize(self.kept, self.page_totals, self.run_keys, self.shared_keys)
+        return A.renormalize(self.kept, self.page_totals, self.run_keys, self.shared_keys, self.split_above)
 
     @cached_property
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from searchcredit.config import AttributionConfig
 from searchcredit.functions.params import all_param_values, event_param
+from searchcredit.functions.skew import join_splitting_hot_keys
 from searchcredit.functions.text import WHITESPACE_CLASS
 from searchcredit.functions.urls import has_www, loose_page_key, page_key, url_scheme
 from searchcredit.operators import events as E
@@ -132,7 +133,9 @@ def _typo_hit(words: Column, terms: tuple[str, ...], max_distance: int = 2) -> C
     return hit if hit is not None else F.lit(False)
 
 
-def missed_brand_queries(search_buckets: DataFrame, cfg: AttributionConfig) -> DataFrame:
+def missed_brand_queries(
+    search_buckets: DataFrame, cfg: AttributionConfig, rows_per_split: int = 1_000_000
+) -> DataFrame:
     """Non-branded queries that look like brand variants, with the first reason that applies, per page."""
     pairs = search_buckets.groupBy("query", "page_norm").agg(F.sum("clicks").cast("bigint").alias("clicks"))
     tiers = brand_tiers(F.col("query"), cfg)
@@ -145,13 +148,18 @@ def missed_brand_queries(search_buckets: DataFrame, cfg: AttributionConfig) -> D
         tiers["token_hits"].alias("_token_hits"),
         words_of(F.col("query")).alias("_words"),
     )
-    branded_max = (
-        labelled.where(F.col("intent") == "branded")
-        .groupBy("page_norm")
-        .agg(F.max("clicks").alias("_brand_max"))
-    )
-    candidates = labelled.where((F.col("intent") != "branded") & ~F.col("_vetoed")).join(
-        branded_max, "page_norm", "left"
+    # One row per page: its pairs and the most clicks of a branded pair (NULL when none).
+    per_page = labelled.groupBy("page_norm").agg(
+        F.count(F.lit(1)).alias("_pairs"),
+        F.max(F.when(F.col("intent") == "branded", F.col("clicks"))).alias("_brand_max"),
+    )
+    candidates = join_splitting_hot_keys(
+        labelled.where((F.col("intent") != "branded") & ~F.col("_vetoed")),
+        per_page,
+        ["page_norm"],
+        "_pairs",
+        ["query"],
+        rows_per_split,
     )
     squeezed = F.regexp_replace(F.col("query"), WHITESPACE_CLASS, "")
     spaced_terms = sorted({re.sub(WHITESPACE_CLASS, "", t) for t in cfg.lower_terms} - {""})

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchcredit.config import AttributionConfig, DateWindow
-from searchcredit.operators import events as E
 from searchcredit.plans import attribution as P
 from searchcredit.sources.exports import EVENT_REQUIRED, SEARCH_REQUIRED, check_required
 from searchcredit.sources.tables import table_exists, write_table
@@ -90,9 +89,9 @@ def refresh_late_partitions(
 ) -> DataFrame:
     """Recompute the last ``days`` date partitions of both stages and swap only those in.
 
-    Search buckets of a date depend only on that date's rows. A session dated
-    in the refreshed days has its earliest event there, so only sessions with
-    an event written to those day tables are rebuilt, from all their window events.
+    Search buckets of a date depend only on that date's rows; sessions of a
+    date can depend on events of any day in the window, so they are rebuilt
+    from the whole window and only the refreshed dates are written.
     """
     spark = search.sparkSession
     window = cfg.window
@@ -102,19 +101,11 @@ def refresh_late_partitions(
     buckets = P.search_buckets_for(search, cfg.replace(end_date=recent.end, days=days)).select(*BUCKET_COLUMNS)
     write_table(buckets, buckets_path, partition_by=("data_date",), replace_partitions=True)
 
-    window_events = E.event_window_rows(events, window)
-    touched = (
-        E.flatten_events(E.event_window_rows(events, recent), cfg)
-        .where(F.col("session_id").isNotNull())
-        .select(*E.SESSION_KEYS)
-        .distinct()
-    )
-    flat = E.flatten_events(window_events, cfg)
-    # Null-safe match so cookieless sessions (NULL user) are rebuilt too.
-    cond = [flat["session_id"] == touched["session_id"], flat["user_pseudo_id"].eqNullSafe(touched["user_pseudo_id"])]
-    rebuilt_flat = flat.join(touched, cond, "left_semi")
+    # Sessions dated in the refreshed days are rebuilt from all their window
+    # events; sessionising the whole window is combined map-side, so no
+    # session, however many events it holds, lands whole on one task.
     sessions = (
-        E.sessionize(rebuilt_flat, cfg)
+        P.sessions_for(events, cfg)
         .where(F.col("data_date").isin(*recent_dates))
         .select(*SESSION_COLUMNS)
     )

@@ -6,7 +6,6 @@ All events below are made up for the test.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from searchcredit.config import AttributionConfig
