@@ -38,12 +38,12 @@ def join_splitting_hot_keys(
     if how not in ("inner", "left"):
         raise ValueError("hot keys can be split for inner and left joins of the big side")
     keys = list(keys)
+    ensure_checkpoint_dir(big.sparkSession)
+    # One row per key, read by the hot-key check and by both join sides: computed once.
+    per_key = per_key.checkpoint(eager=True)
     hot = per_key.where(F.col(count_col) > F.lit(rows_per_split)).select(
         *keys, F.ceil(F.col(count_col) / F.lit(rows_per_split)).cast("int").alias("_splits")
     )
-    ensure_checkpoint_dir(big.sparkSession)
-    # Computed once: both sides below read the list.
-    hot = hot.checkpoint(eager=True)
     n_hot = hot.limit(max_hot_keys + 1).count()
     if n_hot == 0 or n_hot > max_hot_keys:
         return big.join(per_key, keys, how)

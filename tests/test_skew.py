@@ -8,8 +8,27 @@ from pyspark.sql import functions as F
 from searchcredit.functions.skew import join_splitting_hot_keys
 
 
+@pytest.fixture
+def shuffled_joins(spark):
+    """Keep small test joins as shuffles with all their partitions, as large ones are."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_split_join_equals_plain_join(spark, how):
+def test_split_join_equals_plain_join(spark, how, shuffled_joins):
     ids = spark.range(0, 6000, numPartitions=6)
     # A third of the rows share key 0; some keys are NULL.
     key = F.when(F.col("id") % 3 == 0, F.lit(0)).when(F.col("id") % 101 == 1, F.lit(None)).otherwise(F.col("id") % 50)
