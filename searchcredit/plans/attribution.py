@@ -228,9 +228,10 @@ def attribution_backfill(
     rows = rows.withColumn("end_date", F.explode(_window_tags(F.col("data_date"), windows, as_key=False)))
     buckets = S.search_buckets(rows, extra_keys=("end_date",))
 
+    # Flatten each event once, then copy only its flat row into every window that holds it.
     ev = E.event_window_rows(events, span)
-    ev = ev.withColumn("end_date", F.explode(_window_tags(F.col("event_date"), windows, as_key=True)))
-    flat = E.flatten_events(ev, wide, extra=[F.col("end_date")])
+    flat = E.flatten_events(ev, wide, extra=[_window_tags(F.col("event_date"), windows, as_key=True).alias("_ends")])
+    flat = flat.withColumn("end_date", F.explode("_ends")).drop("_ends")
     sessions = E.sessionize(flat, wide, run_keys=("end_date",))
 
     # The bucket grouping above carried end_date as a trailing key; runs lead with it.
