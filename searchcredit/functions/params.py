@@ -6,18 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _bag(params: Column | str) -> Column:
+    return F.col(params) if isinstance(params, str) else params
+
+
 def event_param(key: str, slot: str, params: Column | str = "event_params") -> Column:
     """The ``slot`` of the first bag entry whose key is ``key``, in array order.
 
-    A missing key or slot gives NULL. ``get`` returns NULL past the end of the
-    array, so an absent key never raises, and a repeated key takes its first entry.
+    A missing key or slot gives NULL, and a repeated key takes its first entry.
+    The lookup reads the bag as parallel arrays of keys and of one value slot,
+    which needs no lambda (so it is code-generated) and lets the Parquet scan
+    skip the value slots no job reads.
     """
-    bag = F.col(params) if isinstance(params, str) else params
-    first = F.get(F.filter(bag, lambda p: p["key"] == F.lit(key)), 0)
-    return first["value"][slot]
+    bag = _bag(params)
+    position = F.array_position(bag.getField("key"), key)
+    return F.get(bag.getField("value").getField(slot), (position - 1).cast("int"))
 
 
 def all_param_values(key: str, slot: str, params: Column | str = "event_params") -> Column:
     """Every ``slot`` value of the bag entries whose key is ``key``, as an array."""
-    bag = F.col(params) if isinstance(params, str) else params
+    bag = _bag(params)
     return F.transform(F.filter(bag, lambda p: p["key"] == F.lit(key)), lambda p: p["value"][slot])
