@@ -24,7 +24,7 @@ from searchcredit.plans import diagnostics as D
 from searchcredit.plans import reports as R
 from searchcredit.plans import staging as ST
 from searchcredit.sources.exports import read_country_codes, read_event_export, read_search_export
-from searchcredit.sources.tables import table_path, write_table
+from searchcredit.sources.tables import run_path, table_path, write_table
 
 # The shop's brand: its name as typed (with and without a space), the tokens
 # that spell it, and the phrase that uses one token in a non-brand sense.
@@ -250,8 +250,8 @@ def confidence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship, written as a table in the shared folder and returned from it."""
-    path = table_path(spark, data_dir, "keyword_attribution")
+    """The flagship, written as a table in a new folder of the shared folder and returned from it."""
+    path = run_path(spark, data_dir, "keyword_attribution")
     write_table(_result(spark, data_dir), path)
     return spark.read.parquet(path).select(*A.RESULT_COLUMNS)
 
@@ -407,12 +407,12 @@ def missed_brand_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_search_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search export as a date-partitioned table of the required columns."""
-    return ST.ingest_search_export(spark, _path(data_dir, "search_impressions"), table_path(spark, data_dir, "search_export"))
+    return ST.ingest_search_export(spark, _path(data_dir, "search_impressions"), run_path(spark, data_dir, "search_export"))
 
 
 def ingest_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event export as one table partitioned by event date."""
-    return ST.ingest_event_export(spark, _path(data_dir, "web_events"), table_path(spark, data_dir, "event_export"))
+    return ST.ingest_event_export(spark, _path(data_dir, "web_events"), run_path(spark, data_dir, "event_export"))
 
 
 def stage_search_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,12 @@ def table_path(spark: SparkSession, source: str, name: str) -> str:
     return f"{shared_dir(spark)}/searchcredit/{TABLE_LAYOUT}/{digest}/{name}"
 
 
+def run_path(spark: SparkSession, source: str, name: str) -> str:
+    """A new folder for one run's output of job ``name``, so no earlier output is overwritten."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{table_path(spark, source, name)}/run-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
 def write_table(
     df: DataFrame,
     path: str,

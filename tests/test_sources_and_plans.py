@@ -105,14 +105,15 @@ def test_global_rank_matches_row_number(spark):
     assert ranked == expected
 
 
-def test_ingested_tables_prune_window_partitions(spark, sf001):
-    folder = sf001
-    search_rows = jobs.ingest_search_export(spark, folder)
-    event_rows = jobs.ingest_event_export(spark, folder)
-    from searchcredit.sources.tables import table_path
+def test_ingested_tables_prune_window_partitions(spark, sf001, tmp_path):
+    from searchcredit.plans.staging import ingest_event_export, ingest_search_export
 
-    search = read_search_export(spark, table_path(spark, folder, "search_export"), jobs.SITE.window)
-    events = read_event_export(spark, table_path(spark, folder, "event_export"), jobs.SITE.window)
+    folder = sf001
+    search_path, event_path = str(tmp_path / "search"), str(tmp_path / "events")
+    search_rows = ingest_search_export(spark, os.path.join(folder, "search_impressions.parquet"), search_path)
+    event_rows = ingest_event_export(spark, os.path.join(folder, "web_events.parquet"), event_path)
+    search = read_search_export(spark, search_path, jobs.SITE.window)
+    events = read_event_export(spark, event_path, jobs.SITE.window)
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         events.explain("formatted")
