@@ -7,8 +7,10 @@ keys that the outcome side carries too; the others exist on the search side only
 
 Totals per bucket and per page are computed with ``groupBy`` (partial
 aggregation, so hot keys shrink before the shuffle) and joined back, never with
-a whole-partition window: a skewed join partition can be split by adaptive
-execution, a window partition cannot.
+a whole-partition window, which would put a hot page on a single task. Given
+``split_above``, the join back splits buckets or pages with more rows than
+that over several tasks (see ``functions.skew``); adaptive execution cannot,
+because one side of the join is an aggregate rather than a plain shuffle.
 """
 
 from __future__ import annotations
@@ -55,6 +57,7 @@ def bucket_click_totals(
 
 
 def _join_per_key(big, per_key, keys, count_col, split_above):
+    """Inner join of many rows per key to one row per key, splitting hot keys when asked."""
     if split_above is None:
         return big.join(per_key, list(keys), "inner")
     return join_splitting_hot_keys(big, per_key, keys, count_col, ["query"], split_above)
