@@ -99,7 +99,7 @@ def allocate_outcomes(
 
     The bucket totals and the outcomes (one row per bucket each) are joined
     first, so the many-rows-per-bucket search side meets them in a single
-    join, where adaptive execution can split a hot bucket. A search bucket
+    join, where a hot bucket can be split (``split_above``). A search bucket
     with no outcome gets zeros; an outcome bucket no search row reached, or
     with a NULL key part, contributes nothing.
     """
@@ -160,7 +160,7 @@ def renormalize(
     kept_sums = page_kept_totals(kept, run_keys)
     totals = page_totals.select(*shared_keys, "page_norm", *(f"page_total_{m}" for m in METRICS))
     # Both page tables have one row per page; joining them first leaves one
-    # join with the pairs, where a hot page can be split.
+    # join with the pairs, where a hot page can be split (``split_above``).
     per_page = kept_sums.join(totals, [*shared_keys, "page_norm"], "left")
     joined = _join_per_key(kept, per_page, [*run_keys, "page_norm"], "candidates_on_page", split_above)
     scaled = [
