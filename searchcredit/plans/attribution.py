@@ -1,4 +1,8 @@
-"""The attribution pipeline and its variants, composed into single lazy plans.
+"""The attribution pipeline and its variants.
+
+Plans are lazy by default. With ``materialize`` (what the site jobs use), the
+stages several branches read are checkpointed once and hot buckets and pages
+are split over join tasks, which runs small Spark jobs while the plan is built.
 
 ``AttributionRun`` names every intermediate stage, so a caller can persist the
 search buckets and sessions and retune brands, weights or thresholds without
@@ -153,6 +157,7 @@ def sessions_for(events: DataFrame, cfg: AttributionConfig) -> DataFrame:
 def attribution_run(
     search: DataFrame, events: DataFrame, cfg: AttributionConfig, materialize: bool = False
 ) -> AttributionRun:
+    """Every stage of one attribution run over the raw exports; required columns are checked first."""
     check_required(search.schema, SEARCH_REQUIRED, "search export")
     check_required(events.schema, EVENT_REQUIRED, "event export")
     return AttributionRun(search_buckets_for(search, cfg), sessions_for(events, cfg), cfg, materialize=materialize)
