@@ -288,5 +288,8 @@ def attribution_from_stages(
     """The attribution from persisted search buckets and sessions, for a retuned configuration."""
     w = cfg.window
     buckets = staged_buckets.where(F.col("data_date").between(F.lit(w.start), F.lit(w.end)))
-    sessions = staged_sessions.where(F.col("data_date").between(F.lit(w.start), F.lit(w.end)))
+    # Sessions without a parsable date never meet a search bucket but still count in page totals.
+    sessions = staged_sessions.where(
+        F.col("data_date").between(F.lit(w.start), F.lit(w.end)) | F.col("data_date").isNull()
+    )
     return AttributionRun(buckets, sessions, cfg, materialize=materialize).result

@@ -65,12 +65,14 @@ def stage_search_buckets(search: DataFrame, cfg: AttributionConfig, target: str)
 def stage_sessions(events: DataFrame, cfg: AttributionConfig, target: str) -> DataFrame:
     """Persist the window's sessions by date; returns the staged window's rows.
 
-    A session whose date could not be parsed has no partition and is not staged.
+    A session none of whose event dates could be parsed is kept in the
+    partition for a NULL date.
     """
-    sessions = P.sessions_for(events, cfg).where(F.col("data_date").isNotNull()).select(*SESSION_COLUMNS)
+    sessions = P.sessions_for(events, cfg).select(*SESSION_COLUMNS)
     write_table(sessions, target, partition_by=("data_date",), replace_partitions=True)
     staged = events.sparkSession.read.schema(sessions.schema).parquet(target)
-    return _window_rows(staged, cfg.window).select(*SESSION_COLUMNS)
+    in_window = F.col("data_date").between(F.lit(cfg.window.start), F.lit(cfg.window.end))
+    return staged.where(in_window | F.col("data_date").isNull()).select(*SESSION_COLUMNS)
 
 
 def ensure_staged(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> None:
