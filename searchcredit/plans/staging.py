@@ -3,7 +3,8 @@
 Staged tables are Parquet partitioned by ``data_date`` and written with
 dynamic partition overwrite: Spark stages new files and swaps in only the
 partitions a run produced, so a run replaces the window's partitions and no
-others, and a rerun after a stop ends with the same table.
+others, and a rerun after a stop ends with the same table. Search-bucket and
+refreshed partitions of a date that now has no rows are emptied.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from searchcredit.config import AttributionConfig, DateWindow
 from searchcredit.plans import attribution as P
 from searchcredit.sources.exports import EVENT_REQUIRED, SEARCH_REQUIRED, check_required
-from searchcredit.sources.tables import table_exists, write_table
+from searchcredit.sources.tables import ensure_checkpoint_dir, replace_partitions, table_exists, write_table
 
 SEARCH_EXPORT_COLUMNS = tuple(SEARCH_REQUIRED)
 EVENT_EXPORT_COLUMNS = (
@@ -57,7 +58,7 @@ def _window_rows(table: DataFrame, window: DateWindow) -> DataFrame:
 def stage_search_buckets(search: DataFrame, cfg: AttributionConfig, target: str) -> DataFrame:
     """Persist the window's search buckets by date; returns the staged window's rows."""
     buckets = P.search_buckets_for(search, cfg).select(*BUCKET_COLUMNS)
-    write_table(buckets, target, partition_by=("data_date",), replace_partitions=True)
+    replace_partitions(buckets, target, "data_date", cfg.window.dates(), _search_dates(search, cfg))
     staged = search.sparkSession.read.schema(buckets.schema).parquet(target)
     return _window_rows(staged, cfg.window).select(*BUCKET_COLUMNS)
 
@@ -75,6 +76,14 @@ def stage_sessions(events: DataFrame, cfg: AttributionConfig, target: str) -> Da
     return staged.where(in_window | F.col("data_date").isNull()).select(*SESSION_COLUMNS)
 
 
+def _search_dates(search: DataFrame, cfg: AttributionConfig) -> list:
+    """Dates of the window that have usable search rows, and so search buckets (at most the window's days)."""
+    from searchcredit.operators.search import usable_search_rows
+
+    rows = usable_search_rows(search, cfg.window, cfg.search_type)
+    return [r[0] for r in rows.select("data_date").distinct().collect()]
+
+
 def ensure_staged(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> None:
     """Build a staged table when it does not exist yet."""
     if not table_exists(spark, path):
@@ -100,8 +109,9 @@ def refresh_late_partitions(
     recent = DateWindow(window.end - dt.timedelta(days=days - 1), window.end)
     recent_dates = [F.lit(d) for d in recent.dates()]
 
-    buckets = P.search_buckets_for(search, cfg.replace(end_date=recent.end, days=days)).select(*BUCKET_COLUMNS)
-    write_table(buckets, buckets_path, partition_by=("data_date",), replace_partitions=True)
+    recent_cfg = cfg.replace(end_date=recent.end, days=days)
+    buckets = P.search_buckets_for(search, recent_cfg).select(*BUCKET_COLUMNS)
+    replace_partitions(buckets, buckets_path, "data_date", recent.dates(), _search_dates(search, recent_cfg))
 
     # Sessions dated in the refreshed days are rebuilt from all their window
     # events; sessionising the whole window is combined map-side, so no
@@ -111,7 +121,11 @@ def refresh_late_partitions(
         .where(F.col("data_date").isin(*recent_dates))
         .select(*SESSION_COLUMNS)
     )
-    write_table(sessions, sessions_path, partition_by=("data_date",), replace_partitions=True)
+    # Three days of sessions: materialised once to learn which dates have rows.
+    ensure_checkpoint_dir(spark)
+    sessions = sessions.checkpoint(eager=True)
+    present = [r[0] for r in sessions.select("data_date").distinct().collect()]
+    replace_partitions(sessions, sessions_path, "data_date", recent.dates(), present)
 
     def counts(path: str, stage: str) -> DataFrame:
         staged = spark.read.parquet(path).where(F.col("data_date").isin(*recent_dates))

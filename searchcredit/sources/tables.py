@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 _LOCAL_FALLBACK: dict[int, str] = {}
@@ -97,3 +98,27 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def partition_dir(path: str, column: str, value) -> str:
+    """The folder of one partition value (NULL has Spark's default partition name)."""
+    return f"{path}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, replaced: Sequence, present: Sequence) -> None:
+    """Make the partitions ``replaced`` of ``path`` hold exactly the rows of ``df``.
+
+    ``present`` are the values of ``column`` that ``df`` has rows for. Those
+    partitions are swapped in by dynamic overwrite; a replaced value with no
+    rows has its existing partition overwritten with no rows.
+    """
+    spark = df.sparkSession
+    write_table(df, path, partition_by=(column,), replace_partitions=True)
+    have = set(present)
+    empty = None
+    for value in replaced:
+        if value in have or not table_exists(spark, partition_dir(path, column, value)):
+            continue
+        if empty is None:
+            empty = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != column]))
+        empty.write.mode("overwrite").parquet(partition_dir(path, column, value))

@@ -24,7 +24,7 @@ from searchcredit.operators import events as E
 from searchcredit.operators import search as S
 from searchcredit.plans import attribution as P
 from searchcredit.sources.exports import EVENT_REQUIRED, SEARCH_REQUIRED, check_required
-from searchcredit.sources.tables import ensure_checkpoint_dir, table_exists, write_table
+from searchcredit.sources.tables import ensure_checkpoint_dir, replace_partitions, table_exists, write_table
 
 
 SESSION_SCHEMA = T.StructType(
@@ -158,19 +158,10 @@ def _in_values(col: str, values: list) -> F.Column:
     return cond
 
 
-def _partition_dir(path: str, col: str, value) -> str:
-    return f"{path}/{col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-
-
 def _replace_date_partitions(df: DataFrame, path: str, touched: list) -> None:
-    """Replace the ``data_date`` partitions in ``touched`` with the rows of ``df``; touched dates without rows become empty."""
-    spark = df.sparkSession
-    write_table(df, path, partition_by=("data_date",), replace_partitions=True)
-    present = {r[0] for r in df.select("data_date").distinct().collect()}
-    empty = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != "data_date"]))
-    for value in touched:
-        if value not in present and table_exists(spark, _partition_dir(path, "data_date", value)):
-            empty.write.mode("overwrite").parquet(_partition_dir(path, "data_date", value))
+    """Replace the ``data_date`` partitions in ``touched`` with the rows of ``df`` (a small, materialised frame)."""
+    present = [r[0] for r in df.select("data_date").distinct().collect()]
+    replace_partitions(df, path, "data_date", touched, present)
 
 
 def session_sink(cfg: AttributionConfig, base: str):

@@ -101,3 +101,17 @@ def test_late_event_moves_session_and_empties_old_date(spark, tmp_path):
     assert [(r["data_date"], r["sessions"]) for r in second.collect()] == [(dt.date(2026, 1, 9), 1)]
     sessions = spark.read.parquet(f"{base}/sessions")
     assert sessions.count() == 1
+
+
+def test_restaging_empties_a_date_that_lost_its_rows(spark, sf001, tmp_path):
+    target = str(tmp_path / "buckets")
+    search = jobs.search(spark, sf001)
+    ST.stage_search_buckets(search, jobs.SITE, target)
+    gone = dt.date(2026, 11, 10)
+    assert spark.read.parquet(target).where(F.col("data_date") == gone).count() > 0
+    # The export is re-published without that day.
+    republished = search.where(F.col("data_date") != gone)
+    rows = ST.stage_search_buckets(republished, jobs.SITE, target)
+    table = spark.read.parquet(target)
+    assert table.where(F.col("data_date") == gone).count() == 0
+    assert _rows(rows) == _rows(jobs.search_buckets(spark, sf001).where(F.col("data_date") != gone))
