@@ -114,6 +114,7 @@ class AttributionConfig:
     organic_mediums: tuple[str, ...] = ("organic",)
     search_type: str = "WEB"
     revenue_event: str = "purchase"
+    value_slot: str = "double_value"
     session_start_event: str = "session_start"
 
     def __post_init__(self) -> None:
@@ -152,6 +153,8 @@ class AttributionConfig:
             raise ValueError("intent weights must not be negative")
         if not self.conversion_events:
             raise ValueError("give at least one conversion event")
+        if self.value_slot not in ("double_value", "int_value", "float_value"):
+            raise ValueError("value_slot must be double_value, int_value or float_value")
 
     @property
     def window(self) -> DateWindow:

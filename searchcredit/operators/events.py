@@ -26,11 +26,14 @@ def event_window_rows(events: DataFrame, window: DateWindow) -> DataFrame:
     return events.where(F.col("event_date").between(F.lit(window.start_key), F.lit(window.end_key)))
 
 
-def event_value(revenue_event: str = "purchase") -> Column:
-    """Purchase revenue on the revenue event, else the double slot of ``value``, else 0."""
+def event_value(revenue_event: str = "purchase", value_slot: str = "double_value") -> Column:
+    """Purchase revenue on the revenue event, else the ``value`` parameter's slot, else 0.
+
+    Only the configured slot is read: by default a value sent as an integer counts as 0.
+    """
     return F.coalesce(
         F.when(F.col("event_name") == F.lit(revenue_event), F.col("ecommerce.purchase_revenue")),
-        event_param("value", "double_value"),
+        event_param("value", value_slot).cast("double"),
         F.lit(0.0),
     )
 
@@ -46,7 +49,7 @@ def flatten_events(events: DataFrame, cfg: AttributionConfig, extra: Sequence[Co
         "event_name",
         "event_timestamp",
         event_param("medium", "string_value").alias("medium"),
-        event_value(cfg.revenue_event).alias("event_value"),
+        event_value(cfg.revenue_event, cfg.value_slot).alias("event_value"),
         *extra,
     )
 

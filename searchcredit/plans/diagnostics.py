@@ -56,7 +56,7 @@ def approx_page_candidates(search_buckets: DataFrame, rsd: float = 0.01) -> Data
 def revenue_coverage(window_events: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """Per conversion event name: events, those with readable money, those with only an integer value."""
     from_revenue = (F.col("event_name") == F.lit(cfg.revenue_event)) & F.col("ecommerce.purchase_revenue").isNotNull()
-    from_double = event_param("value", "double_value").isNotNull()
+    from_double = event_param("value", cfg.value_slot).isNotNull()
     int_only = event_param("value", "int_value").isNotNull()
     valued = from_revenue | from_double
     conv = window_events.where(F.col("event_name").isin(*cfg.conversion_events))
@@ -64,7 +64,7 @@ def revenue_coverage(window_events: DataFrame, cfg: AttributionConfig) -> DataFr
         F.count(F.lit(1)).alias("events"),
         F.count_if(valued).alias("valued_events"),
         F.count_if(~valued & int_only).alias("int_only_events"),
-        F.sum(E.event_value(cfg.revenue_event)).alias("total_value"),
+        F.sum(E.event_value(cfg.revenue_event, cfg.value_slot)).alias("total_value"),
     )
 
 

@@ -160,3 +160,14 @@ def test_page_key(spark, url, key):
 def test_loose_key(spark):
     df = spark.createDataFrame([("http://www.x.test/a/#f",), ("https://x.test/a",)], "u string")
     assert [r[0] for r in df.select(loose_page_key("u")).collect()] == ["x.test/a", "x.test/a"]
+
+
+def test_integer_values_count_when_that_slot_is_chosen(spark):
+    rows = [
+        ev("u10", 10, 1, "page_view", [p_str("page_location", "https://x.test/a"), p_str("medium", "organic")]),
+        ev("u10", 10, 2, "generate_lead", [p_int("value", 499)]),
+    ]
+    df = spark.createDataFrame(rows, SCHEMA)
+    cfg = CFG.replace(value_slot="int_value")
+    s = E.sessionize(E.flatten_events(df, cfg), cfg).first()
+    assert s["revenue"] == 499.0
