@@ -176,6 +176,29 @@ class AttributionConfig:
     def replace(self, **changes) -> "AttributionConfig":
         return dataclasses.replace(self, **changes)
 
+    @classmethod
+    def from_mapping(cls, mapping: Mapping) -> "AttributionConfig":
+        """A config from plain values (as read from JSON): lists for tuples, ISO text for dates.
+
+        ``preset`` may name ``ecommerce`` or ``unweighted``, applied after the other keys.
+        """
+        values = dict(mapping)
+        preset = values.pop("preset", None)
+        names = {f.name for f in dataclasses.fields(cls)}
+        unknown = set(values) - names
+        if unknown:
+            raise ValueError(f"unknown settings: {sorted(unknown)}")
+        for name, value in list(values.items()):
+            if isinstance(value, list):
+                values[name] = tuple(value)
+        cfg = cls(**values)
+        if preset is None:
+            return cfg
+        presets = {"ecommerce": ecommerce_preset, "unweighted": unweighted}
+        if preset not in presets:
+            raise ValueError(f"unknown preset {preset!r}")
+        return presets[preset](cfg)
+
 
 def ecommerce_preset(cfg: AttributionConfig) -> AttributionConfig:
     """The documented e-commerce tuning: transactional weight 2.5 and discount words."""
