@@ -21,7 +21,7 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 
 # Version of the written tables' layout and logic; a change gives new folders
 # so that persisted stages from older code are never read as current.
-TABLE_LAYOUT = "v3"
+TABLE_LAYOUT = "v4"
 
 
 def shared_dir(spark: SparkSession) -> str:
