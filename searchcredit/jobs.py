@@ -348,6 +348,11 @@ def weekly_intent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.intent_trend(attribution_backfill_by_end_date(spark, data_dir))
 
 
+def top_query_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its highest-earning query and that query's share of the page's attributed revenue."""
+    return R.top_query_per_page(_result(spark, data_dir))
+
+
 def zero_conversion_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages with HIGH rows but no attributed conversions."""
     return R.zero_conversion_pages(_result(spark, data_dir))

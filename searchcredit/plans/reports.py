@@ -247,3 +247,28 @@ def intent_trend(history: DataFrame) -> DataFrame:
         "att_revenue",
         F.try_divide(F.col("att_revenue"), F.col("_window_revenue")).alias("revenue_share"),
     )
+
+
+def top_query_per_page(result: DataFrame) -> DataFrame:
+    """Per page: the query with the most attributed revenue (ties to the smallest query), and its share.
+
+    The pick is a ``min`` over ``(-revenue, query, intent)`` inside the page
+    aggregate, combined map-side, so a page with very many queries never sits
+    whole on one task as it would in a window.
+    """
+    rev = _z("att_revenue")
+    per = result.groupBy("page").agg(
+        F.min(F.struct((-rev).alias("neg"), F.col("query").alias("q"), F.col("intent").alias("i"))).alias("_top"),
+        F.sum(rev).alias("page_revenue"),
+        F.max("candidates_on_page").alias("candidates_on_page"),
+    )
+    top_revenue = -F.col("_top.neg")
+    return per.select(
+        "page",
+        F.col("_top.q").alias("top_query"),
+        F.col("_top.i").alias("top_intent"),
+        top_revenue.alias("top_revenue"),
+        "page_revenue",
+        F.try_divide(top_revenue, F.col("page_revenue")).alias("top_share"),
+        "candidates_on_page",
+    )

@@ -71,6 +71,7 @@ STATED = {
     "revenue_per_click_by_row": "REVENUE_PER_CLICK_BY_ROW",
     "weekly_intent_trend": "WEEKLY_INTENT_TREND",
     "country_join_rate": "COUNTRY_JOIN_RATE",
+    "top_query_per_page": "TOP_QUERY_PER_PAGE",
     "streaming_search_buckets": "SEARCH_BUCKETS",
     "streaming_session_outcomes": "BUCKET_OUTCOMES",
     "streaming_keyword_attribution": "KEYWORD_ATTRIBUTION",
@@ -95,6 +96,7 @@ def test_job_matches_sql(spark, sf001, name):
 
 
 ODD_SAMPLE = [
+    "top_query_per_page",
     "country_join_rate",
     "keyword_attribution",
     "keyword_attribution_by_country",
