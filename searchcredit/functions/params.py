@@ -23,7 +23,11 @@ def event_param(key: str, slot: str, params: Column | str = "event_params") -> C
     return F.get(bag.getField("value").getField(slot), (position - 1).cast("int"))
 
 
-def all_param_values(key: str, slot: str, params: Column | str = "event_params") -> Column:
-    """Every ``slot`` value of the bag entries whose key is ``key``, as an array."""
+def param_pairs(slot: str, params: Column | str = "event_params") -> Column:
+    """The bag as an array of ``(k, v)`` structs: each entry's key and its ``slot``.
+
+    ``inline`` of it gives one row per entry; built from the parallel arrays,
+    it needs no lambda and reads only the key and that slot.
+    """
     bag = _bag(params)
-    return F.transform(F.filter(bag, lambda p: p["key"] == F.lit(key)), lambda p: p["value"][slot])
+    return F.arrays_zip(bag.getField("key").alias("k"), bag.getField("value").getField(slot).alias("v"))

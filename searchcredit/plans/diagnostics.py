@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchcredit.config import AttributionConfig
-from searchcredit.functions.params import all_param_values, event_param
+from searchcredit.functions.params import event_param, param_pairs
 from searchcredit.functions.skew import join_splitting_hot_keys
 from searchcredit.functions.text import WHITESPACE_CLASS
 from searchcredit.functions.urls import has_www, loose_page_key, page_key, url_scheme
@@ -214,10 +214,10 @@ def country_name_mapping(window_events: DataFrame, country_codes: DataFrame) ->
 def page_url_keys(search: DataFrame, events: DataFrame) -> DataFrame:
     """Page key of every distinct URL in both exports."""
     s = search.select(F.lit("search").alias("source"), F.col("url")).where(F.col("url").isNotNull())
-    e = events.select(
-        F.lit("events").alias("source"),
-        F.explode(all_param_values("page_location", "string_value")).alias("url"),
-    ).where(F.col("url").isNotNull())
+    entries = events.select(F.inline(param_pairs("string_value")))
+    e = entries.where((F.col("k") == F.lit("page_location")) & F.col("v").isNotNull()).select(
+        F.lit("events").alias("source"), F.col("v").alias("url")
+    )
     urls = s.unionByName(e).distinct()
     return urls.select("source", "url", page_key("url").alias("page_key"))
 
