@@ -207,7 +207,7 @@ def _window_tags(date_col, windows: Mapping[dt.date, DateWindow], as_key: bool)
     for end, w in windows.items():
         lo, hi = (F.lit(w.start_key), F.lit(w.end_key)) if as_key else (F.lit(w.start), F.lit(w.end))
         tags.append(F.when(date_col.between(lo, hi), F.lit(end)))
-    return F.filter(F.array(*tags), lambda x: x.isNotNull())
+    return F.array_compact(F.array(*tags))
 
 
 def attribution_backfill(
