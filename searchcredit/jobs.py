@@ -47,18 +47,22 @@ def _path(data_dir: str, table: str) -> str:
 
 
 def search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's search export, schema-checked."""
     return read_search_export(spark, _path(data_dir, "search_impressions"))
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's analytics events, schema-checked."""
     return read_event_export(spark, _path(data_dir, "web_events"))
 
 
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map from analytics country names to search-export codes."""
     return read_country_codes(spark, _path(data_dir, "country_codes"))
 
 
 def _run(spark: SparkSession, data_dir: str, cfg: AttributionConfig = SITE) -> P.AttributionRun:
+    """All stages of one materialised run over the site's exports."""
     return P.attribution_run(search(spark, data_dir), events(spark, data_dir), cfg, materialize=True)
 
 
