@@ -104,6 +104,15 @@ def _run_update(aggregated: DataFrame, checkpoint: str, sink) -> None:
         raise query.exception()
 
 
+def _in_values(col: str, values: list) -> F.Column:
+    """``col`` is one of ``values``, NULL included when ``values`` holds None."""
+    present = [v for v in values if v is not None]
+    cond = F.col(col).isin(*present) if present else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(col).isNull()
+    return cond
+
+
 def merge_by_partition(path: str, keys: list[str], partition_col: str):
     """A sink that upserts changed groups into a table partitioned by ``partition_col``.
 
@@ -116,15 +125,17 @@ def merge_by_partition(path: str, keys: list[str], partition_col: str):
     def sink(batch: DataFrame) -> None:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
+        # The micro-batch is read several times below: compute it once.
+        changed = batch.checkpoint(eager=True)
         # The distinct dates of one batch are bounded by the window's length.
-        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
         if not touched:
             return
-        merged = batch
+        merged = changed
         if table_exists(spark, path):
-            old = spark.read.schema(batch.schema).parquet(path).where(F.col(partition_col).isin(touched))
-            cond = [old[k].eqNullSafe(batch[k]) for k in keys]
-            merged = old.join(batch, cond, "left_anti").unionByName(batch)
+            old = spark.read.schema(changed.schema).parquet(path).where(_in_values(partition_col, touched))
+            cond = [old[k].eqNullSafe(changed[k]) for k in keys]
+            merged = old.join(changed, cond, "left_anti").unionByName(changed)
         # Materialise before overwriting partitions the merge reads from.
         merged = merged.checkpoint(eager=True)
         write_table(merged, path, partition_by=(partition_col,), replace_partitions=True)
@@ -149,15 +160,6 @@ def search_buckets_stream(spark: SparkSession, folder: str, table: str, cfg: Att
     return spark.read.schema(buckets.schema).parquet(out).select(*keys, "clicks", "impressions")
 
 
-def _in_values(col: str, values: list) -> F.Column:
-    """``col`` is one of ``values``, NULL included when ``values`` holds None."""
-    present = [v for v in values if v is not None]
-    cond = F.col(col).isin(*present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(col).isNull()
-    return cond
-
-
 def _replace_date_partitions(df: DataFrame, path: str, touched: list) -> None:
     """Replace the ``data_date`` partitions in ``touched`` with the rows of ``df`` (a small, materialised frame)."""
     present = [r[0] for r in df.select("data_date").distinct().collect()]
