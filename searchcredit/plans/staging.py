@@ -3,8 +3,8 @@
 Staged tables are Parquet partitioned by ``data_date`` and written with
 dynamic partition overwrite: Spark stages new files and swaps in only the
 partitions a run produced, so a run replaces the window's partitions and no
-others, and a rerun after a stop ends with the same table. Search-bucket and
-refreshed partitions of a date that now has no rows are emptied.
+others, and a rerun after a stop ends with the same table. A replaced date
+that now has no rows has its partition emptied.
 """
 
 from __future__ import annotations
@@ -69,9 +69,14 @@ def stage_sessions(events: DataFrame, cfg: AttributionConfig, target: str) -> Da
     A session none of whose event dates could be parsed is kept in the
     partition for a NULL date.
     """
-    sessions = P.sessions_for(events, cfg).select(*SESSION_COLUMNS)
-    write_table(sessions, target, partition_by=("data_date",), replace_partitions=True)
-    staged = events.sparkSession.read.schema(sessions.schema).parquet(target)
+    spark = events.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Materialised once: the dates it holds decide which partitions are
+    # replaced or emptied, and the write never re-runs the session shuffle.
+    sessions = P.sessions_for(events, cfg).select(*SESSION_COLUMNS).checkpoint(eager=True)
+    present = [r[0] for r in sessions.select("data_date").distinct().collect()]
+    replace_partitions(sessions, target, "data_date", [*cfg.window.dates(), None], present)
+    staged = spark.read.schema(sessions.schema).parquet(target)
     in_window = F.col("data_date").between(F.lit(cfg.window.start), F.lit(cfg.window.end))
     return staged.where(in_window | F.col("data_date").isNull()).select(*SESSION_COLUMNS)
 

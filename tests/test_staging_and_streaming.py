@@ -115,3 +115,18 @@ def test_restaging_empties_a_date_that_lost_its_rows(spark, sf001, tmp_path):
     table = spark.read.parquet(target)
     assert table.where(F.col("data_date") == gone).count() == 0
     assert _rows(rows) == _rows(jobs.search_buckets(spark, sf001).where(F.col("data_date") != gone))
+
+
+def test_restaging_sessions_empties_a_date_that_lost_its_sessions(spark, sf001, tmp_path):
+    target = str(tmp_path / "sessions")
+    events = jobs.events(spark, sf001)
+    ST.stage_sessions(events, jobs.SITE, target)
+    gone = "20261110"
+    # The export is re-published without that day table.
+    rows = ST.stage_sessions(events.where(F.col("event_date") != gone), jobs.SITE, target)
+    day = dt.date(2026, 11, 10)
+    assert spark.read.parquet(target).where(F.col("data_date") == day).count() == 0
+    from searchcredit.plans.attribution import sessions_for
+
+    rebuilt = sessions_for(events.where(F.col("event_date") != gone), jobs.SITE).select(*rows.columns)
+    assert _rows(rows) == _rows(rebuilt)
