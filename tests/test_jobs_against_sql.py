@@ -95,29 +95,11 @@ def test_job_matches_sql(spark, sf001, name):
     _check(spark, sf001, name)
 
 
-ODD_SAMPLE = [
-    "top_query_per_page",
-    "country_join_rate",
-    "keyword_attribution",
-    "keyword_attribution_by_country",
-    "sessions",
-    "flat_events",
-    "search_buckets",
-    "page_url_keys",
-    "missed_brand_queries",
-    "url_mismatch_causes",
-    "join_rate",
-    "ranked_attribution",
-    "reconcile_page_totals",
-    "revenue_coverage",
-    "country_name_mapping",
-    "attribution_backfill_by_end_date",
-    "weight_sweep_attribution",
-    "day_boundary_sessions",
-]
+# Every stated job also runs on the odd tables (NULLs, repeated rows, repeated keys).
+ODD_TABLE_JOBS = sorted(STATED)
 
 
-@pytest.mark.parametrize("name", ODD_SAMPLE)
+@pytest.mark.parametrize("name", ODD_TABLE_JOBS)
 def test_job_matches_sql_on_odd_tables(spark, odd, name):
     _check(spark, odd, name)
 
