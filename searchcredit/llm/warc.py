@@ -2,9 +2,10 @@
 
 Pages become one record each, in order of page_id. A page whose payload another
 page with a smaller id already has is written as a revisit of it. Records are
-compressed first, and a running total of their compressed sizes over the whole
-sorted table decides which shard each goes to, so the same pages give the same
-files whatever the number of tasks. A task writes a shard under a temporary name
+compressed where the pages are read; a running total of their compressed sizes in
+sorted order, for which only keys and sizes are sorted, decides where each shard
+begins, so the same pages give the same files whatever the number of tasks. Then
+the compressed records move once, to the tasks that write their shards. A task writes a shard under a temporary name
 and renames it when it is complete; a repeated attempt replaces it by the same
 bytes. The manifest, a table of the finished files, is written last, and readers
 open only what it lists.
@@ -23,10 +24,10 @@ import hashlib
 import re
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ LEVEL = 6
 DATE = "1970-01-01T00:00:00Z"
 ROWS_PER_SPLIT = 200_000
 READ_BYTES = 1 << 20
+ORDER = ["page_id", "sha", "url"]
 
 
 def digest(data: bytes) -> str:
@@ -58,12 +60,11 @@ def _urn(page_id: int | None, payload: str) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}:{payload}>"
 
 
-def page_record(page_id: int | None, url: str | None, html: bytes | None, original: int | None) -> bytes:
-    """The record of one page; ``original`` is the page it revisits."""
-    payload = html or b""
-    sha = digest(payload)
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = http + payload if original is None else http
+def page_record(page_id: int | None, url: str | None, sha: str, payload: bytes | int, original: int | None = None) -> bytes:
+    """The record of one page: a response with its payload or, given only the payload's size, a revisit of ``original``."""
+    size = payload if isinstance(payload, int) else len(payload)
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+    block = http if isinstance(payload, int) else http + payload
     return _member([
         ("WARC-Type", "response" if original is None else "revisit"),
         ("WARC-Record-ID", _urn(page_id, sha)),
@@ -78,30 +79,74 @@ def page_record(page_id: int | None, url: str | None, html: bytes | None, origin
 
 
 @F.arrow_udf(T.BinaryType())
-def _records(page_id: pa.Array, url: pa.Array, html: pa.Array, original: pa.Array) -> pa.Array:
-    rows = zip(page_id.to_pylist(), url.to_pylist(), html.cast(pa.binary()).to_pylist(), original.to_pylist(), strict=True)
-    return pa.array([page_record(*r) for r in rows], pa.binary())
+def _responses(page_id: pa.Array, url: pa.Array, html: pa.Array) -> pa.Array:
+    rows = zip(page_id.to_pylist(), url.to_pylist(), html.cast(pa.binary()).to_pylist(), strict=True)
+    return pa.array([page_record(i, url, digest(html or b""), html or b"") for i, url, html in rows], pa.binary())
 
 
-def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """(page_id, url, html, sha, original): original is the smallest page_id with the same payload, if that is another."""
-    payload = F.coalesce(F.col("html"), F.lit(""))
-    marked = pages.select("page_id", "url", "html", F.sha1(payload.cast("binary")).alias("sha"))
-    first = marked.where(F.octet_length(F.coalesce("html", F.lit(""))) >= min_revisit_bytes).groupBy("sha").agg(
+@F.arrow_udf(T.BinaryType())
+def _revisits(page_id: pa.Array, url: pa.Array, sha: pa.Array, size: pa.Array, original: pa.Array) -> pa.Array:
+    """Records of the pages that revisit another, null for the rest."""
+    rows = zip(*(c.to_pylist() for c in (page_id, url, sha, size, original)), strict=True)
+    made = [None if o is None else page_record(i, url, base64.b32encode(bytes.fromhex(sha)).decode(), n, o) for i, url, sha, n, o in rows]
+    return pa.array(made, pa.binary())
+
+
+def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """(page_id, sha, url, revisit, length) of (page_id, sha, url, size, length) rows.
+
+    revisit is the record that replaces the page's own where another page with
+    the same payload has a smaller id; length is that of the record to write.
+    """
+    first = pages.where(F.col("size") >= min_revisit_bytes).groupBy("sha").agg(
         F.count("*").alias("n"), F.min("page_id").alias("first")
     ).where("n > 1")
     other = F.col("page_id").isNull() | (F.col("page_id") > F.col("first"))
-    return join_splitting_hot_keys(marked, first, ["sha"], "n", ["page_id"], ROWS_PER_SPLIT, how="left").select(
-        "page_id", "url", "html", "sha", F.when(other, F.col("first")).alias("original")
+    found = join_splitting_hot_keys(pages, first, ["sha"], "n", ["page_id"], ROWS_PER_SPLIT, how="left")
+    revisit = _revisits("page_id", "url", "sha", "size", F.when(other, F.col("first")))
+    return found.withColumn("revisit", revisit).withColumn("length", F.coalesce(F.octet_length("revisit"), "length")).select(
+        *ORDER, "revisit", "length"
     )
 
 
+def _key(page_id: int | None, sha: str, url: str | None) -> tuple:
+    """Sorts as Spark sorts ``ORDER``, nulls first."""
+    return page_id is not None, page_id or 0, sha, url is not None, url or ""
+
+
+def _shard_starts(records: DataFrame, shard_bytes: int) -> list[tuple]:
+    """The key of the first record of every shard, from the running total of record lengths: one row a shard."""
+    # The checkpoint fixes which rows each sorted partition has, so the totals hold for it.
+    ranged = records.select(*ORDER, "length").repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    ranged = ranged.withColumn("part", F.spark_partition_id()).checkpoint()
+    before, total = {}, 0
+    for part, size in sorted(ranged.groupBy("part").agg(F.sum("length")).collect()):
+        before[part], total = total, total + size
+
+    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = None
+        for batch in batches:
+            first = []
+            for i, (part, length) in enumerate(zip(batch.column(4).to_pylist(), batch.column(3).to_pylist(), strict=True)):
+                at = before[part] if at is None else at
+                if at == 0 or (at - 1) // shard_bytes != (at + length - 1) // shard_bytes:
+                    first.append(i)
+                at += length
+            yield batch.take(pa.array(first, pa.int64())).select([0, 1, 2])
+
+    found = ranged.mapInArrow(starts, "page_id bigint, sha string, url string").collect()
+    return sorted({_key(*row) for row in found})
+
+
 def _shard_writer(folder: str):
-    """Writes rows (shard, member), sorted by shard, and yields a manifest row for each finished file."""
+    """Writes rows (shard, page_id, sha, response, member) in that order; yields a manifest row for each finished file.
+
+    A response whose page and payload have a revisit just before it is left out.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        shard = out = None
+        shard = out = revisited = None
 
         def finish() -> pa.RecordBatch:
             out.close()
@@ -109,7 +154,10 @@ def _shard_writer(folder: str):
             return pa.RecordBatch.from_pylist([{"file": name, "records": records, "bytes": size}])
 
         for batch in batches:
-            for k, member in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for k, page_id, sha, response, member in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if response and revisited == (page_id, sha):
+                    continue
+                revisited = None if response else (page_id, sha)
                 if k != shard:
                     if out:
                         yield finish()
@@ -136,31 +184,26 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     ensure_checkpoint_dir(spark)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    order = ["page_id", "sha", "url"]
-    made = _with_originals(pages, min_revisit_bytes).select(*order, _records("page_id", "url", "html", "original").alias("member"))
-    # The checkpoint fixes which rows each sorted partition has, so the totals below hold for it.
-    ranged = made.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
-    sizes = ranged.groupBy(F.spark_partition_id().alias("part")).agg(F.sum(F.octet_length("member"))).collect()  # a row a partition
-    before, total = {}, 0
-    for part, size in sorted(sizes):
-        before[part], total = total, total + size
+    html = F.coalesce(F.col("html"), F.lit(""))
+    made = pages.select(
+        "page_id", F.sha1(html.cast("binary")).alias("sha"), "url", F.octet_length(html).alias("size"),
+        _responses("page_id", "url", "html").alias("member"),
+    ).checkpoint()
+    records = _with_revisits(made.select(*ORDER, "size", F.octet_length("member").alias("length")), min_revisit_bytes).checkpoint()
+    starts = _shard_starts(records, shard_bytes)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            at = before[batch.column(0)[0].as_py()] if at is None else at
-            starts = []
-            for size in pa.compute.binary_length(batch.column(1)).to_pylist():
-                starts.append(at)
-                at += size
-            shards = pa.array([x // shard_bytes for x in starts], pa.int64())
-            yield pa.RecordBatch.from_arrays([shards, pa.array(starts, pa.int64()), batch.column(1)], names=["shard", "start", "member"])
-
-    placed = ranged.select(F.spark_partition_id().alias("part"), "member").mapInArrow(assign, "shard bigint, start bigint, member binary")
+            keys = zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True)
+            shards = pa.array([bisect_right(starts, _key(*k)) - 1 for k in keys], pa.int64())
+            yield pa.RecordBatch.from_arrays([shards, *batch.columns], names=["shard", *batch.schema.names])
+
+    both = made.select(*ORDER, F.lit(True).alias("response"), "member").union(
+        records.where("revisit is not null").select(*ORDER, F.lit(False), "revisit")
+    )
+    dealt = both.mapInArrow(assign, "shard bigint, page_id bigint, sha string, url string, response boolean, member binary")
+    dealt = dealt.repartition("shard").sortWithinPartitions("shard", "page_id", "sha", "response", "url").drop("url")
     manifest = f"{folder}/manifest"
-    dealt = placed.repartition("shard").sortWithinPartitions("shard", "start").select("shard", "member")
     dealt.mapInArrow(_shard_writer(folder), "file string, records bigint, bytes bigint").write.parquet(manifest)
     return manifest
 
