@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from searchcredit.sources.tables import ensure_checkpoint_dir
 
-# The most hot keys whose split factors are broadcast; beyond it the plain join is used.
+# The most hot keys whose split factors are broadcast; if more are hot, only the hottest are split.
 MAX_HOT_KEYS = 100_000
 
 
@@ -41,11 +41,15 @@ def join_splitting_hot_keys(
     ensure_checkpoint_dir(big.sparkSession)
     # One row per key, read by the hot-key check and by both join sides: computed once.
     per_key = per_key.checkpoint(eager=True)
-    hot = per_key.where(F.col(count_col) > F.lit(rows_per_split)).select(
-        *keys, F.ceil(F.col(count_col) / F.lit(rows_per_split)).cast("int").alias("_splits")
-    )
-    n_hot = hot.limit(max_hot_keys + 1).count()
-    if n_hot == 0 or n_hot > max_hot_keys:
+    while True:
+        hot = per_key.where(F.col(count_col) > F.lit(rows_per_split)).select(
+            *keys, F.ceil(F.col(count_col) / F.lit(rows_per_split)).cast("int").alias("_splits")
+        )
+        n_hot = hot.limit(max_hot_keys + 1).count()
+        if n_hot <= max_hot_keys:
+            break
+        rows_per_split *= 2  # a shorter list of the hottest keys
+    if n_hot == 0:
         return big.join(per_key, keys, how)
     hot = F.broadcast(hot)
     salted_big = big.join(hot, keys, "left").withColumn(
