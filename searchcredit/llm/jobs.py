@@ -55,9 +55,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned from four fifths of the labelled ones."""
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
-    known = labels.where(_fold(5) != 0).select("doc_id", "quality")
-    rows = docs.select("doc_id", "text").join(known, "doc_id").select("text", (F.col("quality") > 0).cast("int").alias("class"))
-    score = ngram_svm.probabilities(ngram_svm.fit(rows, 2), "text")[1]
+    known = labels.where(_fold(5) != 0).select("doc_id", (F.col("quality") > 0).cast("int").alias("class"))
+    score = ngram_svm.probabilities(ngram_svm.fit(docs, known, 2), "text")[1]
     scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= PREDICTED_GOOD).cast("int"))
 
@@ -100,7 +99,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data and secrets in every document, as kind:start:end."""
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     exact = F.filter("spans", lambda s: s.kind != "secret")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("bigint").alias(f"n_{k}") for k in pii.KINDS[: pii.EXACT]]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+    counts = [count(kind) for kind in pii.KINDS[: pii.EXACT]]
     found = pii.find_personal_data(table(spark, data_dir, "documents"))
     return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 

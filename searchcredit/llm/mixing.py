@@ -71,7 +71,11 @@ def _totals(members: DataFrame, slopes: list[np.ndarray], width: int) -> np.ndar
 
 
 def fit_slopes(members: DataFrame, weights: np.ndarray) -> list[np.ndarray]:
-    """Projected-gradient steps for (tokens, posterior) rows; domain totals shall be ``weights`` of all tokens."""
+    """Projected-gradient steps for (tokens, posterior) rows; domain totals shall be ``weights`` of all tokens.
+
+    Errors count relative to a domain's own share, so that small domains settle
+    as fast as large ones; with that weighting steps of length 1 are safe.
+    """
     slopes: list[np.ndarray] = []
     width = len(weights)
     for _ in range(STEPS):
@@ -79,8 +83,8 @@ def fit_slopes(members: DataFrame, weights: np.ndarray) -> list[np.ndarray]:
         tokens = total[2:].sum()  # posteriors sum to 1
         if not tokens or np.abs(total[0] / tokens - weights).max() < TOLERANCE:
             break
-        size = np.linalg.eigvalsh(total[2:] / tokens).max()
-        slopes.append((total[1] / tokens - weights) / size)
+        share = np.maximum(total[2:].sum(1) / tokens, 1e-12)
+        slopes.append((total[1] / tokens - weights) / share)
     return slopes
 
 
@@ -116,10 +120,8 @@ def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]) -> tup
     """
     ensure_checkpoint_dir(docs.sparkSession)
     names = sorted(targets)
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("domain").isin(names)).groupBy("doc_id").agg(F.min("domain").alias("domain"))
     number = F.array_position(F.lit(names), F.col("domain")) - 1
-    labelled = docs.select("doc_id", "text").join(known, "doc_id").select("text", number.cast("int").alias("class"))
-    models = ngram_svm.fit(labelled, len(names))
+    models = ngram_svm.fit(docs, labels.where(F.col("domain").isin(names)).select("doc_id", number.alias("class")), len(names))
     members = docs.select("doc_id", token_count("text").alias("tokens"), posterior_column(models, "text").alias("posterior")).checkpoint()
     present = np.array([m.slope != 0 or m.offset > 0 for m in models], float)
     weights = np.array([max(float(targets[n]), 0.0) for n in names]) * present

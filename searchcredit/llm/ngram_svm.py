@@ -2,10 +2,11 @@
 
 Every text is the set of its byte n-grams, hashed to a fixed number of buckets.
 Indicators are scaled by the log ratio of how often the two classes have them,
-counted over all labelled rows, and a linear hinge-loss model is fitted to the
-scaled, length-normalised rows by dual coordinate descent. A logistic curve
-through margins of rows that the fitted model did not see turns margins into
-probabilities.
+and a linear hinge-loss model is fitted to the scaled, length-normalised rows by
+dual coordinate descent. A logistic curve through margins of rows that the fitted
+model did not see, weighted by the classes' true sizes, turns margins into
+probabilities. The model learns from a sample of labelled documents of bounded
+size, drawn by a hash of their ids; it scores all.
 
 Defined results: null and empty texts have no n-grams and get the score of the
 intercept; labels that are null, or whose document is missing, are ignored; if
@@ -14,8 +15,8 @@ only one class is labelled every score is that class's (0.5 if there is none).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,11 @@ BUCKETS = 1 << 17
 
 @dataclass(frozen=True)
 class SvmSettings:
-    """sample_per_class bounds the labelled rows whose n-grams reach the driver; the log-count ratios use all of them."""
+    """sample_per_class bounds the labelled documents of each class that the model learns from."""
 
     sample_per_class: int = 1500
     cost: float = 4.0
-    epochs: int = 15
+    epochs: int = 8
     smoothing: float = 1.0
     seed: int = 5
 
@@ -58,54 +59,31 @@ class Svm:
 def ngrams(text: bytes | None, seen: np.ndarray) -> np.ndarray:
     """Sorted buckets of the text's 3- and 4-byte n-grams; ``seen`` is a cleared boolean scratch array of BUCKETS."""
     if not text or len(text) < 3:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int32)
     b = np.frombuffer(text, np.uint8).astype(np.uint32)
     three = b[:-2] | b[1:-1] << 8 | b[2:] << 16
     four = three[:-1] | b[3:] << 24
     seen[three * np.uint32(2654435761) >> 15] = True
     seen[(four ^ four >> 15) * np.uint32(2246822519) >> 15] = True
-    found = np.flatnonzero(seen)
+    found = np.flatnonzero(seen).astype(np.int32)
     seen[found] = False
     return found
 
 
-def class_counts(rows: DataFrame, classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per class and bucket, how many rows of (text, class) have it; and rows per class.
-
-    Each task adds up its own rows, so at most BUCKETS rows leave a task and reach the driver.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = np.zeros((BUCKETS + 1, classes), np.int64), np.zeros(BUCKETS, bool)
-        for batch in batches:
-            for text, k in zip(utf8_rows(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-                total[ngrams(text, seen), k] += 1
-                total[BUCKETS, k] += 1
-        used = np.flatnonzero(total.any(1))
-        counts = pa.FixedSizeListArray.from_arrays(pa.array(total[used].ravel()), classes).cast(pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array(used), counts], names=["bucket", "n"])
-
-    summed = rows.mapInArrow(count, "bucket bigint, n array<bigint>").groupBy("bucket").agg(
-        *[F.sum(F.col("n")[k]).alias(f"n{k}") for k in range(classes)]
-    ).toArrow()
-    out = np.zeros((BUCKETS + 1, classes))
-    out[summed["bucket"].to_numpy()] = np.stack([summed[f"n{k}"].to_numpy() for k in range(classes)], 1)
-    return out[:BUCKETS], out[BUCKETS]
-
-
-def sample(rows: DataFrame, classes: int, s: SvmSettings) -> list[tuple[int, np.ndarray]]:
-    """(class, n-grams) of at most ``sample_per_class`` rows of each class, chosen by a hash of the text."""
+def sample(docs: DataFrame, labels: DataFrame, classes: int, s: SvmSettings) -> list[tuple[int, np.ndarray]]:
+    """(class, n-grams) of the documents that at most ``sample_per_class`` labels of each class name."""
 
     @F.arrow_udf(T.BinaryType())
     def packed(text: pa.Array) -> pa.Array:
         seen = np.zeros(BUCKETS, bool)
-        return pa.array([ngrams(t, seen).astype("<u4").tobytes() for t in utf8_rows(text)], pa.binary())
+        return pa.array([ngrams(t, seen).astype("<i4").tobytes() for t in utf8_rows(text)], pa.binary())
 
-    drawn: list[tuple[int, np.ndarray]] = []
-    for k in range(classes):
-        chosen = rows.where(F.col("class") == k).orderBy(F.xxhash64("text", F.lit(s.seed))).limit(s.sample_per_class)
-        drawn += [(k, np.frombuffer(r[0], "<u4").astype(np.int64)) for r in chosen.select(packed("text")).collect()]
-    return [drawn[i] for i in np.random.default_rng(s.seed).permutation(len(drawn))]
+    order = F.xxhash64("doc_id", F.lit(s.seed)), "doc_id"
+    chosen = [labels.where(F.col("class") == k).orderBy(*order).limit(s.sample_per_class) for k in range(classes)]
+    # The chosen labels are few by construction, so the texts stay where they are.
+    found = docs.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.union, chosen)), "doc_id")
+    rows = found.select("class", packed("text").alias("grams"), F.xxhash64("doc_id", "text").alias("at")).toArrow().sort_by("at")
+    return [(k, np.frombuffer(g, "<i4")) for k, g in zip(rows["class"].to_pylist(), rows["grams"].to_pylist(), strict=True)]
 
 
 def _descend(rows: list[np.ndarray], y: np.ndarray, ratio: np.ndarray, s: SvmSettings) -> Svm:
@@ -138,13 +116,17 @@ def _logistic(margin: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[fl
     return float(max(p[0], 0.0)), float(p[1])
 
 
-def fit(rows: DataFrame, classes: int, settings: SvmSettings = SvmSettings()) -> list[Svm]:
-    """One model for each class against the rest, from labelled rows (text, class from 0)."""
+def fit(docs: DataFrame, labels: DataFrame, classes: int, settings: SvmSettings = SvmSettings()) -> list[Svm]:
+    """One model for each class against the rest; ``labels`` has (doc_id, class), classes counted from 0."""
     s = settings
-    rows = rows.where("class is not null").select("text", F.col("class").cast("int").alias("class"))
-    counts, sizes = class_counts(rows, classes)
-    drawn = sample(rows, classes, s) if (sizes > 0).sum() > 1 else []
-    grams, kinds = [g for _, g in drawn], np.array([k for k, _ in drawn])
+    known = labels.where("doc_id is not null and class is not null").groupBy("doc_id").agg(F.min("class").cast("int").alias("class"))
+    sizes = np.zeros(classes)
+    for k, n in known.groupBy("class").count().collect():
+        sizes[k] = n
+    drawn = sample(docs, known, classes, s)
+    grams, kinds = [g for _, g in drawn], np.array([k for k, _ in drawn], int)
+    sizes[np.bincount(kinds, minlength=classes) == 0] = 0  # labels without documents teach nothing
+    counts = np.stack([np.bincount(np.concatenate([g for k, g in drawn if k == c] or [[]]).astype(int), minlength=BUCKETS) for c in range(classes)], 1)
     models: list[Svm] = []
     for k in range(classes):
         if models and classes == 2:  # the other side of the same model

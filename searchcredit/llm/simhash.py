@@ -85,10 +85,10 @@ def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
         if q == 1 and i <= s:
             balls += [
                 F.when(
-                    value.bitwiseAND(F.lit(1 << bit)) == 0,
-                    F.struct(F.lit(i).alias("segment"), value.bitwiseOR(F.lit(1 << bit)).alias("key"), F.lit(False).alias("same")),
+                    value.bitwiseAND(one) == 0,
+                    F.struct(F.lit(i).alias("segment"), value.bitwiseOR(one).alias("key"), F.lit(False).alias("same")),
                 )
-                for bit in range(width)
+                for one in (F.lit(1 << bit if bit < BITS - 1 else -(1 << bit)) for bit in range(width))
             ]
     probes = prints.select(F.col("fp").alias("a"), F.inline(F.array_compact(F.array(*balls))))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
