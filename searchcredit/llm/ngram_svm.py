@@ -120,6 +120,7 @@ def fit(docs: DataFrame, labels: DataFrame, classes: int, settings: SvmSettings
     """One model for each class against the rest; ``labels`` has (doc_id, class), classes counted from 0."""
     s = settings
     known = labels.where("doc_id is not null and class is not null").groupBy("doc_id").agg(F.min("class").cast("int").alias("class"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")  # labels of missing documents say nothing about these
     sizes = np.zeros(classes)
     for k, n in known.groupBy("class").count().collect():
         sizes[k] = n
