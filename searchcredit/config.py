@@ -110,12 +110,18 @@ class AttributionConfig:
     transactional_words: tuple[str, ...] = TRANSACTIONAL_WORDS
     commercial_words: tuple[str, ...] = COMMERCIAL_WORDS
     navigational_words: tuple[str, ...] = NAVIGATIONAL_WORDS
+    # Regular expressions that take the place of a word list, searched for in the lower-cased query.
+    transactional_pattern: str | None = None
+    commercial_pattern: str | None = None
+    navigational_pattern: str | None = None
     conversion_events: tuple[str, ...] = DEFAULT_CONVERSION_EVENTS
     organic_mediums: tuple[str, ...] = ("organic",)
     search_type: str = "WEB"
     revenue_event: str = "purchase"
     value_slot: str = "double_value"
     session_start_event: str = "session_start"
+    # Dotted column with the session's own medium, for exports that have one; None reads the medium parameter.
+    medium_field: str | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "brand_terms", tuple(self.brand_terms))
@@ -153,9 +159,17 @@ class AttributionConfig:
             raise ValueError("intent weights must not be negative")
         if not self.conversion_events:
             raise ValueError("give at least one conversion event")
+        if "" in self.intent_patterns:
+            raise ValueError("an intent pattern is empty, which would match every query")
         if self.value_slot not in ("double_value", "int_value", "float_value"):
             raise ValueError("value_slot must be double_value, int_value or float_value")
 
+    @property
+    def intent_patterns(self) -> tuple[str, ...]:
+        """The regular expressions that are set."""
+        patterns = (self.transactional_pattern, self.commercial_pattern, self.navigational_pattern)
+        return tuple(p for p in patterns if p is not None)
+
     @property
     def window(self) -> DateWindow:
         end = self.end_date or (dt.date.today() - dt.timedelta(days=3))

@@ -18,6 +18,18 @@ WORD_CHAR = "A-Za-z0-9_"
 # ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 WHITESPACE_CLASS = "[\\t\\n\\x0B\\f\\r ]"
 
+WORD_EDGE = f"(?:(?<=[{WORD_CHAR}])(?![{WORD_CHAR}])|(?<![{WORD_CHAR}])(?=[{WORD_CHAR}]))"
+
+
+def portable_pattern(pattern: str) -> str:
+    r"""``pattern`` with ``\b`` as an edge of an ASCII word and ``$`` as the very end of the text.
+
+    Java's own ``\b`` takes accented letters for word characters, and its ``$``
+    also matches before a final line break. Character classes and other escapes stay.
+    """
+    meant = {r"\b": WORD_EDGE, "$": r"\z"}
+    return re.sub(r"\\.|\[(?:\\.|[^\]\\])*\]|\$", lambda m: meant.get(m[0], m[0]), pattern, flags=re.DOTALL)
+
 
 def _alternation(words: Iterable[str]) -> str:
     return "|".join(re.escape(w) for w in words)

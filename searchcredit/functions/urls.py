@@ -11,16 +11,20 @@ def _col(c: Column | str) -> Column:
 
 
 def page_key(url: Column | str) -> Column:
-    """Cut from the first ``?``, drop one final ``/``, lower-case.
+    """The lower-cased form of :func:`cased_page_key`."""
+    return F.lower(cased_page_key(url))
+
+
+def cased_page_key(url: Column | str) -> Column:
+    """Cut from the first ``?`` and drop one final ``/``.
 
     Scheme, host, ``www``, inner slashes and a ``#`` fragment that does not
     follow a ``?`` are kept. ``substring_index`` avoids a regex on the hot path.
     """
     before_query = F.substring_index(_col(url), "?", 1)
-    trimmed = F.when(
+    return F.when(
         before_query.endswith("/"), before_query.substr(F.lit(1), F.length(before_query) - 1)
     ).otherwise(before_query)
-    return F.lower(trimmed)
 
 
 def loose_page_key(page: Column | str) -> Column:

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from searchcredit.config import AttributionConfig, ecommerce_preset, unweighted
 from searchcredit.operators import allocation as A
@@ -23,8 +24,8 @@ from searchcredit.plans import attribution as P
 from searchcredit.plans import diagnostics as D
 from searchcredit.plans import reports as R
 from searchcredit.plans import staging as ST
-from searchcredit.sources.exports import read_country_codes, read_event_export, read_search_export
-from searchcredit.sources.tables import run_path, table_path, write_table
+from searchcredit.sources.exports import EVENT_REQUIRED, read_country_codes, read_event_export, read_search_export
+from searchcredit.sources.tables import files_digest, run_path, table_path, write_table
 
 # The shop's brand: its name as typed (with and without a space), the tokens
 # that spell it, and the phrase that uses one token in a non-brand sense.
@@ -38,7 +39,18 @@ SITE = AttributionConfig(
 )
 # End dates of the weekly history of 28-day windows.
 BACKFILL_END_DATES = (dt.date(2026, 11, 4), dt.date(2026, 11, 11), dt.date(2026, 11, 18), dt.date(2026, 11, 25))
+# The two 28-day windows that period reports compare.
+PREVIOUS_END, CURRENT_END = dt.date(2026, 10, 28), dt.date(2026, 11, 25)
 LEAD_VALUE = 25.0
+# The site's own intent vocabulary as regular expressions over lower-cased queries.
+INTENT_PATTERNS = {
+    "transactional_pattern": r"\b(buy|prices?|pricing|demo|sign[- ]?up|order|trial|quote|cheap(er|est)?|discounts?|coupons?|kaufen)\b",
+    "commercial_pattern": r"\b(best|top|reviews?|compares?|comparison|alternatives?|vs)\b",
+    "navigational_pattern": r"\b(login|sign[- ]?in|contacts?|hours|address|phone)\b|near me$",
+}
+# Where the newer event export keeps a session's own traffic source.
+SESSION_MEDIUM = "session_traffic_source_last_click.manual_campaign.medium"
+SESSION_CHANNEL = "session_traffic_source_last_click.cross_channel_campaign.default_channel_group"
 REPORT_CAP = 200
 
 
@@ -56,6 +68,12 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_event_export(spark, _path(data_dir, "web_events"))
 
 
+def sourced_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the property whose export names each session's traffic source, schema-checked."""
+    required = EVENT_REQUIRED | {SESSION_MEDIUM: T.StringType()}
+    return read_event_export(spark, _path(data_dir, "sourced_events"), required=required)
+
+
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map from analytics country names to search-export codes."""
     return read_country_codes(spark, _path(data_dir, "country_codes"))
@@ -66,6 +84,16 @@ def _run(spark: SparkSession, data_dir: str, cfg: AttributionConfig = SITE) -> P
     return P.attribution_run(search(spark, data_dir), events(spark, data_dir), cfg, materialize=True)
 
 
+def _search_side(spark: SparkSession, data_dir: str) -> P.AttributionRun:
+    """The stages that need the search export alone; the other export may be missing."""
+    return P.AttributionRun(P.search_buckets_for(search(spark, data_dir), SITE), None, SITE)
+
+
+def _event_side(spark: SparkSession, data_dir: str) -> P.AttributionRun:
+    """The stages that need the event export alone; the other export may be missing."""
+    return P.AttributionRun(None, P.sessions_for(events(spark, data_dir), SITE), SITE)
+
+
 def _result(spark: SparkSession, data_dir: str, cfg: AttributionConfig = SITE) -> DataFrame:
     return _run(spark, data_dir, cfg).result
 
@@ -80,7 +108,7 @@ def search_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks and impressions per lower-cased query and (page key, date, device)."""
-    return _run(spark, data_dir).search_buckets
+    return _search_side(spark, data_dir).search_buckets
 
 
 def page_url_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,27 +118,28 @@ def page_url_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_match_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which brand rules fire for each distinct query."""
-    return I.brand_match_tiers(D.distinct_queries(_run(spark, data_dir).search_buckets), SITE)
+    return I.brand_match_tiers(D.distinct_queries(search_window_rows(spark, data_dir)), SITE)
 
 
 def query_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-way intent of each distinct query."""
-    return I.classify_intent(D.distinct_queries(_run(spark, data_dir).search_buckets), SITE)
+    return I.classify_intent(D.distinct_queries(search_window_rows(spark, data_dir)), SITE)
 
 
 def weighted_search_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search buckets with intent, intent weight and weighted clicks."""
-    return _run(spark, data_dir).weighted
+    return _search_side(spark, data_dir).weighted
 
 
 def bucket_click_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bucket, weighted clicks and competing queries."""
-    return _run(spark, data_dir).bucket_totals
+    return _search_side(spark, data_dir).bucket_totals
 
 
 def bucket_click_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's share of its bucket's weighted clicks."""
-    return _run(spark, data_dir).shares
+    buckets = P.search_buckets_for(search(spark, data_dir), SITE)
+    return P.AttributionRun(buckets, None, SITE, materialize=True).shares
 
 
 def anonymized_click_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +154,7 @@ def anonymized_share_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_page_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search page, clicks and an estimate of its distinct queries."""
-    return D.approx_page_candidates(_run(spark, data_dir).search_buckets)
+    return D.approx_page_candidates(search_window_rows(spark, data_dir))
 
 
 # ---------------------------------------------------------------- event side
@@ -143,22 +172,22 @@ def flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per analytics session in the window."""
-    return _run(spark, data_dir).sessions
+    return _event_side(spark, data_dir).sessions
 
 
 def organic_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions from organic search with a landing page."""
-    return _run(spark, data_dir).organic
+    return _event_side(spark, data_dir).organic
 
 
 def bucket_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organic outcomes per landing page, date and device."""
-    return _run(spark, data_dir).outcomes
+    return _event_side(spark, data_dir).outcomes
 
 
 def page_outcome_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organic outcomes per landing page."""
-    return _run(spark, data_dir).page_totals
+    return _event_side(spark, data_dir).page_totals
 
 
 def day_boundary_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,6 +316,20 @@ def ecommerce_preset_attribution(spark: SparkSession, data_dir: str) -> DataFram
     return _result(spark, data_dir, ecommerce_preset(SITE))
 
 
+def regex_intent_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship with the site's intent vocabulary given as regular expressions."""
+    return _result(spark, data_dir, SITE.replace(**INTENT_PATTERNS))
+
+
+def session_source_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship on the newer event export, whose sessions name their own medium.
+
+    Sessions already under way at the window's start count too.
+    """
+    cfg = SITE.replace(medium_field=SESSION_MEDIUM)
+    return P.keyword_attribution(search(spark, data_dir), sourced_events(spark, data_dir), cfg, materialize=True)
+
+
 def weight_sweep_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship under the default, unweighted and e-commerce settings in one job."""
     configs = {"default": SITE, "unweighted": unweighted(SITE), "ecommerce": ecommerce_preset(SITE)}
@@ -357,6 +400,20 @@ def top_query_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_query_per_page(_result(spark, data_dir))
 
 
+def attribution_with_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed revenue beside impressions, click rate and average position."""
+    web = S.in_window(search(spark, data_dir), SITE.window).where(S.is_search_type(SITE.search_type))
+    return R.with_visibility(_result(spark, data_dir), web)
+
+
+def attribution_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query-page pairs that gained, lost, appeared or vanished against the 28 days before."""
+    history = P.attribution_backfill(
+        search(spark, data_dir), events(spark, data_dir), SITE, (PREVIOUS_END, CURRENT_END), materialize=True
+    )
+    return R.period_change(history, PREVIOUS_END, CURRENT_END)
+
+
 def zero_conversion_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages with HIGH rows but no attributed conversions."""
     return R.zero_conversion_pages(_result(spark, data_dir))
@@ -408,7 +465,18 @@ def url_mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_brand_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-branded queries that look like brand variants."""
-    return D.missed_brand_queries(_run(spark, data_dir).search_buckets, SITE)
+    return D.missed_brand_queries(search_buckets(spark, data_dir), SITE)
+
+
+def session_landing_case_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing URLs that lower-casing joins with others, with the sessions on each."""
+    return D.landing_case_merges(E.event_window_rows(sourced_events(spark, data_dir), SITE.window), SITE)
+
+
+def organic_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and outcomes by event medium, session medium and channel group, to see what the organic filter leaves out."""
+    rows = E.event_window_rows(sourced_events(spark, data_dir), SITE.window)
+    return D.organic_filter_audit(rows, SITE, SESSION_MEDIUM, SESSION_CHANNEL)
 
 
 # ---------------------------------------------------------------- ingest and staging
@@ -424,37 +492,66 @@ def ingest_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.ingest_event_export(spark, _path(data_dir, "web_events"), run_path(spark, data_dir, "event_export"))
 
 
-def stage_search_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_search_buckets(spark: SparkSession, data_dir: str, cfg: AttributionConfig = SITE) -> DataFrame:
     """The window's search buckets persisted by date."""
-    return ST.stage_search_buckets(search(spark, data_dir), SITE, table_path(spark, data_dir, "stage_search_buckets"))
+    inputs = files_digest(spark, _path(data_dir, "search_impressions"))
+    target = table_path(spark, data_dir, "stage_search_buckets")
+    return ST.stage_search_buckets(search(spark, data_dir), cfg, target, inputs)
 
 
-def stage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_sessions(spark: SparkSession, data_dir: str, cfg: AttributionConfig = SITE) -> DataFrame:
     """The window's sessions persisted by date."""
-    return ST.stage_sessions(events(spark, data_dir), SITE, table_path(spark, data_dir, "stage_sessions"))
+    inputs = files_digest(spark, _path(data_dir, "web_events"))
+    return ST.stage_sessions(events(spark, data_dir), cfg, table_path(spark, data_dir, "stage_sessions"), inputs)
 
 
-def _staged(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+def _staged(
+    spark: SparkSession, data_dir: str, cfg: AttributionConfig, any_inputs: bool = False
+) -> tuple[str, str, str, str]:
+    """Both staged tables, built where they don't hold what ``cfg`` needs, and the exports' digests."""
     buckets_path = table_path(spark, data_dir, "stage_search_buckets")
     sessions_path = table_path(spark, data_dir, "stage_sessions")
-    ST.ensure_staged(spark, buckets_path, lambda: stage_search_buckets(spark, data_dir))
-    ST.ensure_staged(spark, sessions_path, lambda: stage_sessions(spark, data_dir))
-    return buckets_path, sessions_path
+    searched = files_digest(spark, _path(data_dir, "search_impressions"))
+    visited = files_digest(spark, _path(data_dir, "web_events"))
+    ST.ensure_staged(
+        spark,
+        buckets_path,
+        ST.bucket_settings(cfg, searched),
+        lambda: stage_search_buckets(spark, data_dir, cfg),
+        any_inputs,
+    )
+    ST.ensure_staged(
+        spark, sessions_path, ST.session_settings(cfg, visited), lambda: stage_sessions(spark, data_dir, cfg), any_inputs
+    )
+    return buckets_path, sessions_path, searched, visited
+
 
+def attribution_from_stages(
+    spark: SparkSession, data_dir: str, cfg: AttributionConfig = ecommerce_preset(SITE)
+) -> DataFrame:
+    """The e-commerce preset attribution from the staged tables only.
 
-def attribution_from_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The e-commerce preset attribution from the staged tables only."""
-    buckets_path, sessions_path = _staged(spark, data_dir)
+    They are staged again first when the window, the settings baked into them
+    or the exports' files have changed, or when their last run was stopped.
+    """
+    buckets_path, sessions_path, _, _ = _staged(spark, data_dir, cfg)
     return P.attribution_from_stages(
-        spark.read.parquet(buckets_path), spark.read.parquet(sessions_path), ecommerce_preset(SITE), materialize=True
+        spark.read.parquet(buckets_path), ST.staged_sessions(spark, sessions_path, cfg), cfg, materialize=True
     ).select(*A.RESULT_COLUMNS)
 
 
 def refresh_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the three latest staged partitions of both stages from the current exports."""
-    buckets_path, sessions_path = _staged(spark, data_dir)
+    buckets_path, sessions_path, searched, visited = _staged(spark, data_dir, SITE, any_inputs=True)
     return ST.refresh_late_partitions(
-        search(spark, data_dir), events(spark, data_dir), SITE, buckets_path, sessions_path, days=3
+        search(spark, data_dir),
+        events(spark, data_dir),
+        SITE,
+        buckets_path,
+        sessions_path,
+        days=3,
+        search_inputs=searched,
+        event_inputs=visited,
     )
 
 

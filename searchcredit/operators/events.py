@@ -40,6 +40,10 @@ def event_value(revenue_event: str = "purchase", value_slot: str = "double_value
 
 def flatten_events(events: DataFrame, cfg: AttributionConfig, extra: Sequence[Column] = ()) -> DataFrame:
     """One flat row per event with what sessions need; nested fields are read once here."""
+    if cfg.medium_field:
+        medium = F.lower(F.col(cfg.medium_field))
+    else:
+        medium = event_param("medium", "string_value")
     return events.select(
         "user_pseudo_id",
         event_param("ga_session_id", "int_value").alias("session_id"),
@@ -48,18 +52,30 @@ def flatten_events(events: DataFrame, cfg: AttributionConfig, extra: Sequence[Co
         page_key(event_param("page_location", "string_value")).alias("page_url"),
         "event_name",
         "event_timestamp",
-        event_param("medium", "string_value").alias("medium"),
+        medium.alias("medium"),
         event_value(cfg.revenue_event, cfg.value_slot).alias("event_value"),
         *extra,
     )
 
 
-def earliest(value: str, condition: Column | None = None) -> Column:
-    """The value of the earliest event (by timestamp) where it is not NULL, ties to the smallest value."""
+def first_seen(value: str, condition: Column | None = None) -> Column:
+    """Time and value of the earliest event (by timestamp) where it is not NULL, ties to the smallest value."""
     ok = F.col(value).isNotNull() & F.col("event_timestamp").isNotNull()
     if condition is not None:
         ok = ok & condition
-    return F.min(F.when(ok, F.struct(F.col("event_timestamp").alias("t"), F.col(value).alias("v"))))["v"]
+    return F.min(F.when(ok, F.struct(F.col("event_timestamp").alias("t"), F.col(value).alias("v"))))
+
+
+def earliest(value: str, condition: Column | None = None) -> Column:
+    """The value alone of :func:`first_seen`."""
+    return first_seen(value, condition)["v"]
+
+
+def session_medium(cfg: AttributionConfig) -> Column:
+    """What ``session_start`` events report, else any event; a session-level medium needs no such preference."""
+    if cfg.medium_field:
+        return earliest("medium")
+    return F.coalesce(earliest("medium", F.col("event_name") == F.lit(cfg.session_start_event)), earliest("medium"))
 
 
 def sessionize(
@@ -81,10 +97,7 @@ def sessionize(
             earliest("data_date").alias("data_date"),
             earliest("device").alias("device"),
             earliest("page_url").alias("landing_page"),
-            F.coalesce(
-                earliest("medium", F.col("event_name") == F.lit(cfg.session_start_event)),
-                earliest("medium"),
-            ).alias("session_medium"),
+            session_medium(cfg).alias("session_medium"),
             F.count_if(is_conversion).alias("conversions"),
             F.coalesce(F.sum(F.when(is_conversion, F.col("event_value"))), F.lit(0.0)).alias("revenue"),
             *extra_aggs,
@@ -92,6 +105,54 @@ def sessionize(
     )
 
 
+def sessionize_windows(
+    flat: DataFrame, cfg: AttributionConfig, slice_key: str, windows: DataFrame, window_key: str
+) -> DataFrame:
+    """The sessions of several overlapping windows, as :func:`sessionize` gives them for each alone.
+
+    ``slice_key`` numbers the spans of time between the windows' edges, and
+    ``windows`` has a row for each slice of each window. Events are reduced to
+    one row per session and slice first; only those rows are copied per window.
+    """
+    is_conversion = F.col("event_name").isin(*cfg.conversion_events)
+    is_start = F.lit(not cfg.medium_field) & (F.col("event_name") == F.lit(cfg.session_start_event))
+    firsts = {
+        "data_date": first_seen("data_date"),
+        "device": first_seen("device"),
+        "landing_page": first_seen("page_url"),
+        "start_medium": first_seen("medium", is_start),
+        "any_medium": first_seen("medium"),
+    }
+    slices = (
+        flat.where(F.col("session_id").isNotNull())
+        .groupBy(slice_key, *SESSION_KEYS)
+        .agg(
+            *(state.alias(name) for name, state in firsts.items()),
+            F.count_if(is_conversion).alias("conversions"),
+            F.sum(F.when(is_conversion, F.col("event_value"))).alias("revenue"),
+        )
+    )
+    merged = (
+        slices.join(F.broadcast(windows), slice_key)
+        .groupBy(window_key, *SESSION_KEYS)
+        .agg(
+            *(F.min(name)["v"].alias(name) for name in firsts),
+            F.sum("conversions").alias("conversions"),
+            F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+        )
+    )
+    return merged.select(
+        window_key,
+        *SESSION_KEYS,
+        "data_date",
+        "device",
+        "landing_page",
+        F.coalesce("start_medium", "any_medium").alias("session_medium"),
+        "conversions",
+        "revenue",
+    )
+
+
 def organic_sessions(sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """Sessions with a landing page whose medium is organic, ignoring case."""
     return sessions.where(

@@ -6,11 +6,12 @@ row inside whole-stage code generation; no Python runs per query.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchcredit.config import INTENTS, AttributionConfig
-from searchcredit.functions.text import any_substring, word_pattern, word_start_pattern
+from searchcredit.functions.text import any_substring, portable_pattern, word_pattern, word_start_pattern
 
 
 def brand_tiers(query: Column, cfg: AttributionConfig) -> dict[str, Column]:
@@ -35,14 +36,27 @@ def brand_tiers(query: Column, cfg: AttributionConfig) -> dict[str, Column]:
 
 def generic_intent(query: Column, cfg: AttributionConfig) -> Column:
     """First match wins: transactional, commercial, navigational, else informational."""
+
+    def matches(pattern: str | None, words: tuple[str, ...]) -> Column:
+        return query.rlike(word_pattern(words) if pattern is None else portable_pattern(pattern))
+
     return (
-        F.when(query.rlike(word_pattern(cfg.transactional_words)), F.lit("transactional"))
-        .when(query.rlike(word_pattern(cfg.commercial_words)), F.lit("commercial"))
-        .when(query.rlike(word_pattern(cfg.navigational_words)), F.lit("navigational"))
+        F.when(matches(cfg.transactional_pattern, cfg.transactional_words), F.lit("transactional"))
+        .when(matches(cfg.commercial_pattern, cfg.commercial_words), F.lit("commercial"))
+        .when(matches(cfg.navigational_pattern, cfg.navigational_words), F.lit("navigational"))
         .otherwise(F.lit("informational"))
     )
 
 
+def check_patterns(spark: SparkSession, cfg: AttributionConfig) -> None:
+    """Reject an invalid intent pattern by trying it on one literal, before any export is read."""
+    for pattern in cfg.intent_patterns:
+        try:
+            spark.range(1).select(F.lit("").rlike(portable_pattern(pattern))).collect()
+        except PySparkException as error:
+            raise ValueError(f"invalid intent pattern: {pattern}") from error
+
+
 def intent_of(query: Column, cfg: AttributionConfig) -> Column:
     """The five-way label; the cheap substring tests run before the regexes."""
     tiers = brand_tiers(query, cfg)

@@ -17,8 +17,9 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from searchcredit.config import AttributionConfig, DateWindow
 from searchcredit.operators import allocation as A
@@ -159,7 +160,9 @@ def attribution_run(
 ) -> AttributionRun:
     """Every stage of one attribution run over the raw exports; required columns are checked first."""
     check_required(search.schema, SEARCH_REQUIRED, "search export")
-    check_required(events.schema, EVENT_REQUIRED, "event export")
+    medium = {cfg.medium_field: T.StringType()} if cfg.medium_field else {}
+    check_required(events.schema, EVENT_REQUIRED | medium, "event export")
+    I.check_patterns(search.sparkSession, cfg)
     return AttributionRun(search_buckets_for(search, cfg), sessions_for(events, cfg), cfg, materialize=materialize)
 
 
@@ -201,15 +204,22 @@ def keyword_attribution_by_country(
 # ---------------------------------------------------------------- several windows in one job
 
 
-def _window_tags(date_col, windows: Mapping[dt.date, DateWindow], as_key: bool) -> F.Column:
+def _window_tags(date_col: Column, windows: Mapping[dt.date, DateWindow]) -> Column:
     """Array of the window end dates whose window holds ``date_col``."""
-    tags = []
-    for end, w in windows.items():
-        lo, hi = (F.lit(w.start_key), F.lit(w.end_key)) if as_key else (F.lit(w.start), F.lit(w.end))
-        tags.append(F.when(date_col.between(lo, hi), F.lit(end)))
+    tags = [F.when(date_col.between(F.lit(w.start), F.lit(w.end)), F.lit(end)) for end, w in windows.items()]
     return F.array_compact(F.array(*tags))
 
 
+def _slices(windows: Mapping[dt.date, DateWindow]) -> tuple[Column, list[tuple[int, dt.date]]]:
+    """Time cut at every window's edges: the slice of an event, and which slices make up each window."""
+    after = {w.end + dt.timedelta(days=1) for w in windows.values()}
+    edges = sorted({w.start for w in windows.values()} | after)
+    # A slice's number is how many edges lie on or before the event's day table.
+    number = sum(((F.col("event_date") >= F.lit(e.strftime("%Y%m%d"))).cast("int") for e in edges), F.lit(0))
+    members = [(k, end) for end, w in windows.items() for k, e in enumerate(edges, 1) if w.start <= e <= w.end]
+    return number, members
+
+
 def attribution_backfill(
     search: DataFrame,
     events: DataFrame,
@@ -219,9 +229,9 @@ def attribution_backfill(
 ) -> DataFrame:
     """The attribution for several windows of ``cfg.days`` days, one per end date, with ``end_date``.
 
-    The union of the windows is scanned once; each row is tagged with every
-    window that holds it, and all keys lead with ``end_date``, so each window
-    sessionises only its own events.
+    The union of the windows is scanned once, and all keys lead with
+    ``end_date``. Each window's sessions come from its own events only; events
+    are reduced per span between the windows' edges before windows share them.
     """
     windows = {e: DateWindow.ending(e, cfg.days) for e in end_dates}
     lo = min(w.start for w in windows.values())
@@ -230,14 +240,13 @@ def attribution_backfill(
     wide = cfg.replace(end_date=hi, days=(hi - lo).days + 1)
 
     rows = S.usable_search_rows(search, span, cfg.search_type)
-    rows = rows.withColumn("end_date", F.explode(_window_tags(F.col("data_date"), windows, as_key=False)))
+    rows = rows.withColumn("end_date", F.explode(_window_tags(F.col("data_date"), windows)))
     buckets = S.search_buckets(rows, extra_keys=("end_date",))
 
-    # Flatten each event once, then copy only its flat row into every window that holds it.
-    ev = E.event_window_rows(events, span)
-    flat = E.flatten_events(ev, wide, extra=[_window_tags(F.col("event_date"), windows, as_key=True).alias("_ends")])
-    flat = flat.withColumn("end_date", F.explode("_ends")).drop("_ends")
-    sessions = E.sessionize(flat, wide, run_keys=("end_date",))
+    number, members = _slices(windows)
+    flat = E.flatten_events(E.event_window_rows(events, span), wide, extra=[number.alias("slice")])
+    slices = events.sparkSession.createDataFrame(members, "slice int, end_date date")
+    sessions = E.sessionize_windows(flat, wide, "slice", slices, "end_date")
 
     # The bucket grouping above carried end_date as a trailing key; runs lead with it.
     run = AttributionRun(

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchcredit.config import AttributionConfig
 from searchcredit.functions.params import event_param, param_pairs
 from searchcredit.functions.skew import join_splitting_hot_keys
 from searchcredit.functions.text import WHITESPACE_CLASS
-from searchcredit.functions.urls import has_www, loose_page_key, page_key, url_scheme
+from searchcredit.functions.urls import cased_page_key, has_www, loose_page_key, page_key, url_scheme
 from searchcredit.operators import events as E
 from searchcredit.operators.intent import brand_tiers, intent_of
 from searchcredit.plans.joins import join_small
+from searchcredit.sources.tables import ensure_checkpoint_dir
 
 BUCKET = ["page_norm", "data_date", "device"]
 
@@ -45,11 +46,15 @@ def approx_event_name_catalog(events: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-def approx_page_candidates(search_buckets: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per search page, exact clicks and an estimate of the distinct queries reaching it."""
-    return search_buckets.groupBy("page_norm").agg(
+def approx_page_candidates(usable_rows: DataFrame) -> DataFrame:
+    """Per search page, exact clicks and an estimate (about 1.6% standard error) of its distinct queries.
+
+    The sketches stay small on pages with few queries, which are most pages.
+    """
+    sketch = F.hll_sketch_agg(F.lower("query"), F.lit(12))
+    return usable_rows.groupBy(page_key("url").alias("page_norm")).agg(
         F.sum("clicks").cast("bigint").alias("clicks"),
-        F.greatest(F.approx_count_distinct("query", rsd), F.lit(1)).cast("double").alias("approx_queries"),
+        F.greatest(F.hll_sketch_estimate(sketch), F.lit(1)).cast("double").alias("approx_queries"),
     )
 
 
@@ -126,8 +131,8 @@ def _typo_hit(words: Column, terms: tuple[str, ...], max_distance: int = 2) -> C
     hit = None
     for t in terms:
         term = F.lit(t)
-        one = F.exists(words, lambda w: F.levenshtein(w, term) <= max_distance) | F.exists(
-            pairs, lambda p: F.coalesce(F.levenshtein(p, term) <= max_distance, F.lit(False))
+        one = F.exists(words, lambda w: F.levenshtein(w, term, max_distance) >= 0) | F.exists(
+            pairs, lambda p: F.coalesce(F.levenshtein(p, term, max_distance) >= 0, F.lit(False))
         )
         hit = one if hit is None else (hit | one)
     return hit if hit is not None else F.lit(False)
@@ -138,6 +143,9 @@ def missed_brand_queries(
 ) -> DataFrame:
     """Non-branded queries that look like brand variants, with the first reason that applies, per page."""
     pairs = search_buckets.groupBy("query", "page_norm").agg(F.sum("clicks").cast("bigint").alias("clicks"))
+    # Read twice below: for the pages' totals and for the candidates.
+    ensure_checkpoint_dir(pairs.sparkSession)
+    pairs = pairs.checkpoint(eager=True)
     tiers = brand_tiers(F.col("query"), cfg)
     labelled = pairs.select(
         "query",
@@ -146,7 +154,6 @@ def missed_brand_queries(
         intent_of(F.col("query"), cfg).alias("intent"),
         tiers["vetoed"].alias("_vetoed"),
         tiers["token_hits"].alias("_token_hits"),
-        words_of(F.col("query")).alias("_words"),
     )
     # One row per page: its pairs and the most clicks of a branded pair (NULL when none).
     per_page = labelled.groupBy("page_norm").agg(
@@ -160,7 +167,7 @@ def missed_brand_queries(
         "_pairs",
         ["query"],
         rows_per_split,
-    )
+    ).withColumn("_words", words_of(F.col("query")))
     squeezed = F.regexp_replace(F.col("query"), WHITESPACE_CLASS, "")
     spaced_terms = sorted({re.sub(WHITESPACE_CLASS, "", t) for t in cfg.lower_terms} - {""})
     spacing = None
@@ -222,5 +229,43 @@ def page_url_keys(search: DataFrame, events: DataFrame) -> DataFrame:
     return urls.select("source", "url", page_key("url").alias("page_key"))
 
 
-def distinct_queries(search_buckets: DataFrame) -> DataFrame:
-    return search_buckets.select("query").distinct()
+def distinct_queries(usable_rows: DataFrame) -> DataFrame:
+    return usable_rows.select(F.lower("query").alias("query")).distinct()
+
+
+def landing_case_merges(window_events: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """Landing URLs whose page key also stands for URLs in other letter case, with the sessions on each."""
+    url = event_param("page_location", "string_value")
+    both = F.struct(page_key(url).alias("page_norm"), cased_page_key(url).alias("cased_page"))
+    flat = E.flatten_events(window_events, cfg, extra=[F.when(url.isNotNull(), both).alias("landing")])
+    sessions = E.sessionize(flat, cfg, extra_aggs=[E.earliest("landing").alias("landing")])
+    urls = sessions.where(F.col("landing").isNotNull()).groupBy("landing.page_norm", "landing.cased_page").agg(
+        F.count(F.lit(1)).alias("sessions")
+    )
+    # One row per URL by now, and few URLs share a key.
+    page = Window.partitionBy("page_norm")
+    merged = urls.select(
+        "*", F.sum("sessions").over(page).alias("page_sessions"), F.count(F.lit(1)).over(page).alias("_urls")
+    )
+    return merged.where(F.col("_urls") > 1).select("page_norm", "cased_page", "sessions", "page_sessions")
+
+
+def organic_filter_audit(
+    window_events: DataFrame, cfg: AttributionConfig, medium_field: str, channel_field: str
+) -> DataFrame:
+    """Landed sessions and their outcomes by event-level medium, session-level medium and channel group."""
+    extra = [F.lower(F.col(medium_field)).alias("source_medium"), F.col(channel_field).alias("channel_group")]
+    sessions = E.sessionize(
+        E.flatten_events(window_events, cfg, extra=extra),
+        cfg,
+        extra_aggs=[E.earliest(c).alias(c) for c in ("source_medium", "channel_group")],
+    )
+    return (
+        sessions.where(F.col("landing_page").isNotNull())
+        .groupBy(F.lower("session_medium").alias("event_medium"), "source_medium", "channel_group")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum("conversions").alias("conversions"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )

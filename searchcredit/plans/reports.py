@@ -7,10 +7,13 @@ merged on one task that holds at most k rows per partition.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchcredit.functions.ranking import global_rank
+from searchcredit.functions.urls import page_key
 from searchcredit.operators.allocation import RESULT_COLUMNS
 
 
@@ -249,6 +252,58 @@ def intent_trend(history: DataFrame) -> DataFrame:
     )
 
 
+def with_visibility(result: DataFrame, web_rows: DataFrame) -> DataFrame:
+    """Each result row with its query's impressions, click rate and average position on that page.
+
+    ``web_rows`` are the window's search rows, those without clicks included.
+    """
+    shown = web_rows.groupBy(F.lower("query").alias("query"), page_key("url").alias("page")).agg(
+        F.sum("impressions").alias("impressions"), F.sum("sum_position").alias("_positions")
+    )
+    impressions = F.col("impressions").cast("double")
+    return result.join(shown, ["query", "page"], "left").select(
+        "query",
+        "page",
+        "intent",
+        "clicks",
+        "impressions",
+        F.try_divide(F.col("clicks").cast("double"), impressions).alias("click_rate"),
+        F.try_divide(F.col("_positions"), impressions).alias("avg_position"),
+        "att_revenue",
+        F.try_divide(F.col("att_revenue"), impressions).alias("revenue_per_impression"),
+        "confidence",
+    )
+
+
+def period_change(history: DataFrame, previous: dt.date, current: dt.date) -> DataFrame:
+    """Pairs of two windows side by side: what each earned before and now, and whether it is new, lost or kept.
+
+    ``history`` is the attribution of both windows with an ``end_date`` column.
+    """
+
+    def of(end: dt.date, column: str) -> Column:
+        return F.max(F.when(F.col("end_date") == F.lit(end), F.col(column)))
+
+    pairs = history.groupBy("query", "page").agg(
+        F.max("intent").alias("intent"),
+        of(previous, "clicks").alias("previous_clicks"),
+        of(current, "clicks").alias("clicks"),
+        of(previous, "att_conversions").alias("previous_conversions"),
+        of(current, "att_conversions").alias("att_conversions"),
+        of(previous, "att_revenue").alias("previous_revenue"),
+        of(current, "att_revenue").alias("att_revenue"),
+    )
+    change = F.when(F.col("previous_clicks").isNull(), "new").when(F.col("clicks").isNull(), "lost").otherwise("kept")
+    return pairs.select(
+        "query",
+        "page",
+        "intent",
+        change.alias("change"),
+        *pairs.columns[3:],
+        (_z("att_revenue") - _z("previous_revenue")).alias("revenue_change"),
+    )
+
+
 def top_query_per_page(result: DataFrame) -> DataFrame:
     """Per page: the query with the most attributed revenue (ties to the smallest query), and its share.
 

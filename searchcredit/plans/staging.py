@@ -4,7 +4,8 @@ Staged tables are Parquet partitioned by ``data_date`` and written with
 dynamic partition overwrite: Spark stages new files and swaps in only the
 partitions a run produced, so a run replaces the window's partitions and no
 others, and a rerun after a stop ends with the same table. A replaced date
-that now has no rows has its partition emptied.
+that now has no rows has its partition emptied. A log beside each table says
+which window, settings and input files it was built from.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from searchcredit.config import AttributionConfig, DateWindow
 from searchcredit.plans import attribution as P
 from searchcredit.sources.exports import EVENT_REQUIRED, SEARCH_REQUIRED, check_required
-from searchcredit.sources.tables import ensure_checkpoint_dir, replace_partitions, table_exists, write_table
+from searchcredit.sources.stage_log import logged_run, newest_entry
+from searchcredit.sources.tables import ensure_checkpoint_dir, newest_versions, replace_partitions, write_table
 
 SEARCH_EXPORT_COLUMNS = tuple(SEARCH_REQUIRED)
 EVENT_EXPORT_COLUMNS = (
@@ -28,6 +31,18 @@ BUCKET_COLUMNS = ("query", "page_norm", "data_date", "device", "clicks", "impres
 SESSION_COLUMNS = (
     "user_pseudo_id", "session_id", "data_date", "device", "landing_page", "session_medium", "conversions", "revenue",
 )
+SESSION_SCHEMA = T.StructType(
+    [
+        T.StructField("user_pseudo_id", T.StringType()),
+        T.StructField("session_id", T.LongType()),
+        T.StructField("data_date", T.DateType()),
+        T.StructField("device", T.StringType()),
+        T.StructField("landing_page", T.StringType()),
+        T.StructField("session_medium", T.StringType()),
+        T.StructField("conversions", T.LongType()),
+        T.StructField("revenue", T.DoubleType()),
+    ]
+)
 
 
 def ingest_search_export(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -51,47 +66,92 @@ def ingest_event_export(spark: SparkSession, sources: str | list[str], target: s
     return spark.read.schema(out.schema).parquet(target).select(*EVENT_EXPORT_COLUMNS)
 
 
-def _window_rows(table: DataFrame, window: DateWindow) -> DataFrame:
-    return table.where(F.col("data_date").between(F.lit(window.start), F.lit(window.end)))
+def bucket_settings(cfg: AttributionConfig, inputs: str = "") -> dict:
+    """Everything that staged search buckets depend on; ``inputs`` identifies the export's files."""
+    return {
+        "start": cfg.window.start.isoformat(),
+        "end": cfg.window.end.isoformat(),
+        "search_type": cfg.search_type.upper(),
+        "inputs": inputs,
+    }
+
+
+def session_settings(cfg: AttributionConfig, inputs: str = "") -> dict:
+    """Everything that staged sessions depend on; ``inputs`` identifies the export's files."""
+    return {
+        "start": cfg.window.start.isoformat(),
+        "end": cfg.window.end.isoformat(),
+        "conversion_events": sorted(cfg.conversion_events),
+        "revenue_event": cfg.revenue_event,
+        "value_slot": cfg.value_slot,
+        "session_start_event": cfg.session_start_event,
+        "medium_field": cfg.medium_field,
+        "inputs": inputs,
+    }
+
 
+def _replace_dates(rows: DataFrame, target: str, dates: list) -> T.StructType:
+    """Make the partitions ``dates`` of ``target`` hold exactly ``rows``; returns the rows' schema.
 
-def stage_search_buckets(search: DataFrame, cfg: AttributionConfig, target: str) -> DataFrame:
+    The rows are computed once: which dates they hold decides which partitions
+    are replaced and which emptied, and the write repeats no scan or shuffle.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    present = [r[0] for r in rows.select("data_date").distinct().collect()]
+    replace_partitions(rows, target, "data_date", dates, present)
+    return rows.schema
+
+
+def stage_search_buckets(search: DataFrame, cfg: AttributionConfig, target: str, inputs: str = "") -> DataFrame:
     """Persist the window's search buckets by date; returns the staged window's rows."""
+    spark = search.sparkSession
     buckets = P.search_buckets_for(search, cfg).select(*BUCKET_COLUMNS)
-    replace_partitions(buckets, target, "data_date", cfg.window.dates(), _search_dates(search, cfg))
-    staged = search.sparkSession.read.schema(buckets.schema).parquet(target)
-    return _window_rows(staged, cfg.window).select(*BUCKET_COLUMNS)
+    with logged_run(spark, target, bucket_settings(cfg, inputs)):
+        schema = _replace_dates(buckets, target, cfg.window.dates())
+    window = F.col("data_date").between(F.lit(cfg.window.start), F.lit(cfg.window.end))
+    return spark.read.schema(schema).parquet(target).where(window).select(*BUCKET_COLUMNS)
 
 
-def stage_sessions(events: DataFrame, cfg: AttributionConfig, target: str) -> DataFrame:
+def stage_sessions(events: DataFrame, cfg: AttributionConfig, target: str, inputs: str = "") -> DataFrame:
     """Persist the window's sessions by date; returns the staged window's rows.
 
     A session none of whose event dates could be parsed is kept in the
     partition for a NULL date.
     """
     spark = events.sparkSession
-    ensure_checkpoint_dir(spark)
-    # Materialised once: the dates it holds decide which partitions are
-    # replaced or emptied, and the write never re-runs the session shuffle.
-    sessions = P.sessions_for(events, cfg).select(*SESSION_COLUMNS).checkpoint(eager=True)
-    present = [r[0] for r in sessions.select("data_date").distinct().collect()]
-    replace_partitions(sessions, target, "data_date", [*cfg.window.dates(), None], present)
-    staged = spark.read.schema(sessions.schema).parquet(target)
-    in_window = F.col("data_date").between(F.lit(cfg.window.start), F.lit(cfg.window.end))
-    return staged.where(in_window | F.col("data_date").isNull()).select(*SESSION_COLUMNS)
+    sessions = P.sessions_for(events, cfg).select(*SESSION_COLUMNS)
+    with logged_run(spark, target, session_settings(cfg, inputs)) as run:
+        numbered = sessions.withColumn("staged_run", F.lit(run).cast("bigint"))
+        _replace_dates(numbered, target, [*cfg.window.dates(), None])
+    return staged_sessions(spark, target, cfg)
+
 
+def staged_sessions(spark: SparkSession, target: str, cfg: AttributionConfig) -> DataFrame:
+    """The window's staged sessions, one row each.
 
-def _search_dates(search: DataFrame, cfg: AttributionConfig) -> list:
-    """Dates of the window that have usable search rows, and so search buckets (at most the window's days)."""
-    from searchcredit.operators.search import usable_search_rows
+    A refresh leaves older partitions alone, so a session that late events moved
+    to a refreshed date is still in its old one; the newest version counts.
+    """
+    schema = T.StructType([*SESSION_SCHEMA.fields, T.StructField("staged_run", T.LongType())])
+    in_window = F.col("data_date").between(F.lit(cfg.window.start), F.lit(cfg.window.end))
+    rows = spark.read.schema(schema).parquet(target).where(in_window | F.col("data_date").isNull())
+    entry = newest_entry(spark, target)
+    if entry is None or not entry.refreshed:
+        return rows.select(*SESSION_COLUMNS)
+    return newest_versions(rows, "staged_run", ["user_pseudo_id", "session_id"]).select(*SESSION_COLUMNS)
 
-    rows = usable_search_rows(search, cfg.window, cfg.search_type)
-    return [r[0] for r in rows.select("data_date").distinct().collect()]
 
+def ensure_staged(
+    spark: SparkSession, path: str, wanted: dict, build: Callable[[], DataFrame], any_inputs: bool = False
+) -> None:
+    """Build a staged table unless a finished run left it with what is ``wanted``.
 
-def ensure_staged(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> None:
-    """Build a staged table when it does not exist yet."""
-    if not table_exists(spark, path):
+    With ``any_inputs`` a table staged from an earlier state of the export will do.
+    """
+    entry = newest_entry(spark, path)
+    ignored = {"inputs"} if any_inputs else set()
+    if entry is None or not entry.finished or any(entry.holds.get(k) != v for k, v in wanted.items() if k not in ignored):
         build()
 
 
@@ -102,40 +162,36 @@ def refresh_late_partitions(
     buckets_path: str,
     sessions_path: str,
     days: int = 3,
+    search_inputs: str = "",
+    event_inputs: str = "",
 ) -> DataFrame:
-    """Recompute the last ``days`` date partitions of both stages and swap only those in.
+    """Recompute the last ``days`` date partitions of both stages, swap only those in, and count their rows.
 
     Search buckets of a date depend only on that date's rows; sessions of a
     date can depend on events of any day in the window, so they are rebuilt
-    from the whole window and only the refreshed dates are written.
+    from the whole window and only the refreshed dates are written. The exports
+    are taken to have changed in those days only. A date left without rows is
+    counted as 0.
     """
     spark = search.sparkSession
-    window = cfg.window
-    recent = DateWindow(window.end - dt.timedelta(days=days - 1), window.end)
-    recent_dates = [F.lit(d) for d in recent.dates()]
-
-    recent_cfg = cfg.replace(end_date=recent.end, days=days)
-    buckets = P.search_buckets_for(search, recent_cfg).select(*BUCKET_COLUMNS)
-    replace_partitions(buckets, buckets_path, "data_date", recent.dates(), _search_dates(search, recent_cfg))
-
-    # Sessions dated in the refreshed days are rebuilt from all their window
-    # events; sessionising the whole window is combined map-side, so no
-    # session, however many events it holds, lands whole on one task.
-    sessions = (
-        P.sessions_for(events, cfg)
-        .where(F.col("data_date").isin(*recent_dates))
-        .select(*SESSION_COLUMNS)
-    )
-    # Three days of sessions: materialised once to learn which dates have rows.
-    ensure_checkpoint_dir(spark)
-    sessions = sessions.checkpoint(eager=True)
-    present = [r[0] for r in sessions.select("data_date").distinct().collect()]
-    replace_partitions(sessions, sessions_path, "data_date", recent.dates(), present)
+    recent = DateWindow(cfg.window.end - dt.timedelta(days=days - 1), cfg.window.end)
+    is_recent = F.col("data_date").between(F.lit(recent.start), F.lit(recent.end))
+
+    buckets = P.search_buckets_for(search, cfg.replace(end_date=recent.end, days=days)).select(*BUCKET_COLUMNS)
+    with logged_run(spark, buckets_path, bucket_settings(cfg, search_inputs), refreshed=True):
+        _replace_dates(buckets, buckets_path, recent.dates())
+
+    sessions = P.sessions_for(events, cfg).where(is_recent).select(*SESSION_COLUMNS)
+    with logged_run(spark, sessions_path, session_settings(cfg, event_inputs), refreshed=True) as run:
+        _replace_dates(sessions.withColumn("staged_run", F.lit(run).cast("bigint")), sessions_path, recent.dates())
+
+    dates = spark.createDataFrame([(d,) for d in recent.dates()], "data_date date")
 
     def counts(path: str, stage: str) -> DataFrame:
-        staged = spark.read.parquet(path).where(F.col("data_date").isin(*recent_dates))
-        return staged.groupBy("data_date").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(stage).alias("stage"), "data_date", "row_count"
+        staged = spark.read.schema("data_date date").parquet(path).where(is_recent)
+        found = staged.groupBy("data_date").agg(F.count(F.lit(1)).alias("n"))
+        return dates.join(found, "data_date", "left").select(
+            F.lit(stage).alias("stage"), "data_date", F.coalesce("n", F.lit(0)).alias("row_count")
         )
 
     return counts(buckets_path, "search_buckets").unionByName(counts(sessions_path, "sessions"))

@@ -9,12 +9,14 @@ date partitions and pushes the filter into the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from searchcredit.config import DateWindow
+from searchcredit.sources.tables import folder_entries
 
 PARAM_VALUE = T.StructType(
     [
@@ -108,6 +110,22 @@ def read_search_export(
     return df
 
 
+def check_day_tables(spark: SparkSession, folder: str, required: dict[str, T.DataType]) -> bool:
+    """Check every day table of ``folder`` on its own; False when ``folder`` is a single file.
+
+    Each file or sub-folder is one day table, written by one job, so one footer
+    of it tells its schema. A merged schema would hide a field that one day lacks.
+    """
+    entries = folder_entries(spark, folder)
+    with ThreadPoolExecutor(16) as pool:
+        schemas = pool.map(lambda entry: spark.read.parquet(entry).schema, entries)
+        for entry, schema in zip(entries, schemas):
+            key, is_partition, _ = entry.rsplit("/", 1)[-1].partition("=")
+            wanted = {k: v for k, v in required.items() if not (is_partition and k == key)}
+            check_required(schema, wanted, f"event export {entry}")
+    return bool(entries)
+
+
 def read_event_export(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -116,14 +134,16 @@ def read_event_export(
 ) -> DataFrame:
     """The analytics events, one table from one or more day tables.
 
-    Day tables are combined by column name; a nested field that one table lacks
-    is NULL there. ``window`` selects day tables by their ``yyyyMMdd``
+    Day tables, given one by one or as a folder, are combined by column name.
+    Every one must have the required fields; another nested field that one
+    table lacks is NULL there. ``window`` selects day tables by their ``yyyyMMdd``
     ``event_date`` text, so a late row counts for the day it was written to.
     """
     paths = [path] if isinstance(path, str) else list(path)
     frames = []
     for p in paths:
-        part = spark.read.parquet(p)
+        merge = check_day_tables(spark, p, required)
+        part = spark.read.option("mergeSchema", merge).parquet(p)
         day = part.schema["event_date"].dataType if "event_date" in part.schema.fieldNames() else None
         if isinstance(day, T.NumericType):
             # A table partitioned by event_date gets its day key inferred as a number; keep it as text.

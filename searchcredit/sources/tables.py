@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -21,7 +22,7 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 
 # Version of the written tables' layout and logic; a change gives new folders
 # so that persisted stages from older code are never read as current.
-TABLE_LAYOUT = "v4"
+TABLE_LAYOUT = "v5"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -75,11 +76,15 @@ def write_table(
 ) -> None:
     """Write ``df`` as Parquet at ``path``.
 
-    With ``replace_partitions`` only the partitions present in ``df`` are
-    replaced (dynamic overwrite); Spark stages the new files and swaps them in
-    at commit, so a run that stops part way leaves the old partitions and a
-    rerun gives the same table as one uninterrupted run.
+    Rows are first gathered by the partition columns, so each partition gets
+    about one file however many tasks produced it; adaptive execution splits a
+    partition too large for one task. With ``replace_partitions`` only the
+    partitions present in ``df`` are replaced (dynamic overwrite). Spark removes
+    the old partitions before it moves the new ones in, so after a stop the
+    same run must be repeated; it then gives the same table.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if replace_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -100,6 +105,37 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def folder_entries(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the visible files and sub-folders of a folder; none for a single file."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.getFileStatus(root).isDirectory():
+        return []
+    entries = [status.getPath() for status in fs.listStatus(root)]
+    return sorted(str(e) for e in entries if not e.getName().startswith(("_", ".")))
+
+
+def input_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, modification time and length of every file at ``path``; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", F.col("modificationTime").alias("modified"), "length")
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file at ``path`` is added, removed or rewritten."""
+    row = input_files(spark, path).agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modified", "length"))
+    ).first()
+    return f"{row[0]}-{row[1]}"
+
+
+def newest_versions(rows: DataFrame, version: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row with the highest ``version``; combined before the shuffle, so no key's history is gathered."""
+    values = [c for c in rows.columns if c != version and c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(version, *values)).alias("_newest"))
+    return newest.select(*keys, *(F.col("_newest")[v].alias(v) for v in values))
+
+
 def partition_dir(path: str, column: str, value) -> str:
     """The folder of one partition value (NULL has Spark's default partition name)."""
     return f"{path}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"

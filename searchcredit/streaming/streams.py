@@ -1,13 +1,13 @@
 """Keep search buckets, sessions and freshness current while the exports arrive as streams.
 
 Each stream is a stateful streaming aggregation whose progress and state live
-in a checkpoint, so a restart after a stop neither loses nor double counts
-input rows. Both streams run in update mode: each micro-batch receives only
-the groups it changed, with their complete new values, and rewrites just the
-date partitions those touch. Search buckets never change date. A session can
-move to another date when a late event arrives, so its previous version is
-found by key and both dates are rebuilt. Replaying a batch after a failure
-writes the same partitions again.
+in a checkpoint. In update mode a micro-batch holds the groups it changed, with
+their complete new values. They are written to a folder of that batch alone,
+and readers take the newest version of each group. A batch repeated after a
+stop rewrites only its own folder, so nothing is lost or counted twice.
+
+A file that the stream has read may be rewritten or removed when an export is
+re-published. The stream then starts anew in a new folder, over all files.
 
 Session state grows with the number of sessions in the window; on a cluster,
 use the RocksDB state store provider so state spills to local disk.
@@ -15,6 +15,10 @@ use the RocksDB state store provider so state spills to local disk.
 
 from __future__ import annotations
 
+import hashlib
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,32 +27,9 @@ from searchcredit.config import AttributionConfig
 from searchcredit.operators import events as E
 from searchcredit.operators import search as S
 from searchcredit.plans import attribution as P
+from searchcredit.plans.staging import BUCKET_COLUMNS, SESSION_COLUMNS, bucket_settings, session_settings
 from searchcredit.sources.exports import EVENT_REQUIRED, SEARCH_REQUIRED, check_required
-from searchcredit.sources.tables import ensure_checkpoint_dir, replace_partitions, table_exists, write_table
-
-
-SESSION_SCHEMA = T.StructType(
-    [
-        T.StructField("user_pseudo_id", T.StringType()),
-        T.StructField("session_id", T.LongType()),
-        T.StructField("data_date", T.DateType()),
-        T.StructField("device", T.StringType()),
-        T.StructField("landing_page", T.StringType()),
-        T.StructField("session_medium", T.StringType()),
-        T.StructField("conversions", T.LongType()),
-        T.StructField("revenue", T.DoubleType()),
-    ]
-)
-OUTCOME_SCHEMA = T.StructType(
-    [
-        T.StructField("page_norm", T.StringType()),
-        T.StructField("data_date", T.DateType()),
-        T.StructField("device", T.StringType()),
-        T.StructField("sessions", T.LongType()),
-        T.StructField("conversions", T.LongType()),
-        T.StructField("revenue", T.DoubleType()),
-    ]
-)
+from searchcredit.sources.tables import folder_entries, input_files, newest_versions, table_exists
 
 
 def stream_source(spark: SparkSession, folder: str, table: str, required: dict) -> DataFrame:
@@ -60,163 +41,88 @@ def stream_source(spark: SparkSession, folder: str, table: str, required: dict)
     schema = spark.read.parquet(path).schema
     check_required(schema, required, table)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
-    try:
-        is_dir = _is_dir(spark, path)
-    except Exception:
-        is_dir = False
-    if is_dir:
+    if folder_entries(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+def current_state(spark: SparkSession, source: str, base: str) -> str:
+    """The folder for a stream's progress and output: a new one once a file it has read changed or went."""
+    listed = ["path", "modified", "length"]
+    files = input_files(spark, source)
+    seen_path = f"{base}/inputs"
+    start = 0
+    if table_exists(spark, seen_path):
+        seen = spark.read.parquet(seen_path)
+        start = seen.agg(F.max("start")).first()[0]
+        seen = seen.where(F.col("start") == start)
+        if seen.join(files, listed, "left_anti").isEmpty():
+            files = files.join(seen, listed, "left_anti")
+        else:
+            start += 1
+    if not files.isEmpty():
+        files.withColumn("start", F.lit(start)).write.mode("append").parquet(seen_path)
+    return f"{base}/start-{start}"
 
 
-def _run_complete(aggregated: DataFrame, checkpoint: str, sink) -> None:
-    """Run a streaming aggregation over everything available, handing each complete result to ``sink``."""
-    query = (
-        aggregated.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: sink(batch))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def batch_sink(path: str):
+    """Write each micro-batch to the folder of its number, replacing what an interrupted attempt left there."""
 
+    def sink(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={number}")
 
-def _run_update(aggregated: DataFrame, checkpoint: str, sink) -> None:
-    """Run a streaming aggregation over everything available, handing each batch's changed groups to ``sink``."""
+    return sink
+
+
+def run_available(aggregated: DataFrame, state: str) -> None:
+    """Run a streaming aggregation over everything available, keeping each batch's changed groups."""
     query = (
         aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: sink(batch))
+        .option("checkpointLocation", f"{state}/checkpoint")
+        .foreachBatch(batch_sink(f"{state}/changes"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def _in_values(col: str, values: list) -> F.Column:
-    """``col`` is one of ``values``, NULL included when ``values`` holds None."""
-    present = [v for v in values if v is not None]
-    cond = F.col(col).isin(*present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(col).isNull()
-    return cond
-
-
-def merge_by_partition(path: str, keys: list[str], partition_col: str):
-    """A sink that upserts changed groups into a table partitioned by ``partition_col``.
 
-    Only partitions holding a changed group are read and rewritten, so a batch
-    costs in proportion to the dates it touches, not to the whole state. The
-    changed rows carry complete aggregate values, so replaying a batch after a
-    failure writes the same partitions again.
-    """
-
-    def sink(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        # The micro-batch is read several times below: compute it once.
-        changed = batch.checkpoint(eager=True)
-        # The distinct dates of one batch are bounded by the window's length.
-        touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
-        if not touched:
-            return
-        merged = changed
-        if table_exists(spark, path):
-            old = spark.read.schema(changed.schema).parquet(path).where(_in_values(partition_col, touched))
-            cond = [old[k].eqNullSafe(changed[k]) for k in keys]
-            merged = old.join(changed, cond, "left_anti").unionByName(changed)
-        # Materialise before overwriting partitions the merge reads from.
-        merged = merged.checkpoint(eager=True)
-        write_table(merged, path, partition_by=(partition_col,), replace_partitions=True)
-
-    return sink
 
+def current_rows(spark: SparkSession, state: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The newest version of every group; no rows when the stream has had none."""
+    path = f"{state}/changes"
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    return newest_versions(spark.read.schema(stored).parquet(path), "batch", keys).select(*schema.fieldNames())
 
-def _overwrite(path: str):
-    def write(batch: DataFrame) -> None:
-        batch.write.mode("overwrite").parquet(path)
 
-    return write
+def _settings_folder(base: str, settings: dict) -> str:
+    """State built for one window or set of events is never continued for another."""
+    text = json.dumps(settings, sort_keys=True)
+    return f"{base}/{hashlib.sha1(text.encode('utf-8')).hexdigest()[:12]}"
 
 
 def search_buckets_stream(spark: SparkSession, folder: str, table: str, cfg: AttributionConfig, base: str) -> DataFrame:
     """Search buckets over the streamed search export; rows outside the window never count."""
     rows = stream_source(spark, folder, table, SEARCH_REQUIRED)
-    buckets = S.search_buckets(S.usable_search_rows(rows, cfg.window, cfg.search_type))
-    out = f"{base}/table"
-    keys = ["query", "page_norm", "data_date", "device"]
-    _run_update(buckets, f"{base}/checkpoint", merge_by_partition(out, keys, "data_date"))
-    return spark.read.schema(buckets.schema).parquet(out).select(*keys, "clicks", "impressions")
-
-
-def _replace_date_partitions(df: DataFrame, path: str, touched: list) -> None:
-    """Replace the ``data_date`` partitions in ``touched`` with the rows of ``df`` (a small, materialised frame)."""
-    present = [r[0] for r in df.select("data_date").distinct().collect()]
-    replace_partitions(df, path, "data_date", touched, present)
-
+    buckets = S.search_buckets(S.usable_search_rows(rows, cfg.window, cfg.search_type)).select(*BUCKET_COLUMNS)
+    state = current_state(spark, f"{folder}/{table}.parquet", _settings_folder(base, bucket_settings(cfg)))
+    run_available(buckets, state)
+    return current_rows(spark, state, buckets.schema, ["query", "page_norm", "data_date", "device"])
 
-def session_sink(cfg: AttributionConfig, base: str):
-    """Upsert changed sessions into a date-partitioned table and rebuild the outcomes of the dates they touch.
 
-    A late event can move a session to another date, so the previous version of
-    each changed session is found by key (a scan of the key columns only), and
-    both its old and its new date are rewritten. Each rewritten date is rebuilt
-    from all its sessions, so the outcome table always equals a batch rebuild.
-    """
-    sessions_path, outcomes_path = f"{base}/sessions", f"{base}/outcomes"
-    keys = ["user_pseudo_id", "session_id"]
-
-    def sink(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        changed = batch.checkpoint(eager=True)
-        dates = changed.select("data_date")
-        current = None
-        if table_exists(spark, sessions_path):
-            current = spark.read.schema(changed.schema).parquet(sessions_path)
-            cond = [current[k].eqNullSafe(changed[k]) for k in keys]
-            dates = dates.unionByName(current.join(changed, cond, "left_semi").select("data_date"))
-        # Distinct dates of one batch are bounded by the window's length.
-        touched = [r[0] for r in dates.distinct().collect()]
-        merged = changed
-        if current is not None:
-            unchanged = current.where(_in_values("data_date", touched))
-            cond = [unchanged[k].eqNullSafe(changed[k]) for k in keys]
-            merged = unchanged.join(changed, cond, "left_anti").unionByName(changed)
-        # Materialise before overwriting partitions the merge reads from.
-        merged = merged.checkpoint(eager=True)
-        _replace_date_partitions(merged, sessions_path, touched)
-        outcomes = E.bucket_outcomes(E.organic_sessions(merged, cfg)).checkpoint(eager=True)
-        _replace_date_partitions(outcomes, outcomes_path, touched)
-
-    return sink
-
-
-def sessions_stream(spark: SparkSession, folder: str, table: str, cfg: AttributionConfig, base: str) -> str:
-    """Keep the window's sessions and their organic bucket outcomes current; returns the output folder."""
+def sessions_stream(spark: SparkSession, folder: str, table: str, cfg: AttributionConfig, base: str) -> DataFrame:
+    """The window's sessions over the streamed event export; a late event may revise its session."""
     rows = stream_source(spark, folder, table, EVENT_REQUIRED)
-    sessions = E.sessionize(E.flatten_events(E.event_window_rows(rows, cfg.window), cfg), cfg)
-    _run_update(sessions, f"{base}/checkpoint", session_sink(cfg, base))
-    return base
+    flat = E.flatten_events(E.event_window_rows(rows, cfg.window), cfg)
+    sessions = E.sessionize(flat, cfg).select(*SESSION_COLUMNS)
+    state = current_state(spark, f"{folder}/{table}.parquet", _settings_folder(base, session_settings(cfg)))
+    run_available(sessions, state)
+    return current_rows(spark, state, sessions.schema, ["user_pseudo_id", "session_id"])
 
 
 def session_outcomes_stream(spark: SparkSession, folder: str, table: str, cfg: AttributionConfig, base: str) -> DataFrame:
     """Organic bucket outcomes over the streamed event export, late events included."""
-    sessions_stream(spark, folder, table, cfg, base)
-    return spark.read.schema(OUTCOME_SCHEMA).parquet(f"{base}/outcomes").select(
-        "page_norm", "data_date", "device", "sessions", "conversions", "revenue"
-    )
+    return E.bucket_outcomes(E.organic_sessions(sessions_stream(spark, folder, table, cfg, base), cfg))
 
 
 def keyword_attribution_stream(
@@ -224,19 +130,21 @@ def keyword_attribution_stream(
 ) -> DataFrame:
     """The attribution over the current state of both streams."""
     buckets = search_buckets_stream(spark, folder, "search_impressions", cfg, buckets_base)
-    sessions_stream(spark, folder, "web_events", cfg, sessions_base)
-    sessions = spark.read.schema(SESSION_SCHEMA).parquet(f"{sessions_base}/sessions")
-    return P.AttributionRun(buckets, sessions, cfg).result
+    sessions = sessions_stream(spark, folder, "web_events", cfg, sessions_base)
+    return P.AttributionRun(buckets, sessions, cfg, materialize=True).result
 
 
 def source_freshness_stream(spark: SparkSession, folder: str, base: str) -> DataFrame:
     """Latest date seen so far in each export."""
-    search = stream_source(spark, folder, "search_impressions", SEARCH_REQUIRED)
-    events = stream_source(spark, folder, "web_events", EVENT_REQUIRED)
-    s = search.agg(F.max("data_date").alias("max_date")).select(F.lit("search_impressions").alias("source"), "max_date")
-    e = events.agg(F.max(F.try_to_date(F.col("event_date"), "yyyyMMdd")).alias("max_date")).select(
-        F.lit("web_events").alias("source"), "max_date"
-    )
-    _run_complete(s, f"{base}/search/checkpoint", _overwrite(f"{base}/search/table"))
-    _run_complete(e, f"{base}/events/checkpoint", _overwrite(f"{base}/events/table"))
-    return spark.read.parquet(f"{base}/search/table").unionByName(spark.read.parquet(f"{base}/events/table"))
+    dates = {
+        "search_impressions": (SEARCH_REQUIRED, F.col("data_date")),
+        "web_events": (EVENT_REQUIRED, F.try_to_date(F.col("event_date"), "yyyyMMdd")),
+    }
+    latest = []
+    for table, (required, date) in dates.items():
+        newest = stream_source(spark, folder, table, required).agg(F.max(date).alias("max_date"))
+        state = current_state(spark, f"{folder}/{table}.parquet", f"{base}/{table}")
+        run_available(newest, state)
+        rows = current_rows(spark, state, newest.schema, [])
+        latest.append(rows.agg(F.max("max_date").alias("max_date")).select(F.lit(table).alias("source"), "max_date"))
+    return latest[0].unionByName(latest[1])

@@ -11,7 +11,7 @@ import duckdb
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in ("search_impressions", "web_events", "country_codes"):
+    for name in ("search_impressions", "web_events", "sourced_events", "country_codes"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 

@@ -72,6 +72,12 @@ STATED = {
     "weekly_intent_trend": "WEEKLY_INTENT_TREND",
     "country_join_rate": "COUNTRY_JOIN_RATE",
     "top_query_per_page": "TOP_QUERY_PER_PAGE",
+    "regex_intent_attribution": "REGEX_INTENT_ATTRIBUTION",
+    "session_source_attribution": "SESSION_SOURCE_ATTRIBUTION",
+    "attribution_with_visibility": "ATTRIBUTION_WITH_VISIBILITY",
+    "attribution_period_change": "ATTRIBUTION_PERIOD_CHANGE",
+    "session_landing_case_merges": "SESSION_LANDING_CASE_MERGES",
+    "organic_filter_audit": "ORGANIC_FILTER_AUDIT",
     "streaming_search_buckets": "SEARCH_BUCKETS",
     "streaming_session_outcomes": "BUCKET_OUTCOMES",
     "streaming_keyword_attribution": "KEYWORD_ATTRIBUTION",

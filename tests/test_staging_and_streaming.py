@@ -99,8 +99,7 @@ def test_late_event_moves_session_and_empties_old_date(spark, tmp_path):
     ).parquet(table)
     second = streams.session_outcomes_stream(spark, str(folder), "web_events", cfg, base)
     assert [(r["data_date"], r["sessions"]) for r in second.collect()] == [(dt.date(2026, 1, 9), 1)]
-    sessions = spark.read.parquet(f"{base}/sessions")
-    assert sessions.count() == 1
+    assert streams.sessions_stream(spark, str(folder), "web_events", cfg, base).count() == 1
 
 
 def test_restaging_empties_a_date_that_lost_its_rows(spark, sf001, tmp_path):
