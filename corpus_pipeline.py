@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchcredit.llm import decontaminate, mixing, pii, quality_rules, simhash
-from searchcredit.llm.jobs import MIX_TARGETS, domains, table
+from searchcredit.llm.jobs import domains, table
 from searchcredit.sources.tables import run_path
 
+# Shares of the final mix's tokens. Poor documents are gone by then, so none are asked for.
+MIX_TARGETS = {"good": 0.99, "toxic": 0.01}
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""

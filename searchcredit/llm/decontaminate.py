@@ -142,7 +142,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = 10, block
     blocks = max(1, ceil(size / block_bytes))
     out = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("text").alias("text"))
     for k in range(blocks):
-        own = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).select(F.col("item_id").cast("string"), "text")
+        own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).select(F.col("item_id").cast("string"), "text")
         windows = windows_of([tuple(r) for r in own.distinct().collect()], width)
         index = _prefixes(windows, shingle_counts(docs, windows))
         out = out.withColumn("found", _match_column(index, "text", "found" if k else None))

@@ -4,14 +4,16 @@ A classifier trained on labelled documents gives each document a probability of
 belonging to each domain. Every document then gets a rate, the expected number
 of times it is used, so that the expected tokens of each domain meet their
 targets. The rates are the solution of a nonnegative least-squares problem over
-all documents, found by projected gradient steps from rate 1: a step needs only
+all documents, with no rate above ``MAX_RATE`` so that no document is repeated
+without end, found by projected gradient steps from rate 1: a step needs only
 the domains' current totals, which Spark sums; each document's rate follows from
 its own probabilities and the totals of all steps so far, so nothing per
 document is stored between steps or sent to the driver.
 
 Defined results: null and empty texts have no tokens and get a rate like any
 other; labels that are null or match no document are ignored; a target for a
-domain without labelled rows is left out and the others are scaled up; with no
+domain without labelled rows is left out and the others are scaled up, and a
+target above what a domain's few documents can give is lowered to that; with no
 labelled rows at all every rate is 1.
 """
 
@@ -31,6 +33,7 @@ from searchcredit.sources.tables import ensure_checkpoint_dir
 
 STEPS = 60
 TOLERANCE = 0.002
+MAX_RATE = 4.0  # text repeated up to four times still teaches a model nearly as much as new text
 
 
 @F.arrow_udf(T.LongType())
@@ -42,8 +45,8 @@ def _rates(posterior: np.ndarray, slopes: list[np.ndarray]) -> tuple[np.ndarray,
     """Rates after the given steps, and the point where the next gradient is taken (with momentum)."""
     rate = ahead = np.ones(len(posterior))
     for t, slope in enumerate(slopes):
-        new = np.maximum(ahead - posterior @ slope, 0)
-        ahead = np.maximum(new + t / (t + 3) * (new - rate), 0)
+        new = np.clip(ahead - posterior @ slope, 0, MAX_RATE)
+        ahead = np.clip(new + t / (t + 3) * (new - rate), 0, MAX_RATE)
         rate = new
     return rate, ahead
 
@@ -70,6 +73,22 @@ def _totals(members: DataFrame, slopes: list[np.ndarray], width: int) -> np.ndar
     return out.reshape(-1, width)
 
 
+def reachable(weights: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """``weights`` with those lowered that a domain can't meet within ``MAX_RATE``; the others share what that frees.
+
+    ``products`` holds the sums of tokens * p_i * p_j. Raising a document's rate
+    by a multiple of its probability p of a domain adds p squared to the domain,
+    so documents that barely belong to it give it little.
+    """
+    most = (products.sum(1) + (MAX_RATE - 1) * np.diag(products)) / products.sum()
+    low = np.zeros(len(weights), bool)
+    out = weights
+    while (over := ~low & (out > most)).any() and not (low | over | (weights == 0)).all():
+        low |= over
+        out = np.where(low, most, weights * (1 - most[low].sum()) / weights[~low].sum())
+    return out
+
+
 def fit_slopes(members: DataFrame, weights: np.ndarray) -> list[np.ndarray]:
     """Projected-gradient steps for (tokens, posterior) rows; domain totals shall be ``weights`` of all tokens.
 
@@ -81,7 +100,11 @@ def fit_slopes(members: DataFrame, weights: np.ndarray) -> list[np.ndarray]:
     for _ in range(STEPS):
         total = _totals(members, slopes, width)
         tokens = total[2:].sum()  # posteriors sum to 1
-        if not tokens or np.abs(total[0] / tokens - weights).max() < TOLERANCE:
+        if not tokens:
+            break
+        if not slopes:
+            weights = reachable(weights, total[2:])
+        if np.abs(total[0] / tokens - weights).max() < TOLERANCE:
             break
         share = np.maximum(total[2:].sum(1) / tokens, 1e-12)
         slopes.append((total[1] / tokens - weights) / share)
