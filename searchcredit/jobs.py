@@ -22,6 +22,7 @@ from searchcredit.operators import intent as I
 from searchcredit.operators import search as S
 from searchcredit.plans import attribution as P
 from searchcredit.plans import diagnostics as D
+from searchcredit.plans import evidence as V
 from searchcredit.plans import reports as R
 from searchcredit.plans import staging as ST
 from searchcredit.sources.exports import EVENT_REQUIRED, read_country_codes, read_event_export, read_search_export
@@ -440,6 +441,19 @@ def query_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.query_totals(_result(spark, data_dir))
 
 
+# ---------------------------------------------------------------- evidence
+
+
+def attribution_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, how much of its organic traffic and revenue its kept queries earned, and how much is moved to them."""
+    return V.attribution_provenance(_run(spark, data_dir))
+
+
+def fitted_intent_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intent weights measured from the site's own conversions, beside the defaults."""
+    return V.fitted_intent_weights(_run(spark, data_dir))
+
+
 # ---------------------------------------------------------------- diagnostics
 
 

@@ -78,6 +78,7 @@ STATED = {
     "attribution_period_change": "ATTRIBUTION_PERIOD_CHANGE",
     "session_landing_case_merges": "SESSION_LANDING_CASE_MERGES",
     "organic_filter_audit": "ORGANIC_FILTER_AUDIT",
+    "attribution_provenance": "ATTRIBUTION_PROVENANCE",
     "streaming_search_buckets": "SEARCH_BUCKETS",
     "streaming_session_outcomes": "BUCKET_OUTCOMES",
     "streaming_keyword_attribution": "KEYWORD_ATTRIBUTION",
