@@ -12,6 +12,12 @@ sent. And each task settles the windows that it meets twice itself, sending one
 copy of them for the others to see, so a passage shared by a third of all
 documents reaches its bucket once per task and not once per document.
 
+A phrase shorter than a window that stands in very many texts, each with other
+words around it, would still bring all of them to one bucket. Such crowded
+minimisers are found on a sample of the texts; their windows travel singly, each
+to the bucket of its own hash. Windows are compared by their words there too, so
+the sample decides where they meet and never what is found.
+
 Defined results: null, empty and short texts have no windows and stay whole; of
 repeated rows every window occurs elsewhere, so all of them lose it.
 """
@@ -32,18 +38,34 @@ from searchcredit.llm.text import utf8_rows
 SEED = 6
 PLACE_BITS = 24
 CHUNK_BYTES = 48 << 20
+SAMPLED = 16  # one text in so many is looked at for crowded minimisers
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # A packed run of windows: (row, first word's place, words joined by spaces, copies it stands for).
 Run = tuple[int, int, bytes, int]
 
 
-def super_kmers(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """First windows of the super-k-mers of a text, with the number of windows appended; and their minimisers' hashes."""
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _window_hashes(h: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the windows that start at ``at``, from the hashes of the words."""
+    code = h[at]
+    for k in range(1, width):
+        code = code * _FACTOR + h[at + k]
+    return (code ^ code >> np.uint64(29)) * _FACTOR
+
+
+def super_kmers(words: list[bytes], width: int, crowded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """First windows of the super-k-mers of a text, with the number of windows appended; and their minimisers' hashes.
+
+    Each window of a minimiser in ``crowded`` (sorted hashes) stands alone, with the hash of all its words.
+    """
     n = len(words) - width + 1
     if n < 1:
         return np.zeros(1, np.int64), np.empty(0, np.int64)
-    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    h = _word_hashes(words)
     seeds = h[: len(h) - SEED + 1].copy()
     for k in range(1, SEED):
         seeds *= _FACTOR
@@ -62,7 +84,42 @@ def super_kmers(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]
     # Places beyond 2**PLACE_BITS words wrap; the window that holds the seed tells which turn is meant.
     at = (least[firsts] & low).astype(np.int64)
     at += (firsts - at + (1 << PLACE_BITS) - 1 >> PLACE_BITS) << PLACE_BITS
-    return np.append(firsts, n), seeds[at].view(np.int64)
+    own = seeds[at].view(np.int64)
+    if crowded is not None and len(crowded):
+        alone = crowded[np.minimum(np.searchsorted(crowded, own), len(crowded) - 1)] == own
+        if alone.any():
+            sizes = np.diff(np.append(firsts, n))
+            own, alone = np.repeat(own, sizes), np.repeat(alone, sizes)
+            single = np.flatnonzero(alone)
+            own[single] = _window_hashes(h, single, width).view(np.int64)
+            alone[firsts] = True
+            firsts = np.flatnonzero(alone)
+            own = own[firsts]
+    return np.append(firsts, n), own
+
+
+def crowded_minimisers(docs: DataFrame, width: int, most_runs: int) -> np.ndarray:
+    """Sorted hashes of the minimisers with more than about ``most_runs`` different super-k-mers in ``docs`` (row, text).
+
+    There are at most as many as all super-k-mers divided by ``most_runs``.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty((2, 0), np.int64)]
+            for text in utf8_rows(batch.column(0)):
+                words = text.split() if text else []
+                firsts, seeds = super_kmers(words, width)
+                if len(seeds):
+                    # The first and the last window overlap, so together they tell all words of the run.
+                    h = _word_hashes(words)
+                    ends = _window_hashes(h, firsts[:-1], width) * _FACTOR + _window_hashes(h, firsts[1:] - 1, width)
+                    found.append(np.stack([seeds, ends.view(np.int64)]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, 1)], names=["seed", "run"])
+
+    sample = docs.where(F.pmod("row", F.lit(SAMPLED)) == 0).select("text").mapInArrow(runs, "seed bigint, run bigint")
+    counted = sample.distinct().groupBy("seed").count().where(F.col("count") * SAMPLED > most_runs)
+    return np.sort(counted.select("seed").toArrow()["seed"].to_numpy())
 
 
 def repeated_windows(runs: list[Run], width: int) -> tuple[list[tuple[int, int, int]], list[Run]]:
@@ -146,27 +203,47 @@ def _sent(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _SENT.types, strict=True)], schema=_SENT)
 
 
+def _joined(spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """The spans with those of a row that touch or overlap made one."""
+    last = None
+    for row, first, end in sorted(spans):
+        if last and last[0] == row and first <= last[2]:
+            last = (row, last[1], max(end, last[2]))
+        else:
+            if last:
+                yield last
+            last = (row, first, end)
+    if last:
+        yield last
+
+
 def _settle(buckets: dict[int, list[Run]], width: int) -> Iterator[pa.RecordBatch]:
     """A task's own runs: spans it can settle (their words are null), and what it must send."""
     rows: list[tuple] = []
+    settled: list[tuple[int, int, int]] = []
     size = 0
     for bucket, runs in buckets.items():
         spans, told = repeated_windows(runs, width) if len(runs) > 1 else ([], runs)
-        rows += [(row, row, first, end, None, 0) for row, first, end in spans]
+        settled += spans
         rows += [(bucket, row, first, 0, words, copies) for row, first, words, copies in told]
         size += sum(len(r[2]) for r in told)
         if len(rows) > 50_000 or size > 8 << 20:
             yield _sent(rows)
             rows, size = [], 0
+    for row, first, end in _joined(settled):
+        rows.append((row, row, first, end, None, 0))
+        if len(rows) > 50_000:
+            yield _sent(rows)
+            rows = []
     yield _sent(rows)
 
 
-def _minimisers(docs: DataFrame, width: int) -> DataFrame:
+def _minimisers(docs: DataFrame, width: int, crowded: np.ndarray) -> DataFrame:
     """(row, found): the minimisers of each row that occur at least twice in all rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [(r, super_kmers(t.split(), width)[1]) for r, t in zip(batch.column(0).to_numpy(), utf8_rows(batch.column(1)), strict=True) if t]
+            own = [(r, super_kmers(t.split(), width, crowded)[1]) for r, t in zip(batch.column(0).to_numpy(), utf8_rows(batch.column(1)), strict=True) if t]
             seeds = np.concatenate([s for _, s in own] or [np.empty(0, np.int64)])
             rows = np.repeat(np.array([r for r, _ in own], np.int64), [len(s) for _, s in own])
             order = np.argsort(seeds, kind="stable")
@@ -187,7 +264,7 @@ def _minimisers(docs: DataFrame, width: int) -> DataFrame:
     return counted.groupBy("row").agg(F.collect_set("seed").alias("found"))
 
 
-def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, width: int, crowded: np.ndarray) -> DataFrame:
     """(row, spans): word spans [first, end, ...] covered by repeated windows; ``docs`` has (row, text, ...)."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +275,7 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
                 if not text or not found.is_valid:
                     continue
                 words = text.split()
-                firsts, seeds = super_kmers(words, width)
+                firsts, seeds = super_kmers(words, width, crowded)
                 for k in np.flatnonzero(np.isin(seeds, found.values.to_numpy())).tolist():
                     packed = b" ".join(words[firsts[k] : firsts[k + 1] + width - 1])
                     buckets.setdefault(int(seeds[k]), []).append((row, int(firsts[k]), packed, 1))
@@ -212,7 +289,7 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
         def spans(rows: Iterable[tuple[int, int, int]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*rows, strict=True)) or [()] * 3], names=["row", "first", "end"])
 
-        bucket, runs, size, out = None, [], 0, []
+        bucket, runs, size, limit, out = None, [], 0, CHUNK_BYTES, []
         for batch in batches:
             for b, row, first, end, words, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if words is None:
@@ -220,16 +297,21 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
                     continue
                 if b != bucket:
                     out += repeated_windows(runs, width)[0] if len(runs) > 1 else []
-                    bucket, runs, size = b, [], 0
+                    bucket, runs, size, limit = b, [], 0, CHUNK_BYTES
                 runs.append((row, first, words, copies))
                 size += len(words)
+                if size > limit:  # one copy of what is known to be repeated is enough for the runs to come
+                    known, runs = repeated_windows(runs, width)
+                    out += known
+                    size = sum(len(r[2]) for r in runs)
+                    limit = max(CHUNK_BYTES, 2 * size)
             if out:
                 yield spans(out)
                 out = []
         out += repeated_windows(runs, width)[0] if len(runs) > 1 else []
         yield spans(out)
 
-    chosen = docs.join(_minimisers(docs, width), "row", "left").select("row", "text", "found", *docs.columns[2:])
+    chosen = docs.join(_minimisers(docs, width, crowded), "row", "left").select("row", "text", "found", *docs.columns[2:])
     sent = chosen.mapInArrow(send, _SENT_DDL)
     found = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(receive, "row bigint, first bigint, end bigint")
     return found.groupBy("row").agg(F.flatten(F.sort_array(F.collect_set(F.array("first", "end")))).alias("spans"))
@@ -255,12 +337,17 @@ def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], names=CUT.names)
 
 
-def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept) of every row of ``docs``: kept are the words in no repeated window, joined by spaces."""
+def remove_repeats(docs: DataFrame, width: int = 35, most_runs: int = 10_000) -> DataFrame:
+    """(doc_id, n_words, n_removed, kept) of every row of ``docs``: kept are the words in no repeated window, joined by spaces.
+
+    ``most_runs`` bounds the different super-k-mers that meet in one bucket; the result does not depend on it.
+    """
     # Rows are known by a hash of id and text: rows that share it are equal and have equal results.
     row: Column = F.xxhash64("doc_id", F.col("text").isNull(), "text")
     # Sorted rows reach tasks in the same batches whenever a lost task is repeated. All three readers take all
     # columns, so that Spark shuffles the texts once.
-    keyed = docs.select(row.alias("row"), "text", "doc_id").repartition("row").sortWithinPartitions("row")
-    found = keyed.join(repeated_spans(keyed, width), "row", "left")
+    rows = docs.select(row.alias("row"), "text", "doc_id")
+    crowded = crowded_minimisers(rows, width, most_runs)
+    keyed = rows.repartition("row").sortWithinPartitions("row")
+    found = keyed.join(repeated_spans(keyed, width, crowded), "row", "left")
     return found.select("doc_id", _cut("text", "spans").alias("cut")).select("doc_id", "cut.*")

@@ -57,6 +57,22 @@ def test_repeated_passages_go_and_the_rest_stays(docs, empty):
     assert substring.remove_repeats(empty).count() == 0
 
 
+def test_a_short_phrase_of_many_texts_does_not_gather_them_in_one_bucket(spark):
+    rnd = random.Random(3)
+    word = lambda: f"{rnd.choice(WORDS)}{rnd.randrange(10**6)}"
+    phrase = [f"shared{k}" for k in range(20)]
+    lists = [[word() for _ in range(40)] + phrase + [word() for _ in range(40)] for _ in range(1500)]
+    lists += [lists[0][5:90], lists[1][20:56], lists[2]]
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lists)], "doc_id bigint, text string")
+    crowded = substring.crowded_minimisers(rows.withColumn("row", F.xxhash64("doc_id", "text")), 35, 320)
+    met = Counter(s for w in lists for s in substring.super_kmers([x.encode() for x in w], 35, crowded)[1].tolist())
+    assert max(met.values()) < 320
+    seen = Counter(tuple(w[i : i + 35]) for w in lists for i in range(len(w) - 34))
+    want = {i: len({k for s in range(len(w) - 34) if seen[tuple(w[s : s + 35])] > 1 for k in range(s, s + 35)}) for i, w in enumerate(lists)}
+    assert {r.doc_id: r.n_removed for r in substring.remove_repeats(rows, 35, 320).collect()} == want
+    assert sum(want.values()) == 2 * (85 + 36 + 100)
+
+
 def test_near_duplicate_groups_match_all_pairs(docs, empty):
     def mark(text):
         w = (text or "").encode().lower().split()
