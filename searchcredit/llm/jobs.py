@@ -43,7 +43,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule statistics of every document, and whether the rules and the isolation forest keep it."""
     stats = quality_rules.statistics(table(spark, data_dir, "documents"))
     forest = quality_rules.fit(stats, table(spark, data_dir, "labels"))
-    return quality_rules.with_verdicts(stats, forest).select("doc_id", "stats.*", "base_failed", "anomaly", "kept")
+    return quality_rules.with_verdicts(stats, forest).select("doc_id", "stats.*", "base_failed", "anomaly", "kept").drop("n_lines")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,10 +28,14 @@ from searchcredit.sources.tables import ensure_checkpoint_dir
 
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
-SENTENCE_CASE = 0.2  # capitals per word that ordinary sentences and names have at most
+# What ordinary texts have at most; the forest sees only what goes beyond it.
+SENTENCE_CASE = 0.2  # capitals per word, from sentences and names
+REPEATED_LINES = 0.15  # share of the lines, from headings and list items
+REPEATED_WORDS = 0.1  # share of the words, from set phrases
+WORD_LENGTH = 6  # mean characters
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-    "n_capitals",
+    "n_capitals", "n_lines",
 )
 STATS_TYPE = T.StructType([T.StructField(c, T.LongType()) for c in COUNTS])
 WINDOW = 5
@@ -111,7 +115,7 @@ def text_counts(text: bytes | None) -> tuple[int, ...]:
     without = lambda some: len(solid) - len(solid.translate(None, some))
     return (
         len(words), len(solid.decode("utf-8", "replace")), without(SYMBOLS), len(lines) - len(set(lines)),
-        repeated_words(words), without(CAPITALS),
+        repeated_words(words), without(CAPITALS), len(lines),
     )
 
 
@@ -123,13 +127,19 @@ def rule_counts(text: pa.Array) -> pa.Array:
 
 
 def features(n: dict[str, np.ndarray]) -> np.ndarray:
-    """What the forest splits on: symbols per word, and capitals beyond sentence case per character.
+    """What the forest splits on, a column each.
 
-    Both are damped by a constant so that a short text's few characters weigh little.
+    Symbols per word; capitals beyond sentence case per character; the shares of
+    repeated lines and of repeated words, and the logarithm of the mean word length,
+    each as far as it is beyond the ordinary. All are damped by a constant so that a
+    short text's few characters weigh little.
     """
     symbols = np.minimum(n["n_symbols"] / (n["n_words"] + 20), 1)
     capitals = np.maximum(n["n_capitals"] - SENTENCE_CASE * n["n_words"], 0) / (n["word_chars"] + 100)
-    return np.stack([symbols, capitals], 1)
+    lines = np.maximum(n["n_dup_lines"] / (n["n_lines"] + 5) - REPEATED_LINES, 0)
+    repeats = np.maximum(n["n_repeat_words"] / (n["n_words"] + 20) - REPEATED_WORDS, 0)
+    length = np.log(np.maximum((n["word_chars"] + 100) / (n["n_words"] + 20) / WORD_LENGTH, 1))
+    return np.stack([symbols, capitals, lines, repeats, length], 1)
 
 
 def _columns(stats: pa.Array) -> dict[str, np.ndarray]:
@@ -193,7 +203,7 @@ def fit(stats: DataFrame, labels: DataFrame, settings: ForestSettings = ForestSe
     passed = stats.where(~base_failed(F.col("stats"), s))
     drawn = passed.orderBy(F.xxhash64("doc_id", F.lit(s.seed)), "doc_id").limit(s.trees * s.sample).select("stats.*").toArrow()
     if not drawn.num_rows:
-        return grow(np.zeros((1, 2)), s)
+        return grow(np.zeros((1, 5)), s)
     x = features({c: drawn[c].to_numpy() for c in COUNTS})
     forest = grow(x[np.random.default_rng(s.seed).permutation(len(x))], s)
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))

@@ -142,6 +142,24 @@ def test_rule_statistics_and_verdicts(spark, docs, empty):
     assert quality_rules.keep_good(empty, labels).count() == 0
 
 
+def test_forest_rejects_repeated_lines_and_unbroken_strings(spark):
+    rnd = random.Random(5)
+    word = lambda: rnd.choice(WORDS) + rnd.choice("abcdefghijklmnopqrstuvwxyz")
+    lines = lambda n: [" ".join(word() for _ in range(8)) for _ in range(n)]
+    odd = {
+        0: lambda: lines(20) + ["read more"] * 12,  # under the fixed rule: a seventh of the words repeat
+        1: lambda: lines(5) + ["x" * 3000],
+        2: lambda: [*lines(12), "### $$$ %%% " * 2, *lines(12)],
+    }
+    rows = [(i, "\n".join(odd[i // 20 % 3]() if i % 20 == 0 else lines(25)), int(i % 20 > 0)) for i in range(1200)]
+    known = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    stats = quality_rules.statistics(known)
+    forest = quality_rules.fit(stats, known.select("doc_id", "quality"))
+    got = quality_rules.with_verdicts(stats, forest).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if r.kept} == {i for i, _, good in rows if good}
+
+
 def test_classifier_and_mix_on_unseen_rows(spark, empty):
     rnd = random.Random(2)
     kinds = {"calm": "", "loud": "!!", "odd": "$$"}
