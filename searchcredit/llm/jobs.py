@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchcredit.llm import chat, decontaminate, mixing, ngram_svm, pii, quality_rules, simhash, substring, suffix_tree, warc
+from searchcredit.llm import align, binary_codes, chat, decontaminate, mixing, ngram_svm, pii, quality_rules, simhash, substring, suffix_tree, warc, whiten
 from searchcredit.sources.tables import run_path
 
 # Share of all tokens that each domain shall have in the mix.
@@ -110,3 +110,30 @@ def web_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_path(spark, data_dir, "web_archives")
     warc.write_archives(table(spark, data_dir, "pages"), folder)
     return warc.read_archives(spark, folder)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened values on the eight leading principal components."""
+    return whiten.whiten_embeddings(table(spark, data_dir, "embeddings"), 8)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many embeddings of the same label each one nearly equals, and the smallest vec_id of its group."""
+    found = binary_codes.near_duplicate_vectors(table(spark, data_dir, "embeddings"), min_cosine=0.98)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual its token pairs are in all of them.
+
+    ``tokenizers`` is the folder with both files, by default that in the environment variable TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = align.TokenizerPair.from_files(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
+    aligned = align.align_texts(table(spark, data_dir, "documents"), files).withColumn("groups", digest)
+    path = run_path(spark, data_dir, "aligned_tokens")
+    aligned.write.parquet(path)
+    return align.weigh_links(spark.read.parquet(path)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchcredit.llm.text import utf8_rows
+from searchcredit.llm.text import most_frequent, utf8_rows
 from searchcredit.sources.tables import ensure_checkpoint_dir
 
 END = b"\n"  # no word holds it, so it serves as the end token and the end symbol
@@ -236,17 +236,6 @@ def _automaton(context: np.ndarray, following: np.ndarray, n: np.ndarray, s: Tre
     return Automaton(symbol, step, logp, s.depth)
 
 
-def _most_frequent(words: DataFrame, most: int) -> DataFrame:
-    """All words above a count, the lowest that leaves at most ``most`` of them; counts are compared in steps of a few percent."""
-    level = F.floor(16 * F.log2("n"))
-    least, room = None, most
-    for step, n in sorted(words.groupBy(level).count().collect(), reverse=True):
-        if n > room:
-            break
-        least, room = step, room - n
-    return words.where(level >= least if least is not None else F.lit(False))
-
-
 def score_texts(docs: DataFrame, training: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every row of ``docs``.
 
@@ -259,7 +248,7 @@ def score_texts(docs: DataFrame, training: Column, settings: TreeSettings = Tree
     texts = docs.where(training)
     words = count_words(texts).checkpoint()
     different, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    listed = _most_frequent(words.where(F.octet_length("word") <= 64), s.frequent_words).toArrow()
+    listed = most_frequent(words.where(F.octet_length("word") <= 64), "n", s.frequent_words).toArrow()
     frequent = dict(zip(listed["word"].to_pylist(), listed["n"].to_pylist(), strict=True))
     below = log10(total + s.word_smoothing * (different + 1))
     tree = grow_tree(count_runs(texts, s.depth).checkpoint(), s)

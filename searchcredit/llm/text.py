@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WHITE = b"\t\n\x0b\x0c\r "
 
@@ -27,3 +29,14 @@ def word_ids(words: list[bytes]) -> tuple[np.ndarray, int]:
     """Each word's number, equal for equal words, and how many different words there are."""
     numbers = {w: i for i, w in enumerate(dict.fromkeys(words))}
     return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), len(numbers)
+
+
+def most_frequent(counted: DataFrame, count: str, most: int) -> DataFrame:
+    """All rows of ``counted`` above a count, the lowest that leaves at most ``most`` of them; counts are compared in steps of a few percent."""
+    level = F.floor(16 * F.log2(count))
+    least, room = None, most
+    for step, n in sorted(counted.groupBy(level).count().collect(), reverse=True):
+        if n > room:
+            break
+        least, room = step, room - n
+    return counted.where(level >= least if least is not None else F.lit(False))
