@@ -21,6 +21,7 @@ from searchcredit.operators import events as E
 from searchcredit.operators import intent as I
 from searchcredit.operators import search as S
 from searchcredit.plans import attribution as P
+from searchcredit.plans import assisted, day_boundary, hidden_queries, spelling, traffic_shifts, uncertainty
 from searchcredit.plans import diagnostics as D
 from searchcredit.plans import evidence as V
 from searchcredit.plans import reports as R
@@ -569,6 +570,39 @@ def refresh_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- corrections and errors
+
+
+def attribution_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pair's conversions and revenue depend on single days."""
+    return uncertainty.attribution_standard_errors(_run(spark, data_dir))
+
+
+def hidden_query_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship with clicks of hidden queries keeping their own share."""
+    return hidden_queries.hidden_query_attribution(search(spark, data_dir), events(spark, data_dir), SITE, materialize=True)
+
+
+def day_aligned_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship with analytics days cut where the search export cuts them."""
+    return day_boundary.day_aligned_attribution(search(spark, data_dir), events(spark, data_dir), SITE, materialize=True)
+
+
+def assisted_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship beside conversions that its visitors make in a later session from another channel."""
+    return assisted.assisted_attribution(search(spark, data_dir), events(spark, data_dir), SITE, materialize=True)
+
+
+def spelling_merged_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship with misspelt queries counted under their main spelling."""
+    return spelling.spelling_merged_attribution(search(spark, data_dir), events(spark, data_dir), SITE, materialize=True)
+
+
+def page_traffic_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each page's daily clicks, sessions and revenue moved to a new level, over twelve weeks."""
+    return traffic_shifts.page_traffic_shifts(search(spark, data_dir), events(spark, data_dir), SITE.replace(days=84), materialize=True)
+
+
 # ---------------------------------------------------------------- streaming
 
 

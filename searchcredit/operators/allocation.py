@@ -138,10 +138,10 @@ def apply_min_clicks(pairs: DataFrame, min_clicks: int) -> DataFrame:
 
 
 def page_kept_totals(kept: DataFrame, run_keys: Sequence[str] = ()) -> DataFrame:
-    """Per page, the kept pairs' raw outcomes and how many kept queries compete."""
+    """Per page, the kept pairs' raw outcomes and how many kept queries compete; a NULL query (hidden clicks) is no candidate."""
     return kept.groupBy(*run_keys, "page_norm").agg(
         *(F.sum(f"att_{m}_raw").alias(f"page_kept_{m}") for m in METRICS),
-        F.count(F.lit(1)).alias("candidates_on_page"),
+        F.count("query").alias("candidates_on_page"),
     )
 
 

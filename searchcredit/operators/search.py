@@ -59,6 +59,12 @@ def _hidden() -> F.Column:
     return F.col("query").isNull() | (F.col("query") == F.lit(""))
 
 
+def hidden_search_rows(search: DataFrame, window: DateWindow, search_type: str = "WEB") -> DataFrame:
+    """Rows that would be usable but for their hidden query, which is NULL in all of them."""
+    rows = in_window(search, window).where(_hidden() & is_search_type(search_type) & (F.col("clicks") > 0))
+    return rows.withColumn("query", F.lit(None).cast("string"))
+
+
 def anonymized_click_share(search: DataFrame, window: DateWindow, search_type: str = "WEB") -> DataFrame:
     """One row: the window's web clicks, those with a hidden query, and their share."""
     web = in_window(search, window).where(is_search_type(search_type))

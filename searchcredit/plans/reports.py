@@ -56,8 +56,9 @@ def top_confident_drivers(result: DataFrame, k: int = 3) -> DataFrame:
 def top_queries_by_revenue(result: DataFrame, k: int = 12) -> DataFrame:
     """The ``k`` queries with the most attributed revenue over all their pages."""
     per_query = result.groupBy("query", "intent").agg(
-        F.sum("clicks").alias("clicks"), F.sum(_z("att_revenue")).alias("att_revenue")
+        F.sum("clicks").alias("clicks"), F.sum(_z("att_revenue").cast("decimal(28,2)")).alias("att_revenue")
     )
+    # Cents add up exactly, so queries that earned the same rank by their clicks.
     order = [F.col("att_revenue").desc(), F.col("clicks").desc(), F.col("query").asc()]
     top = per_query.orderBy(*order).limit(k)
     return top.select(
@@ -65,7 +66,7 @@ def top_queries_by_revenue(result: DataFrame, k: int = 12) -> DataFrame:
         "query",
         "intent",
         F.col("clicks").cast("bigint").alias("clicks"),
-        "att_revenue",
+        F.col("att_revenue").cast("double").alias("att_revenue"),
     )
 
 

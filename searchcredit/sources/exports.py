@@ -8,12 +8,17 @@ date partitions and pushes the filter into the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.fs as pa_fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from searchcredit.config import DateWindow
 from searchcredit.sources.tables import folder_entries
@@ -110,6 +115,37 @@ def read_search_export(
     return df
 
 
+def _footer_schemas(spark: SparkSession, entries: list[str]) -> list[tuple[str, T.StructType]]:
+    """The different schemas among the tables at ``entries``, each with one table that has it.
+
+    One job reads a footer of every table in its tasks, and only what differs comes back.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [from_arrow_schema(_first_schema(entry)).json() for entry in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], names=["entry", "schema"])
+
+    listed = spark.createDataFrame([(e,) for e in entries], "entry string")
+    tasks = max(1, min(len(entries) // 16, 10 * spark.sparkContext.defaultParallelism))
+    read_all = listed.repartition(tasks).mapInArrow(read, "entry string, schema string")
+    rows = read_all.groupBy("schema").agg(F.min("entry").alias("entry")).collect()
+    return [(r.entry, T.StructType.fromJson(json.loads(r.schema))) for r in rows]
+
+
+def _first_schema(entry: str) -> pa.Schema:
+    """Schema of the file ``entry``, or of the first data file below it."""
+    files, path = _file_system(entry)
+    while files.get_file_info(path).type == pa_fs.FileType.Directory:
+        inside = files.get_file_info(pa_fs.FileSelector(path))
+        path = min(f.path for f in inside if not f.base_name.startswith(("_", ".")))
+    return pq.read_schema(path, filesystem=files)
+
+
+def _file_system(path: str) -> tuple[pa_fs.FileSystem, str]:
+    return pa_fs.FileSystem.from_uri(path.replace("file:/", "file:///", 1) if path.startswith("file:/") and not path.startswith("file://") else path)
+
+
 def check_day_tables(spark: SparkSession, folder: str, required: dict[str, T.DataType]) -> bool:
     """Check every day table of ``folder`` on its own; False when ``folder`` is a single file.
 
@@ -117,13 +153,21 @@ def check_day_tables(spark: SparkSession, folder: str, required: dict[str, T.Dat
     of it tells its schema. A merged schema would hide a field that one day lacks.
     """
     entries = folder_entries(spark, folder)
-    with ThreadPoolExecutor(16) as pool:
-        schemas = pool.map(lambda entry: spark.read.parquet(entry).schema, entries)
-        for entry, schema in zip(entries, schemas):
-            key, is_partition, _ = entry.rsplit("/", 1)[-1].partition("=")
-            wanted = {k: v for k, v in required.items() if not (is_partition and k == key)}
-            check_required(schema, wanted, f"event export {entry}")
-    return bool(entries)
+    if not entries:
+        return False
+    try:
+        _file_system(entries[0])
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        # Storage that only Spark can open: it opens the tables one by one.
+        with ThreadPoolExecutor(16) as pool:
+            schemas = list(zip(entries, pool.map(lambda entry: spark.read.parquet(entry).schema, entries)))
+    else:
+        schemas = _footer_schemas(spark, entries)
+    for entry, schema in schemas:
+        key, is_partition, _ = entry.rsplit("/", 1)[-1].partition("=")
+        wanted = {k: v for k, v in required.items() if not (is_partition and k == key)}
+        check_required(schema, wanted, f"event export {entry}")
+    return True
 
 
 def read_event_export(

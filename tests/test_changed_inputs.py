@@ -23,7 +23,7 @@ def _rows(df):
 def _copy(source, folder, *tables):
     folder.mkdir()
     for table in tables:
-        shutil.copy(os.path.join(source, f"{table}.parquet"), folder / f"{table}.parquet")
+        shutil.copyfile(os.path.join(source, f"{table}.parquet"), folder / f"{table}.parquet")
     return str(folder)
 
 
@@ -66,7 +66,7 @@ def test_rewritten_file_is_read_again(spark, sf0001, sf001, tmp_path):
     folder = _copy(sf0001, tmp_path / "in", "search_impressions")
     base = str(tmp_path / "state")
     streams.search_buckets_stream(spark, folder, "search_impressions", jobs.SITE, base)
-    shutil.copy(os.path.join(sf001, "search_impressions.parquet"), folder)
+    shutil.copyfile(os.path.join(sf001, "search_impressions.parquet"), os.path.join(folder, "search_impressions.parquet"))
     got = streams.search_buckets_stream(spark, folder, "search_impressions", jobs.SITE, base)
     assert _rows(got) == _rows(jobs.search_buckets(spark, sf001))
 

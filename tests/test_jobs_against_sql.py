@@ -79,6 +79,10 @@ STATED = {
     "session_landing_case_merges": "SESSION_LANDING_CASE_MERGES",
     "organic_filter_audit": "ORGANIC_FILTER_AUDIT",
     "attribution_provenance": "ATTRIBUTION_PROVENANCE",
+    "assisted_attribution": "ASSISTED_ATTRIBUTION",
+    "attribution_standard_errors": "ATTRIBUTION_STANDARD_ERRORS",
+    "hidden_query_attribution": "HIDDEN_QUERY_ATTRIBUTION",
+    "day_aligned_attribution": "DAY_ALIGNED_ATTRIBUTION",
     "streaming_search_buckets": "SEARCH_BUCKETS",
     "streaming_session_outcomes": "BUCKET_OUTCOMES",
     "streaming_keyword_attribution": "KEYWORD_ATTRIBUTION",
