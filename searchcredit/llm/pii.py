@@ -73,7 +73,7 @@ def exact_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of the kinds with exact rules, ordered by start, then kind."""
     spans = [(0, a, b) for a, b in _emails(text)]
     if _DIGIT.search(text):
-        spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.group().split("."))]
+        spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (q.lstrip("0") for q in m.group().split(".")))]
         for m in _CARD.finditer(text):
             digits = m.group().replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and _luhn(digits):

@@ -52,12 +52,8 @@ class TreeSettings:
 
 
 def fold(text: bytes | None) -> list[bytes]:
-    return text.lower().replace(b"\x01", b"\x02").split() if text else []
-
-
-def _tokens(text: bytes | None) -> list[bytes]:
-    """Words in lower case, then the end token."""
-    return [*(text.lower().split() if text else ()), END]
+    """Words in lower case."""
+    return text.lower().split() if text else []
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -68,18 +64,24 @@ def count_words(texts: DataFrame) -> DataFrame:
         send = lambda: pa.RecordBatch.from_arrays([pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.int64())], names=["word", "n"])
         for batch in batches:
             for text in utf8_rows(batch.column(0)):
-                total.update(_tokens(text))
+                total.update(fold(text))
+                total[END] += 1
             if len(total) > 500_000:
                 yield send()
                 total.clear()
         yield send()
 
-    return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    # A task has combined its words, so nothing is left to combine before they are dealt out.
+    return texts.select("text").mapInArrow(count, "word binary, n bigint").repartition("word").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _stream(texts: list[bytes | None], depth: int) -> np.ndarray:
+def _stream(texts: list[list[bytes]], depth: int) -> np.ndarray:
+    """Folded texts one after another as bytes, each between START and END."""
     start = bytes([START]) * depth
-    return np.frombuffer(b"".join(start + b" ".join(fold(t)) + END for t in texts), np.uint8)
+    joined = [b" ".join(words) for words in texts]
+    if any(b"\x01" in t for t in joined):
+        joined = [t.replace(b"\x01", b"\x02") for t in joined]
+    return np.frombuffer(b"".join(start + t + END for t in joined), np.uint8)
 
 
 def count_runs(texts: DataFrame, depth: int) -> DataFrame:
@@ -88,7 +90,7 @@ def count_runs(texts: DataFrame, depth: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, n = np.empty(0, np.int64), np.empty(0, np.int64)
 
-        def add(texts: list[bytes | None]) -> None:
+        def add(texts: list[list[bytes]]) -> None:
             nonlocal runs, n
             b = _stream(texts, depth).astype(np.int64)
             code = b[: len(b) - depth].copy()
@@ -106,7 +108,7 @@ def count_runs(texts: DataFrame, depth: int) -> DataFrame:
         for batch in batches:
             held, size = [], 0
             for text in utf8_rows(batch.column(0)):
-                held.append(text)
+                held.append(fold(text))
                 size += len(text or b"")
                 if size > CHUNK_BYTES:
                     add(held)
@@ -118,7 +120,7 @@ def count_runs(texts: DataFrame, depth: int) -> DataFrame:
                 runs, n = np.empty(0, np.int64), np.empty(0, np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(n)], names=["run", "n"])
 
-    return texts.select("text").mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "run bigint, n bigint").repartition("run").groupBy("run").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -130,20 +132,20 @@ class Automaton:
     logp: np.ndarray
     depth: int
 
-    def scores(self, texts: list[bytes | None]) -> np.ndarray:
-        """log10 probability of each text, end included."""
+    def scores(self, texts: list[list[bytes]]) -> np.ndarray:
+        """log10 probability of each folded text, end included."""
         out = np.zeros(len(texts))
         at = 0
         while at < len(texts):
             end, size = at, 0
             while end < len(texts) and (end == at or size < CHUNK_BYTES):
-                size += len(texts[end] or b"")
+                size += sum(map(len, texts[end])) + len(texts[end])
                 end += 1
             out[at:end] = self._scores(texts[at:end])
             at = end
         return out
 
-    def _scores(self, texts: list[bytes | None]) -> np.ndarray:
+    def _scores(self, texts: list[list[bytes]]) -> np.ndarray:
         stream = self.symbol[_stream(texts, self.depth)]
         ends = np.flatnonzero(stream == self.symbol[END[0]]) + 1
         begins = np.concatenate([[0], ends[:-1]]) + self.depth
@@ -233,6 +235,7 @@ def _automaton(context: np.ndarray, following: np.ndarray, n: np.ndarray, s: Tre
             step[i] = step[number[longest(shorter(c), number)]]
         for after in longer.get(c, ()):
             step[i, symbol[after & 255]] = number[after]
+    logp[:, -1] -= log10(256 - len(used))
     return Automaton(symbol, step, logp, s.depth)
 
 
@@ -262,12 +265,16 @@ def score_texts(docs: DataFrame, training: Column, settings: TreeSettings = Tree
         frequent, tree = shared.value
         worth = {w: log10(n + s.word_smoothing) for w, n in frequent.items()}
         for batch in batches:
-            texts = utf8_rows(batch.column(1))
+            texts = list(map(fold, utf8_rows(batch.column(1))))
             rows = []
-            for text in texts:
-                tokens = _tokens(text)
-                found = [worth[t] for t in tokens if t in worth]
-                rows.append((len(tokens), len(found), sum(found), [t for t in tokens if t not in worth] if len(found) < len(tokens) else []))
+            for words in texts:
+                tokens = [*words, END]
+                found = list(map(worth.get, tokens))
+                rare = []
+                if None in found:
+                    rare = [t for t, w in zip(tokens, found, strict=True) if w is None]
+                    found = [w for w in found if w is not None]
+                rows.append((len(tokens), len(found), sum(found), rare))
             n, known, sums, rare = zip(*rows, strict=True) if rows else ((),) * 4
             columns = [batch.column(0), n, known, sums, tree.scores(texts), rare]
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, kinds.types, strict=True)], schema=kinds)

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import re
 from collections import Counter
 from math import log10
 
@@ -192,12 +193,12 @@ def test_word_scores_are_exact_and_the_tree_follows_longest_suffixes(docs, empty
     assert all(r.train_tokens == n and r.score < 0 for r in got)
     assert suffix_tree.score_texts(empty, train, settings).count() == 0
     tree = suffix_tree.grow_tree(suffix_tree.count_runs(docs, settings.depth), settings)
-    long = texts()[-1][1].encode()  # longer than a segment: cutting it must not change its score
+    long = suffix_tree.fold(texts()[-1][1].encode())  # longer than a segment: cutting it must not change its score
     state, total = 0, 0.0
-    for b in b"\x01" * settings.depth + b" ".join(suffix_tree.fold(long)) + b"\n":
+    for b in b"\x01" * settings.depth + b" ".join(long) + b"\n":
         total += float(tree.logp[state, tree.symbol[b]]) * (b != 1)
         state = tree.step[state, tree.symbol[b]]
-    assert tree.scores([long, None])[0] == pytest.approx(total, rel=1e-5)
+    assert tree.scores([long, []])[0] == pytest.approx(total, rel=1e-5)
 
 
 def test_personal_data_is_found_and_masked(spark, docs, empty):
@@ -215,6 +216,28 @@ def test_personal_data_is_found_and_masked(spark, docs, empty):
     assert pii.mask_personal_data(empty).count() == 0
 
 
+def test_exact_kinds_follow_their_plain_patterns():
+    """Against the patterns applied as they stand, on random text that is made up for the test."""
+    patterns = [
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", r"[0-9]+(?:\.[0-9]+){3}", r"[0-9](?:[\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]",
+    ]
+
+    def luhn(d):
+        return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    valid = [
+        lambda m: True, lambda m: all(len(p.lstrip("0")) < 4 and int(p[-3:]) < 256 for p in m.split(".")),
+        lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m)), lambda m: 9 <= len(digits(m)) <= 15,
+    ]
+    rnd = random.Random(8)
+    rows = ["".join(rnd.choice("0123456789012.. -+()@a") for _ in range(rnd.randint(1, 80))) for _ in range(20_000)]
+    rows += ["0" * 5000 + ".1.1.1", "9" * 5000 + ".1.1.1", "1.1.1." + "0" * 5000]
+    for text in rows:
+        want = sorted((m.start(), k, m.end()) for k, p in enumerate(patterns) for m in re.finditer(p, text) if valid[k](m.group()))
+        assert [(a, k, b) for k, a, b in pii.exact_spans(text)] == want, text[:100]
+
+
 def test_only_longest_conversations_are_rendered(spark):
     talk = [("user", "hi"), ("assistant", None), ("user", "bye <|im_end|>"), (None, "x")]
     rows = [(c, t, *talk[t]) for c, n in ((5, 4), (1, 2), (2, 3), (9, 4)) for t in range(n)]
