@@ -4,22 +4,23 @@ A classifier trained on labelled documents gives each document a probability of
 belonging to each domain. Every document then gets a rate, the expected number
 of times it is used, so that the expected tokens of each domain meet their
 targets. The rates are the solution of a nonnegative least-squares problem over
-all documents, with no rate above ``MAX_RATE`` so that no document is repeated
-without end, found by projected gradient steps from rate 1: a step needs only
+all documents, found by projected gradient steps from rate 1: a step needs only
 the domains' current totals, which Spark sums; each document's rate follows from
 its own probabilities and the totals of all steps so far, so nothing per
 document is stored between steps or sent to the driver.
 
 Defined results: null and empty texts have no tokens and get a rate like any
 other; labels that are null or match no document are ignored; a target for a
-domain without labelled rows is left out and the others are scaled up, and a
-target above what a domain's few documents can give is lowered to that; with no
-labelled rows at all every rate is 1.
+domain without labelled rows is left out and the others are scaled up; with no
+labelled rows at all every rate is 1. Targets are met however often a domain's few
+documents must be used for it, unless the caller sets the highest rate: a target
+above what the domain can then give is lowered to that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,8 @@ from searchcredit.llm import ngram_svm
 from searchcredit.llm.text import utf8_rows
 from searchcredit.sources.tables import ensure_checkpoint_dir
 
-STEPS = 60
-TOLERANCE = 0.002
-MAX_RATE = 4.0  # text repeated up to four times still teaches a model nearly as much as new text
+STEPS = 100
+TOLERANCE = 0.01  # of a domain's target
 
 
 @F.arrow_udf(T.LongType())
@@ -41,12 +41,12 @@ def token_count(text: pa.Array) -> pa.Array:
     return pa.array([len(t.split()) if t else 0 for t in utf8_rows(text)], pa.int64())
 
 
-def _rates(posterior: np.ndarray, slopes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _rates(posterior: np.ndarray, slopes: list[np.ndarray], max_rate: float) -> tuple[np.ndarray, np.ndarray]:
     """Rates after the given steps, and the point where the next gradient is taken (with momentum)."""
     rate = ahead = np.ones(len(posterior))
     for t, slope in enumerate(slopes):
-        new = np.clip(ahead - posterior @ slope, 0, MAX_RATE)
-        ahead = np.clip(new + t / (t + 3) * (new - rate), 0, MAX_RATE)
+        new = np.clip(ahead - posterior @ slope, 0, max_rate)
+        ahead = np.clip(new + t / (t + 3) * (new - rate), 0, max_rate)
         rate = new
     return rate, ahead
 
@@ -55,14 +55,14 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return np.asarray(column.flatten().to_numpy(zero_copy_only=False)).reshape(-1, width)
 
 
-def _totals(members: DataFrame, slopes: list[np.ndarray], width: int) -> np.ndarray:
+def _totals(members: DataFrame, slopes: list[np.ndarray], width: int, max_rate: float) -> np.ndarray:
     """Sums over all documents: each domain's expected tokens at the rates and ahead of them, then posterior products."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2 + width, width))
         for batch in batches:
             p, n = _matrix(batch.column(1), width), batch.column(0).to_numpy(zero_copy_only=False)
-            rate, ahead = _rates(p, slopes)
+            rate, ahead = _rates(p, slopes, max_rate)
             total += np.concatenate([[(rate * n) @ p, (ahead * n) @ p], (p * n[:, None]).T @ p])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["at", "x"])
 
@@ -73,14 +73,14 @@ def _totals(members: DataFrame, slopes: list[np.ndarray], width: int) -> np.ndar
     return out.reshape(-1, width)
 
 
-def reachable(weights: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """``weights`` with those lowered that a domain can't meet within ``MAX_RATE``; the others share what that frees.
+def reachable(weights: np.ndarray, products: np.ndarray, max_rate: float) -> np.ndarray:
+    """``weights`` with those lowered that a domain can't meet within ``max_rate``; the others share what that frees.
 
     ``products`` holds the sums of tokens * p_i * p_j. Raising a document's rate
     by a multiple of its probability p of a domain adds p squared to the domain,
     so documents that barely belong to it give it little.
     """
-    most = (products.sum(1) + (MAX_RATE - 1) * np.diag(products)) / products.sum()
+    most = (products.sum(1) + (max_rate - 1) * np.diag(products)) / products.sum()
     low = np.zeros(len(weights), bool)
     out = weights
     while (over := ~low & (out > most)).any() and not (low | over | (weights == 0)).all():
@@ -89,7 +89,7 @@ def reachable(weights: np.ndarray, products: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_slopes(members: DataFrame, weights: np.ndarray) -> list[np.ndarray]:
+def fit_slopes(members: DataFrame, weights: np.ndarray, max_rate: float = inf) -> list[np.ndarray]:
     """Projected-gradient steps for (tokens, posterior) rows; domain totals shall be ``weights`` of all tokens.
 
     Errors count relative to a domain's own share, so that small domains settle
@@ -98,23 +98,23 @@ def fit_slopes(members: DataFrame, weights: np.ndarray) -> list[np.ndarray]:
     slopes: list[np.ndarray] = []
     width = len(weights)
     for _ in range(STEPS):
-        total = _totals(members, slopes, width)
+        total = _totals(members, slopes, width, max_rate)
         tokens = total[2:].sum()  # posteriors sum to 1
         if not tokens:
             break
-        if not slopes:
-            weights = reachable(weights, total[2:])
-        if np.abs(total[0] / tokens - weights).max() < TOLERANCE:
+        if not slopes and max_rate < inf:
+            weights = reachable(weights, total[2:], max_rate)
+        if (np.abs(total[0] / tokens - weights) <= TOLERANCE * weights + 1e-6).all():
             break
         share = np.maximum(total[2:].sum(1) / tokens, 1e-12)
         slopes.append((total[1] / tokens - weights) / share)
     return slopes
 
 
-def rate_column(posterior: str | Column, slopes: list[np.ndarray], width: int) -> Column:
+def rate_column(posterior: str | Column, slopes: list[np.ndarray], width: int, max_rate: float = inf) -> Column:
     @F.arrow_udf(T.DoubleType())
     def rate(p: pa.Array) -> pa.Array:
-        return pa.array(_rates(_matrix(p, width), slopes)[0])
+        return pa.array(_rates(_matrix(p, width), slopes, max_rate)[0])
 
     return rate(posterior)
 
@@ -135,7 +135,7 @@ def posterior_column(models: list[ngram_svm.Svm], text: str | Column) -> Column:
     return of(text)
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]) -> tuple[DataFrame, list, list[np.ndarray], list[str]]:
+def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], max_rate: float = inf) -> tuple[DataFrame, list, list[np.ndarray], list[str]]:
     """Fit the mix. ``labels`` has (doc_id, domain); ``targets`` the weight of each domain.
 
     Returns (doc_id, tokens, posterior, rate) of every row, then the classifier,
@@ -148,16 +148,16 @@ def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]) -> tup
     members = docs.select("doc_id", token_count("text").alias("tokens"), posterior_column(models, "text").alias("posterior")).checkpoint()
     present = np.array([m.slope != 0 or m.offset > 0 for m in models], float)
     weights = np.array([max(float(targets[n]), 0.0) for n in names]) * present
-    slopes = fit_slopes(members, weights / weights.sum()) if weights.sum() else []
-    return members.withColumn("rate", rate_column("posterior", slopes, len(names))), models, slopes, names
+    slopes = fit_slopes(members, weights / weights.sum(), max_rate) if weights.sum() else []
+    return members.withColumn("rate", rate_column("posterior", slopes, len(names), max_rate)), models, slopes, names
 
 
-def draw_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]) -> DataFrame:
+def draw_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], max_rate: float = inf) -> DataFrame:
     """``docs`` with a column copies: how often to use each row, its rate rounded up or down by a hash of its text.
 
     Rows with no copies are left out. A column of ``docs`` named copies is replaced.
     """
-    _, models, slopes, names = mix(docs, labels, targets)
-    rate = rate_column(posterior_column(models, "text"), slopes, len(names))
+    _, models, slopes, names = mix(docs, labels, targets, max_rate)
+    rate = rate_column(posterior_column(models, "text"), slopes, len(names), max_rate)
     chance = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     return docs.withColumn("copies", F.floor(rate + chance).cast("int")).where("copies > 0")

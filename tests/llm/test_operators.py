@@ -175,8 +175,8 @@ def test_classifier_and_mix_on_unseen_rows(spark, empty):
     got = np.sum([np.array(r.posterior) * r.rate * r.tokens for r in rated.collect()], 0)
     assert np.allclose(got / sum(r.tokens for r in rated.collect()), [targets[n] for n in names], atol=0.01)
     rare = known.where("domain <> 'odd' or doc_id < 12")  # four documents cannot fill a fifth of the mix
-    rates = mixing.mix(rare, rare.select("doc_id", "domain"), targets)[0].join(rare, "doc_id").groupBy("domain").agg(F.min("rate"), F.max("rate")).collect()
-    assert all(0.5 < low and high <= mixing.MAX_RATE for _, low, high in rates)
+    rates = mixing.mix(rare, rare.select("doc_id", "domain"), targets, 4.0)[0].join(rare, "doc_id").groupBy("domain").agg(F.min("rate"), F.max("rate")).collect()
+    assert all(0.5 < low and high <= 4 for _, low, high in rates)
     assert mixing.draw_mix(known.select("doc_id", "text"), known.select("doc_id", "domain").limit(0), targets).count() == 900
     assert mixing.draw_mix(empty, known.select("doc_id", "domain"), targets).count() == 0
 
