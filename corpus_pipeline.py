@@ -16,6 +16,7 @@ from searchcredit.sources.tables import run_path
 
 # Shares of the final mix's tokens. Poor documents are gone by then, so none are asked for.
 MIX_TARGETS = {"good": 0.99, "toxic": 0.01}
+MAX_USES = 4.0  # text repeated up to four times still teaches a model nearly as much as new text
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set how often each document is used, so that the domains' tokens meet their target weights."""
-    return mixing.draw_mix(docs, domains(table(spark, data_dir, "labels")), MIX_TARGETS)
+    return mixing.draw_mix(docs, domains(table(spark, data_dir, "labels")), MIX_TARGETS, MAX_USES)
 
 
 STAGES = [
