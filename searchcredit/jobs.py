@@ -21,7 +21,7 @@ from searchcredit.operators import events as E
 from searchcredit.operators import intent as I
 from searchcredit.operators import search as S
 from searchcredit.plans import attribution as P
-from searchcredit.plans import assisted, day_boundary, hidden_queries, spelling, traffic_shifts, uncertainty
+from searchcredit.plans import assisted, daily_update, day_boundary, hidden_queries, spelling, traffic_shifts, uncertainty
 from searchcredit.plans import diagnostics as D
 from searchcredit.plans import evidence as V
 from searchcredit.plans import reports as R
@@ -570,6 +570,14 @@ def refresh_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def attribution_daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the stored result on by one day and return the rows that changed."""
+    # Exports whose earlier days were published again start a new stored result.
+    inputs = "-".join(files_digest(spark, _path(data_dir, t)) for t in ("search_impressions", "web_events"))
+    cfg = SITE.replace(end_date=SITE.end_date + dt.timedelta(days=1))
+    return daily_update.daily_update(search(spark, data_dir), events(spark, data_dir), cfg, table_path(spark, data_dir, f"daily_result/{inputs}"))
+
+
 # ---------------------------------------------------------------- corrections and errors
 
 

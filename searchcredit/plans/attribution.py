@@ -210,7 +210,7 @@ def _window_tags(date_col: Column, windows: Mapping[dt.date, DateWindow]) -> Col
     return F.array_compact(F.array(*tags))
 
 
-def _slices(windows: Mapping[dt.date, DateWindow]) -> tuple[Column, list[tuple[int, dt.date]]]:
+def window_slices(windows: Mapping[dt.date, DateWindow]) -> tuple[Column, list[tuple[int, dt.date]]]:
     """Time cut at every window's edges: the slice of an event, and which slices make up each window."""
     after = {w.end + dt.timedelta(days=1) for w in windows.values()}
     edges = sorted({w.start for w in windows.values()} | after)
@@ -243,7 +243,7 @@ def attribution_backfill(
     rows = rows.withColumn("end_date", F.explode(_window_tags(F.col("data_date"), windows)))
     buckets = S.search_buckets(rows, extra_keys=("end_date",))
 
-    number, members = _slices(windows)
+    number, members = window_slices(windows)
     flat = E.flatten_events(E.event_window_rows(events, span), wide, extra=[number.alias("slice")])
     slices = events.sparkSession.createDataFrame(members, "slice int, end_date date")
     sessions = E.sessionize_windows(flat, wide, "slice", slices, "end_date")

@@ -80,6 +80,7 @@ STATED = {
     "organic_filter_audit": "ORGANIC_FILTER_AUDIT",
     "attribution_provenance": "ATTRIBUTION_PROVENANCE",
     "assisted_attribution": "ASSISTED_ATTRIBUTION",
+    "attribution_daily_update": "ATTRIBUTION_DAILY_UPDATE",
     "attribution_standard_errors": "ATTRIBUTION_STANDARD_ERRORS",
     "hidden_query_attribution": "HIDDEN_QUERY_ATTRIBUTION",
     "day_aligned_attribution": "DAY_ALIGNED_ATTRIBUTION",
