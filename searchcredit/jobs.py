@@ -21,7 +21,7 @@ from searchcredit.operators import events as E
 from searchcredit.operators import intent as I
 from searchcredit.operators import search as S
 from searchcredit.plans import attribution as P
-from searchcredit.plans import assisted, daily_update, day_boundary, hidden_queries, spelling, traffic_shifts, uncertainty
+from searchcredit.plans import assisted, daily_update, day_boundary, hidden_queries, spelling, topics, traffic_shifts, uncertainty
 from searchcredit.plans import diagnostics as D
 from searchcredit.plans import evidence as V
 from searchcredit.plans import reports as R
@@ -606,6 +606,11 @@ def spelling_merged_attribution(spark: SparkSession, data_dir: str) -> DataFrame
     return spelling.spelling_merged_attribution(search(spark, data_dir), events(spark, data_dir), SITE, materialize=True)
 
 
+def topic_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queries and landing pages in topics that their clicks suggest, with attributed revenue."""
+    return topics.topic_attribution(search(spark, data_dir), events(spark, data_dir), SITE, materialize=True)
+
+
 def page_traffic_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each page's daily clicks, sessions and revenue moved to a new level, over twelve weeks."""
     return traffic_shifts.page_traffic_shifts(search(spark, data_dir), events(spark, data_dir), SITE.replace(days=84), materialize=True)
