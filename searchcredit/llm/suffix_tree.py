@@ -75,13 +75,10 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n bigint").repartition("word").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _stream(texts: list[list[bytes]], depth: int) -> np.ndarray:
-    """Folded texts one after another as bytes, each between START and END."""
+def _stream(texts: list[bytes], depth: int) -> np.ndarray:
+    """Texts of folded words one after another, each between START and END."""
     start = bytes([START]) * depth
-    joined = [b" ".join(words) for words in texts]
-    if any(b"\x01" in t for t in joined):
-        joined = [t.replace(b"\x01", b"\x02") for t in joined]
-    return np.frombuffer(b"".join(start + t + END for t in joined), np.uint8)
+    return np.frombuffer(b"".join(start + t.replace(b"\x01", b"\x02") + END for t in texts), np.uint8)
 
 
 def count_runs(texts: DataFrame, depth: int) -> DataFrame:
@@ -90,7 +87,7 @@ def count_runs(texts: DataFrame, depth: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, n = np.empty(0, np.int64), np.empty(0, np.int64)
 
-        def add(texts: list[list[bytes]]) -> None:
+        def add(texts: list[bytes]) -> None:
             nonlocal runs, n
             b = _stream(texts, depth).astype(np.int64)
             code = b[: len(b) - depth].copy()
@@ -108,7 +105,7 @@ def count_runs(texts: DataFrame, depth: int) -> DataFrame:
         for batch in batches:
             held, size = [], 0
             for text in utf8_rows(batch.column(0)):
-                held.append(fold(text))
+                held.append(b" ".join(fold(text)))
                 size += len(text or b"")
                 if size > CHUNK_BYTES:
                     add(held)
@@ -132,20 +129,20 @@ class Automaton:
     logp: np.ndarray
     depth: int
 
-    def scores(self, texts: list[list[bytes]]) -> np.ndarray:
-        """log10 probability of each folded text, end included."""
+    def scores(self, texts: list[bytes]) -> np.ndarray:
+        """log10 probability of each text of folded words, end included."""
         out = np.zeros(len(texts))
         at = 0
         while at < len(texts):
             end, size = at, 0
-            while end < len(texts) and (end == at or size < CHUNK_BYTES):
-                size += sum(map(len, texts[end])) + len(texts[end])
+            while end < len(texts) and (end == at or size < CHUNK_BYTES // 2):
+                size += len(texts[end])
                 end += 1
             out[at:end] = self._scores(texts[at:end])
             at = end
         return out
 
-    def _scores(self, texts: list[list[bytes]]) -> np.ndarray:
+    def _scores(self, texts: list[bytes]) -> np.ndarray:
         stream = self.symbol[_stream(texts, self.depth)]
         ends = np.flatnonzero(stream == self.symbol[END[0]]) + 1
         begins = np.concatenate([[0], ends[:-1]]) + self.depth
@@ -265,9 +262,10 @@ def score_texts(docs: DataFrame, training: Column, settings: TreeSettings = Tree
         frequent, tree = shared.value
         worth = {w: log10(n + s.word_smoothing) for w, n in frequent.items()}
         for batch in batches:
-            texts = list(map(fold, utf8_rows(batch.column(1))))
-            rows = []
-            for words in texts:
+            texts, rows = [], []
+            for text in utf8_rows(batch.column(1)):
+                words = fold(text)
+                texts.append(b" ".join(words))
                 tokens = [*words, END]
                 found = list(map(worth.get, tokens))
                 rare = []

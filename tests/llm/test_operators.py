@@ -193,12 +193,12 @@ def test_word_scores_are_exact_and_the_tree_follows_longest_suffixes(docs, empty
     assert all(r.train_tokens == n and r.score < 0 for r in got)
     assert suffix_tree.score_texts(empty, train, settings).count() == 0
     tree = suffix_tree.grow_tree(suffix_tree.count_runs(docs, settings.depth), settings)
-    long = suffix_tree.fold(texts()[-1][1].encode())  # longer than a segment: cutting it must not change its score
+    long = b" ".join(suffix_tree.fold(texts()[-1][1].encode()))  # longer than a segment: cutting it must not change its score
     state, total = 0, 0.0
-    for b in b"\x01" * settings.depth + b" ".join(long) + b"\n":
+    for b in b"\x01" * settings.depth + long + b"\n":
         total += float(tree.logp[state, tree.symbol[b]]) * (b != 1)
         state = tree.step[state, tree.symbol[b]]
-    assert tree.scores([long, []])[0] == pytest.approx(total, rel=1e-5)
+    assert tree.scores([long, b""])[0] == pytest.approx(total, rel=1e-5)
 
 
 def test_personal_data_is_found_and_masked(spark, docs, empty):
