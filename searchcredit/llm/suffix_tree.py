@@ -35,7 +35,7 @@ from searchcredit.sources.tables import ensure_checkpoint_dir
 
 END = b"\n"  # no word holds it, so it serves as the end token and the end symbol
 START = 1  # stands before a text; folded texts do not hold it
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 SEGMENT = 256
 
 
@@ -135,7 +135,7 @@ class Automaton:
         at = 0
         while at < len(texts):
             end, size = at, 0
-            while end < len(texts) and (end == at or size < CHUNK_BYTES // 2):
+            while end < len(texts) and (end == at or size < CHUNK_BYTES):
                 size += len(texts[end])
                 end += 1
             out[at:end] = self._scores(texts[at:end])
