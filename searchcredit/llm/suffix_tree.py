@@ -2,13 +2,17 @@
 
 The tree predicts each byte of a text from the longest suffix of the bytes before
 it that it keeps as a context. All byte runs of the training texts are counted by
-Spark. A context is a candidate if at least a set share of all positions has it,
-which bounds the tree whatever the size of the corpus, and is kept if its
-next-byte distribution diverges enough from that of its own longest kept suffix.
+Spark. A context is tested if it occurs often enough, and kept if its next-byte
+distribution diverges enough from that of its own longest kept suffix.
 Distributions are smoothed with those of the shorter context. For scoring, the
 tree becomes an automaton whose states are the kept contexts, and many stretches
 of text run through it side by side.
 
+The count that a context needs rises more slowly than the corpus, so the tree
+keeps growing. The tasks hold it whole: of each length at most ``contexts`` times
+the fourth root of the corpus in megabytes are tested, 100 times as many for 100
+TB as for 1 MB, and a kept one takes about 150 bytes.
+
 Beside the tree's score every text gets a plain word-frequency score. Frequent
 words, a list of bounded size, are looked up in the tasks; the counts of all
 others, of which there is no bound, are joined.
@@ -37,15 +41,17 @@ END = b"\n"  # no word holds it, so it serves as the end token and the end symbo
 START = 1  # stands before a text; folded texts do not hold it
 CHUNK_BYTES = 4 << 20
 SEGMENT = 256
+TAG = 56  # a context's length stands above its up to seven bytes
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """min_share bounds the contexts of each length by its inverse; min_gain is in nats per training position."""
+    """At most contexts * (positions / 1e6) ** growth contexts of each length are tested; min_gain is in nats over all of a context's positions."""
 
-    depth: int = 6
-    min_share: float = 5e-6
-    min_gain: float = 3e-8
+    depth: int = 7  # at most 7, so that a context and the byte after it fill a bigint
+    contexts: float = 500_000
+    growth: float = 0.25
+    min_gain: float = 2.0
     smoothing: float = 2.0
     frequent_words: int = 200_000
     word_smoothing: float = 0.1
@@ -122,11 +128,20 @@ def count_runs(texts: DataFrame, depth: int) -> DataFrame:
 
 @dataclass
 class Automaton:
-    """symbol: byte -> column; step and logp: (state, column) -> next state and log10 probability."""
+    """The tree as states, each with cells for the bytes seen after it only.
 
-    symbol: np.ndarray
-    step: np.ndarray
+    A byte without a cell is scored and followed by ``shorter``, the longest
+    suffix of the state, at the price ``backoff``; the root has all bytes. Bit b
+    of a state's four words in ``seen`` tells whether it has a cell for b, and
+    ``first`` where each word's cells begin.
+    """
+
+    seen: np.ndarray
+    first: np.ndarray
     logp: np.ndarray
+    step: np.ndarray
+    shorter: np.ndarray
+    backoff: np.ndarray
     depth: int
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
@@ -142,9 +157,31 @@ class Automaton:
             at = end
         return out
 
+    def _read(self, state: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(log10 probability, next state) of one byte after each state."""
+        worth, cell = np.zeros(len(state)), np.empty(len(state), np.int64)
+        word, bit = (byte >> 6).astype(np.int64), (byte & 63).astype(np.uint64)
+        left = None  # rows still without a cell; at first all
+        while True:
+            at = 4 * state + word
+            bits = self.seen[at]
+            found = (bits >> bit & np.uint64(1)).astype(bool)
+            place = self.first[at] + np.bitwise_count(bits & ((np.uint64(1) << bit) - np.uint64(1)))
+            if left is None:
+                cell[:], left = place, np.flatnonzero(~found)
+                rest = left
+            else:
+                cell[left] = place
+                rest = np.flatnonzero(~found)
+                left = left[rest]
+            if not len(left):
+                return worth + self.logp[cell], self.step[cell]
+            worth[left] += self.backoff[state[rest]]
+            state, word, bit = self.shorter[state[rest]], word[rest], bit[rest]
+
     def _scores(self, texts: list[bytes]) -> np.ndarray:
-        stream = self.symbol[_stream(texts, self.depth)]
-        ends = np.flatnonzero(stream == self.symbol[END[0]]) + 1
+        stream = _stream(texts, self.depth)
+        ends = np.flatnonzero(stream == END[0]) + 1
         begins = np.concatenate([[0], ends[:-1]]) + self.depth
         pieces = -(-(ends - begins) // SEGMENT)
         owner = np.repeat(np.arange(len(texts)), pieces)
@@ -152,88 +189,123 @@ class Automaton:
         length = np.minimum(ends[owner] - first, SEGMENT)
         order = np.argsort(-length, kind="stable")
         owner, first, length = owner[order], first[order], length[order]
-        state, total = np.zeros(len(owner), np.int32), np.zeros(len(owner))
-        flat_step, flat_logp, width = self.step.ravel(), self.logp.ravel(), self.step.shape[1]
+        state, total = np.zeros(len(owner), np.int64), np.zeros(len(owner))
         for k in range(-self.depth, 0):  # a segment's state follows from the bytes just before it
-            state = flat_step[state * width + stream[first + k]]
+            state = self._read(state, stream[first + k])[1]
         active = np.searchsorted(-length, -np.arange(SEGMENT), side="left")  # segments longer than k
         for k in range(SEGMENT):
             n = active[k]
             if not n:
                 break
-            cell = state[:n] * width + stream[first[:n] + k]
-            total[:n] += flat_logp[cell]
-            state[:n] = flat_step[cell]
+            worth, state = self._read(state[:n], stream[first[:n] + k])
+            total[:n] += worth
         return np.bincount(owner, total, len(texts))
 
 
+def least_count(total: int, settings: TreeSettings) -> float:
+    """How often a context must occur among ``total`` positions to be tested."""
+    return max(2.0, total / (settings.contexts * (total / 1e6) ** settings.growth)) if total else 2.0
+
+
 def grow_tree(runs: DataFrame, settings: TreeSettings = TreeSettings()) -> Automaton:
     """The automaton of the suffix tree over counted runs."""
     s = settings
     total = runs.agg(F.sum("n")).first()[0] or 0
     # A context of k bytes, tagged with k, and the byte after it.
-    context = lambda k: F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * k) - 1)).bitwiseOR(F.lit(k << 48))
+    context = lambda k: F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * k) - 1)).bitwiseOR(F.lit(k << TAG))
     parts = runs.select(F.explode(F.array(*[context(k) for k in range(s.depth + 1)])).alias("context"), F.col("run").bitwiseAND(F.lit(255)).alias("next"), "n")
     summed = parts.groupBy("context", "next").agg(F.sum("n").alias("n")).groupBy("context").agg(
         F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("after")  # at most 256
-    ).where(F.col("total") >= s.min_share * total)
+    ).where((F.col("total") >= least_count(total, s)) | (F.col("context") == 0))
     table = summed.select("context", F.inline("after")).toArrow()
     return _automaton(table["context"].to_numpy(), table["next"].to_numpy(), table["n"].to_numpy(), s)
 
 
+def _size(context: np.ndarray) -> np.ndarray:
+    return context >> TAG
+
+
+def _last(context: np.ndarray, k: np.ndarray | int) -> np.ndarray:
+    """The last k bytes of each context, as a context."""
+    return context & ((1 << 8 * k) - 1) | k << TAG
+
+
+def _without_last(context: np.ndarray) -> np.ndarray:
+    k = _size(context) - 1
+    return (context & (1 << TAG) - 1) >> 8 | k << TAG
+
+
+def _find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Each value's place in the sorted array ``among``, -1 where it is missing."""
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return np.where(among[at] == values, at, -1)
+
+
 def _automaton(context: np.ndarray, following: np.ndarray, n: np.ndarray, s: TreeSettings) -> Automaton:
-    used = np.unique(np.concatenate([following, [START, END[0]]]))
-    # Bytes never seen in training share the last column.
-    symbol = np.full(256, len(used), np.int64)
-    symbol[used] = np.arange(len(used))
-    width = len(used) + 1
-    contexts, row = np.unique(context, return_inverse=True)
-    counts = np.zeros((len(contexts), width))
-    np.add.at(counts, (row, symbol[following]), n)
-    place = {int(c): i for i, c in enumerate(contexts)}
-    total = max(n[context >> 48 == 0].sum(), 1)
-    shorter = lambda c: c & (1 << 8 * ((c >> 48) - 1)) - 1 | (c >> 48) - 1 << 48
-
-    smooth: dict[int, np.ndarray] = {}
-    root = np.ones(width) / width
-    if 0 in place:
-        root = (counts[place[0]] + s.smoothing * root) / (counts[place[0]].sum() + s.smoothing)
-    smooth[0] = root
-    suffix: dict[int, int] = {0: 0}  # a context's longest kept suffix, itself if kept
-    for c in sorted(place):  # shorter contexts have smaller numbers
-        if c == 0:
+    # The root has a cell for every byte, so that any text can be scored.
+    context = np.concatenate([context, np.zeros(256, np.int64)])
+    following, n = np.concatenate([following, np.arange(256)]), np.concatenate([n, np.zeros(256, np.int64)])
+    order = np.lexsort((-n, following, context))
+    context, following, n = context[order], following[order].astype(np.int64), n[order].astype(float)
+    once = np.concatenate([[True], (context[1:] != context[:-1]) | (following[1:] != following[:-1])])
+    context, following, n = context[once], following[once], n[once]
+    contexts, begin, row = np.unique(context, return_index=True, return_inverse=True)
+    totals = np.add.reduceat(n, begin)
+    keys = row * 256 + following  # ascending
+
+    # START is never predicted, so the other 255 bytes share all probability.
+    p = np.where(following == START, 1.0, (n + s.smoothing / 255) / (totals[0] + s.smoothing))
+    kept = np.arange(len(contexts))  # each context's longest kept suffix, itself if kept
+    bounds = np.searchsorted(_size(contexts), np.arange(s.depth + 2))
+    cell_bounds = np.append(begin, len(n))[bounds]
+    for k in range(1, s.depth + 1):  # all contexts of one length at a time
+        here, cells = slice(bounds[k], bounds[k + 1]), slice(cell_bounds[k], cell_bounds[k + 1])
+        if bounds[k] == bounds[k + 1]:
             continue
-        parent = suffix.get(shorter(c), 0)
-        row = counts[place[c]]
-        p = (row + s.smoothing * smooth[parent]) / (row.sum() + s.smoothing)
-        gain = row.sum() * float((p * np.log(p / smooth[parent])).sum())
-        if gain >= s.min_gain * total:
-            smooth[c], suffix[c] = p, c
-        else:
-            suffix[c] = parent
+        # A byte seen after a context was seen after each of its suffixes, and those occur as often or more.
+        parent = kept[_find(_last(contexts[here], k - 1), contexts)]
+        which = row[cells] - bounds[k]
+        before = p[np.searchsorted(keys, parent[which] * 256 + following[cells])]
+        weight = totals[here] + s.smoothing
+        now = (n[cells] + s.smoothing * before) / weight[which]
+        unseen = 1 - np.bincount(which, before, len(parent))
+        share = s.smoothing / weight
+        gain = np.bincount(which, now * np.log(now / before), len(parent)) + share * np.log(share) * np.maximum(unseen, 0)
+        kept[here] = np.where(totals[here] * gain >= s.min_gain, kept[here], parent)
+        p[cells] = now
+
+    own = kept == np.arange(len(contexts))
     # Beginnings of kept contexts are states too, or the automaton would forget them half way.
-    states = {c >> 8 * cut & (1 << 8 * ((c >> 48) - cut)) - 1 | (c >> 48) - cut << 48 for c in smooth for cut in range((c >> 48) + 1)}
-    number = {c: i for i, c in enumerate(sorted(states))}
-
-    def longest(c: int, among: dict) -> int:
-        while c not in among:
-            c = shorter(c)
-        return c
-
-    logp = np.empty((len(number), width), np.float32)
-    step = np.zeros((len(number), width), np.int32)
-    longer: dict[int, list[int]] = {}
-    for c in number:
-        if c:
-            longer.setdefault(c >> 8 & (1 << 8 * ((c >> 48) - 1)) - 1 | (c >> 48) - 1 << 48, []).append(c)
-    for c, i in number.items():  # in order of length: what follows a state's suffix is known before the state's own
-        logp[i] = np.log10(smooth[longest(c, smooth)])
-        if c:
-            step[i] = step[number[longest(shorter(c), number)]]
-        for after in longer.get(c, ()):
-            step[i, symbol[after & 255]] = number[after]
-    logp[:, -1] -= log10(256 - len(used))
-    return Automaton(symbol, step, logp, s.depth)
+    states = grown = contexts[own]
+    while len(grown := np.unique(_without_last(grown[_size(grown) > 0]))):
+        states = np.union1d(states, grown)
+    at = _find(states, contexts)
+
+    def longest(wanted: np.ndarray) -> np.ndarray:
+        """The state that is the longest suffix of each context."""
+        found = _find(wanted, states)
+        while len(left := np.flatnonzero(found < 0)):
+            wanted = wanted.copy()
+            wanted[left] = _last(wanted[left], _size(wanted[left]) - 1)
+            found[left] = _find(wanted[left], states)
+        return found
+
+    shorter = np.zeros(len(states), np.int64)
+    shorter[1:] = longest(_last(states[1:], _size(states[1:]) - 1))
+    # A state that is no kept context needs cells only where a longer state follows.
+    state = _find(contexts, states)[row]
+    size = _size(context)
+    deeper = np.minimum(size + 1, s.depth)
+    after = (context & (1 << 8 * (s.depth - 1)) - 1) << 8 | following
+    after = after & (1 << 8 * deeper) - 1 | deeper << TAG
+    use = (state >= 0) & (own[row] | (size < s.depth) & (_find(after, states) >= 0))
+    state, following, row = state[use], following[use], row[use]
+    cell_p = np.where(own[row], p[use], p[np.searchsorted(keys, kept[row] * 256 + following)])
+    seen = np.zeros(4 * len(states), np.uint64)
+    np.bitwise_or.at(seen, 4 * state + (following >> 6), np.uint64(1) << (following & 63).astype(np.uint64))
+    count = np.bitwise_count(seen).astype(np.int64)
+    backoff = np.where(own[at], np.log10(s.smoothing / (totals[at] + s.smoothing)), 0.0)
+    return Automaton(seen, np.cumsum(count) - count, np.log10(cell_p).astype(np.float32), longest(after[use]), shorter, backoff, s.depth)
 
 
 def score_texts(docs: DataFrame, training: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:

@@ -182,7 +182,7 @@ def test_classifier_and_mix_on_unseen_rows(spark, empty):
 
 
 def test_word_scores_are_exact_and_the_tree_follows_longest_suffixes(docs, empty):
-    settings = suffix_tree.TreeSettings(frequent_words=12, min_share=1e-3, min_gain=1e-5)
+    settings = suffix_tree.TreeSettings(frequent_words=12, contexts=1_000)
     train = F.coalesce(F.col("doc_id") % 4 != 0, F.lit(False))
     tokens = lambda t: [*(t or "").encode().lower().split(), b"\n"]
     seen = Counter(w for r in docs.where(train).collect() for w in tokens(r.text))
@@ -192,13 +192,45 @@ def test_word_scores_are_exact_and_the_tree_follows_longest_suffixes(docs, empty
     assert sorted((r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == want
     assert all(r.train_tokens == n and r.score < 0 for r in got)
     assert suffix_tree.score_texts(empty, train, settings).count() == 0
-    tree = suffix_tree.grow_tree(suffix_tree.count_runs(docs, settings.depth), settings)
-    long = b" ".join(suffix_tree.fold(texts()[-1][1].encode()))  # longer than a segment: cutting it must not change its score
-    state, total = 0, 0.0
-    for b in b"\x01" * settings.depth + long + b"\n":
-        total += float(tree.logp[state, tree.symbol[b]]) * (b != 1)
-        state = tree.step[state, tree.symbol[b]]
-    assert tree.scores([long, b""])[0] == pytest.approx(total, rel=1e-5)
+
+
+@pytest.mark.parametrize("contexts", [1_000, 500_000])
+def test_suffix_tree_scores_match_a_plain_tree(docs, contexts):
+    settings = suffix_tree.TreeSettings(contexts=contexts)
+    depth, smoothing = settings.depth, settings.smoothing
+    fold = lambda t: b" ".join((t or "").encode().lower().split())
+    follow, total = {}, 0
+    for r in docs.collect():
+        line = b"\x01" * depth + fold(r.text) + b"\n"
+        for i in range(depth, len(line)):
+            total += 1
+            for k in range(depth + 1):
+                follow.setdefault(line[i - k : i], Counter())[line[i]] += 1
+    others = [b for b in range(256) if b != 1]
+    kept = {b"": np.array([(follow[b""][b] + smoothing / 255) / (total + smoothing) for b in others])}
+    longest = lambda c: next(c[i:] for i in range(len(c) + 1) if c[i:] in kept)
+    for c in sorted(follow, key=len)[1:]:
+        n = follow[c].total()
+        if n >= suffix_tree.least_count(total, settings):
+            before = kept[longest(c)]
+            p = (np.array([follow[c][b] for b in others]) + smoothing * before) / (n + smoothing)
+            if n * (p * np.log(p / before)).sum() >= settings.min_gain:
+                kept[c] = p
+    assert max(map(len, kept)) == depth and all(p.sum() == pytest.approx(1) for p in kept.values())
+
+    tree = suffix_tree.grow_tree(suffix_tree.count_runs(docs, depth), settings)
+    # The last of these is longer than a segment; the others hold bytes and contexts that were never seen.
+    asked = [b"", b"zebra ~ qq", b"the river \xff\x80 the", b"stone", fold(texts()[-1][1])]
+    for text, score in zip(asked, tree.scores(asked), strict=True):
+        line = b"\x01" * depth + text + b"\n"
+        want = sum(log10(kept[longest(line[i - depth : i])][others.index(line[i])]) for i in range(depth, len(line)))
+        assert score == pytest.approx(want, rel=1e-5)
+
+
+def test_suffix_tree_grows_with_the_corpus():
+    sizes = [10.0**k for k in range(7, 15)]
+    tested = [n / suffix_tree.least_count(n, suffix_tree.TreeSettings()) for n in sizes]
+    assert all(1.5 < b / a < 2 for a, b in zip(tested, tested[1:], strict=False))
 
 
 def test_personal_data_is_found_and_masked(spark, docs, empty):
