@@ -42,16 +42,17 @@ START = 1  # stands before a text; folded texts do not hold it
 CHUNK_BYTES = 4 << 20
 SEGMENT = 256
 TAG = 56  # a context's length stands above its up to seven bytes
+TAIL = 4  # contexts of so many bytes or more are counted where their last bytes send them, shorter ones from those
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """At most contexts * (positions / 1e6) ** growth contexts of each length are tested; min_gain is in nats over all of a context's positions."""
 
-    depth: int = 7  # at most 7, so that a context and the byte after it fill a bigint
+    depth: int = 7  # 4 to 7: a context and the byte after it fill a bigint
     contexts: float = 500_000
     growth: float = 0.25
-    min_gain: float = 2.0
+    min_gain: float = 8.0
     smoothing: float = 2.0
     frequent_words: int = 200_000
     word_smoothing: float = 0.1
@@ -88,7 +89,13 @@ def _stream(texts: list[bytes], depth: int) -> np.ndarray:
 
 
 def count_runs(texts: DataFrame, depth: int) -> DataFrame:
-    """(run, n): every run of depth + 1 bytes, its last byte the lowest of a bigint."""
+    """(run, n): every run of depth + 1 bytes, counted within tasks.
+
+    The bytes of a run's context stand from the highest of a bigint down, the
+    latest first, and the byte after it is the lowest. Runs in ascending order thus
+    have all contexts with the same ending side by side.
+    """
+    rows = lambda runs, n: pa.RecordBatch.from_arrays([pa.array((runs >> 8 & (1 << TAG) - 1).byteswap() | runs & 255), pa.array(n)], names=["run", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, n = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -119,11 +126,61 @@ def count_runs(texts: DataFrame, depth: int) -> DataFrame:
             if held:
                 add(held)
             if len(runs) > 4_000_000:
-                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(n)], names=["run", "n"])
+                yield rows(runs, n)
                 runs, n = np.empty(0, np.int64), np.empty(0, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(n)], names=["run", "n"])
+        yield rows(runs, n)
+
+    return texts.select("text").mapInArrow(count, "run bigint, n bigint")
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys of an ascending array, and the sum of each one's counts."""
+    if not len(keys):
+        return keys, n
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(n, first)
+
+
+def count_contexts(runs: DataFrame, least: float, depth: int) -> DataFrame:
+    """(context, next, n, total): every context of TAIL bytes, and the longer ones that occur ``least`` times or more.
+
+    Runs meet where the last TAIL bytes of their contexts send them. A task holds
+    those of one such ending at a time, of which there are at most as many as
+    there are different strings of depth + 1 - TAIL bytes.
+    """
+
+    def contexts(run: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for k in range(TAIL, depth + 1):
+            if not len(run):
+                return
+            ending = run >> 8 * (8 - k)
+            group = np.cumsum(np.concatenate([[False], ending[1:] != ending[:-1]]))
+            total = np.bincount(group, n).astype(np.int64)
+            if k > TAIL:  # what is too rare here is too rare with more bytes before it
+                use = total[group] >= least
+                run, n, group = run[use], n[use], group[use]
+            cell = group << 8 | run & 255
+            order = np.argsort(cell, kind="stable")
+            cell, count = _summed(cell[order], n[order])
+            start = np.searchsorted(group, cell >> 8)
+            context = (run[start] & -(1 << 8 * (8 - k))).byteswap() | k << TAG
+            yield pa.RecordBatch.from_arrays([pa.array(context), pa.array((cell & 255).astype(np.int16)), pa.array(count), pa.array(total[cell >> 8])], names=["context", "next", "n", "total"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
+        join = lambda: _summed(*map(np.concatenate, zip(*held, strict=True)))
+        for batch in batches:
+            held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+            size += batch.num_rows
+            if size > 1 << 20:
+                run, n = join()
+                done = np.searchsorted(run >> 8 * (8 - TAIL), run[-1] >> 8 * (8 - TAIL))
+                yield from contexts(run[:done], n[:done])
+                held, size = [(run[done:], n[done:])], 0
+        yield from contexts(*join())
 
-    return texts.select("text").mapInArrow(count, "run bigint, n bigint").repartition("run").groupBy("run").agg(F.sum("n").alias("n"))
+    dealt = runs.repartition(F.shiftright("run", 8 * (8 - TAIL))).sortWithinPartitions("run")
+    return dealt.mapInArrow(count, "context bigint, next smallint, n bigint, total bigint")
 
 
 @dataclass
@@ -207,17 +264,17 @@ def least_count(total: int, settings: TreeSettings) -> float:
     return max(2.0, total / (settings.contexts * (total / 1e6) ** settings.growth)) if total else 2.0
 
 
-def grow_tree(runs: DataFrame, settings: TreeSettings = TreeSettings()) -> Automaton:
-    """The automaton of the suffix tree over counted runs."""
+def grow_tree(texts: DataFrame, positions: int, settings: TreeSettings = TreeSettings()) -> Automaton:
+    """The automaton of the suffix tree over the column text, which has about so many bytes to predict."""
     s = settings
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    # A context of k bytes, tagged with k, and the byte after it.
-    context = lambda k: F.shiftright("run", 8).bitwiseAND(F.lit((1 << 8 * k) - 1)).bitwiseOR(F.lit(k << TAG))
-    parts = runs.select(F.explode(F.array(*[context(k) for k in range(s.depth + 1)])).alias("context"), F.col("run").bitwiseAND(F.lit(255)).alias("next"), "n")
-    summed = parts.groupBy("context", "next").agg(F.sum("n").alias("n")).groupBy("context").agg(
+    least = least_count(positions, s)
+    counted = count_contexts(count_runs(texts, s.depth), least, s.depth).checkpoint()
+    shorter = F.array(*[F.col("context").bitwiseAND(F.lit((1 << 8 * k) - 1)).bitwiseOR(F.lit(k << TAG)) for k in range(TAIL)])
+    short = counted.where(F.shiftright("context", TAG) == TAIL).select(F.explode(shorter).alias("context"), "next", "n")
+    short = short.groupBy("context", "next").agg(F.sum("n").alias("n")).groupBy("context").agg(
         F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("after")  # at most 256
-    ).where((F.col("total") >= least_count(total, s)) | (F.col("context") == 0))
-    table = summed.select("context", F.inline("after")).toArrow()
+    ).where((F.col("total") >= least) | (F.col("context") == 0)).select("context", F.inline("after"))
+    table = short.union(counted.where(F.col("total") >= least).select("context", "next", "n")).toArrow()
     return _automaton(table["context"].to_numpy(), table["next"].to_numpy(), table["n"].to_numpy(), s)
 
 
@@ -323,7 +380,9 @@ def score_texts(docs: DataFrame, training: Column, settings: TreeSettings = Tree
     listed = most_frequent(words.where(F.octet_length("word") <= 64), "n", s.frequent_words).toArrow()
     frequent = dict(zip(listed["word"].to_pylist(), listed["n"].to_pylist(), strict=True))
     below = log10(total + s.word_smoothing * (different + 1))
-    tree = grow_tree(count_runs(texts, s.depth).checkpoint(), s)
+    # Each word is followed by one byte, a space or the end.
+    positions = words.where(F.col("word") != F.lit(END)).agg(F.sum(F.col("n") * (F.octet_length("word") + 1))).first()[0] or 0
+    tree = grow_tree(texts, positions, s)
     shared = docs.sparkSession.sparkContext.broadcast((frequent, tree))
     kinds = pa.schema([
         ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("sum", pa.float64()), ("score", pa.float64()),

@@ -194,7 +194,7 @@ def test_word_scores_are_exact_and_the_tree_follows_longest_suffixes(docs, empty
     assert suffix_tree.score_texts(empty, train, settings).count() == 0
 
 
-@pytest.mark.parametrize("contexts", [1_000, 500_000])
+@pytest.mark.parametrize("contexts", [10, 1_000, 500_000])
 def test_suffix_tree_scores_match_a_plain_tree(docs, contexts):
     settings = suffix_tree.TreeSettings(contexts=contexts)
     depth, smoothing = settings.depth, settings.smoothing
@@ -216,9 +216,9 @@ def test_suffix_tree_scores_match_a_plain_tree(docs, contexts):
             p = (np.array([follow[c][b] for b in others]) + smoothing * before) / (n + smoothing)
             if n * (p * np.log(p / before)).sum() >= settings.min_gain:
                 kept[c] = p
-    assert max(map(len, kept)) == depth and all(p.sum() == pytest.approx(1) for p in kept.values())
+    assert (max(map(len, kept)) == depth or contexts == 10) and all(p.sum() == pytest.approx(1) for p in kept.values())
 
-    tree = suffix_tree.grow_tree(suffix_tree.count_runs(docs, depth), settings)
+    tree = suffix_tree.grow_tree(docs, total, settings)
     # The last of these is longer than a segment; the others hold bytes and contexts that were never seen.
     asked = [b"", b"zebra ~ qq", b"the river \xff\x80 the", b"stone", fold(texts()[-1][1])]
     for text, score in zip(asked, tree.scores(asked), strict=True):
