@@ -50,7 +50,7 @@ class TreeSettings:
     """At most contexts * (positions / 1e6) ** growth contexts of each length are tested; min_gain is in nats over all of a context's positions."""
 
     depth: int = 7  # 4 to 7: a context and the byte after it fill a bigint
-    contexts: float = 500_000
+    contexts: float = 200_000
     growth: float = 0.25
     min_gain: float = 8.0
     smoothing: float = 2.0
@@ -300,15 +300,16 @@ def _find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 def _automaton(context: np.ndarray, following: np.ndarray, n: np.ndarray, s: TreeSettings) -> Automaton:
     # The root has a cell for every byte, so that any text can be scored.
-    context = np.concatenate([context, np.zeros(256, np.int64)])
-    following, n = np.concatenate([following, np.arange(256)]), np.concatenate([n, np.zeros(256, np.int64)])
-    order = np.lexsort((-n, following, context))
-    context, following, n = context[order], following[order].astype(np.int64), n[order].astype(float)
-    once = np.concatenate([[True], (context[1:] != context[:-1]) | (following[1:] != following[:-1])])
-    context, following, n = context[once], following[once], n[once]
-    contexts, begin, row = np.unique(context, return_index=True, return_inverse=True)
-    totals = np.add.reduceat(n, begin)
-    keys = row * 256 + following  # ascending
+    new = np.setdiff1d(np.arange(256), following[context == 0])
+    context, following, n = (np.concatenate(pair) for pair in ((context, 0 * new), (following, new.astype(np.int16)), (n, 0 * new)))
+    order = np.lexsort((following, context))
+    context, following, n = context[order], following[order], n[order]
+    del order
+    begin = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
+    contexts, totals = context[begin], np.add.reduceat(n, begin)
+    del context
+    row = np.repeat(np.arange(len(begin), dtype=np.int32), np.diff(np.append(begin, len(n))))
+    keys = row.astype(np.int64) << 8 | following  # ascending
 
     # START is never predicted, so the other 255 bytes share all probability.
     p = np.where(following == START, 1.0, (n + s.smoothing / 255) / (totals[0] + s.smoothing))
@@ -322,7 +323,7 @@ def _automaton(context: np.ndarray, following: np.ndarray, n: np.ndarray, s: Tre
         # A byte seen after a context was seen after each of its suffixes, and those occur as often or more.
         parent = kept[_find(_last(contexts[here], k - 1), contexts)]
         which = row[cells] - bounds[k]
-        before = p[np.searchsorted(keys, parent[which] * 256 + following[cells])]
+        before = p[np.searchsorted(keys, parent[which] << 8 | following[cells])]
         weight = totals[here] + s.smoothing
         now = (n[cells] + s.smoothing * before) / weight[which]
         unseen = 1 - np.bincount(which, before, len(parent))
@@ -350,19 +351,20 @@ def _automaton(context: np.ndarray, following: np.ndarray, n: np.ndarray, s: Tre
     shorter = np.zeros(len(states), np.int64)
     shorter[1:] = longest(_last(states[1:], _size(states[1:]) - 1))
     # A state that is no kept context needs cells only where a longer state follows.
-    state = _find(contexts, states)[row]
-    size = _size(context)
+    number = _find(contexts, states)
+    use = np.flatnonzero(number[row] >= 0)
+    row, following, state, cell_p = row[use], following[use].astype(np.int64), number[row[use]], p[use]
+    size = _size(contexts)[row]
     deeper = np.minimum(size + 1, s.depth)
-    after = (context & (1 << 8 * (s.depth - 1)) - 1) << 8 | following
-    after = after & (1 << 8 * deeper) - 1 | deeper << TAG
-    use = (state >= 0) & (own[row] | (size < s.depth) & (_find(after, states) >= 0))
-    state, following, row = state[use], following[use], row[use]
-    cell_p = np.where(own[row], p[use], p[np.searchsorted(keys, kept[row] * 256 + following)])
+    after = ((contexts[row] & (1 << 8 * (s.depth - 1)) - 1) << 8 | following) & (1 << 8 * deeper) - 1 | deeper << TAG
+    use = own[row] | (size < s.depth) & (_find(after, states) >= 0)
+    row, following, state, cell_p, after = row[use], following[use], state[use], cell_p[use], after[use]
+    cell_p = np.where(own[row], cell_p, p[np.searchsorted(keys, kept[row] << 8 | following)])
     seen = np.zeros(4 * len(states), np.uint64)
     np.bitwise_or.at(seen, 4 * state + (following >> 6), np.uint64(1) << (following & 63).astype(np.uint64))
     count = np.bitwise_count(seen).astype(np.int64)
     backoff = np.where(own[at], np.log10(s.smoothing / (totals[at] + s.smoothing)), 0.0)
-    return Automaton(seen, np.cumsum(count) - count, np.log10(cell_p).astype(np.float32), longest(after[use]), shorter, backoff, s.depth)
+    return Automaton(seen, np.cumsum(count) - count, np.log10(cell_p).astype(np.float32), longest(after), shorter, backoff, s.depth)
 
 
 def score_texts(docs: DataFrame, training: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
