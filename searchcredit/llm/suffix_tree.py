@@ -88,6 +88,14 @@ def _stream(texts: list[bytes], depth: int) -> np.ndarray:
     return np.frombuffer(b"".join(start + t.replace(b"\x01", b"\x02") + END for t in texts), np.uint8)
 
 
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys of an ascending array, and the sum of each one's counts."""
+    if not len(keys):
+        return keys, n
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(n, first)
+
+
 def count_runs(texts: DataFrame, depth: int) -> DataFrame:
     """(run, n): every run of depth + 1 bytes, counted within tasks.
 
@@ -95,52 +103,46 @@ def count_runs(texts: DataFrame, depth: int) -> DataFrame:
     latest first, and the byte after it is the lowest. Runs in ascending order thus
     have all contexts with the same ending side by side.
     """
-    rows = lambda runs, n: pa.RecordBatch.from_arrays([pa.array((runs >> 8 & (1 << TAG) - 1).byteswap() | runs & 255), pa.array(n)], names=["run", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, n = np.empty(0, np.int64), np.empty(0, np.int64)
-
-        def add(texts: list[bytes]) -> None:
-            nonlocal runs, n
-            b = _stream(texts, depth).astype(np.int64)
-            code = b[: len(b) - depth].copy()
-            for k in range(1, depth + 1):
-                code <<= 8
-                code |= b[k : len(b) - depth + k]
-            code = np.sort(code[b[depth:] != START])
-            first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
-            both, weight = np.concatenate([runs, code[first]]), np.concatenate([n, np.diff(np.append(first, len(code)))])
-            order = np.argsort(both, kind="stable")
-            both, weight = both[order], weight[order]
-            first = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]]))
-            runs, n = both[first], np.add.reduceat(weight, first)
+    def chunk(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        b = _stream(texts, depth)
+        code = b[: len(b) - depth].astype(np.int64)
+        for k in range(1, depth + 1):
+            code <<= 8
+            code |= b[k : len(b) - depth + k]
+        code = code[b[depth:] != START]
+        code.sort()
+        return _summed(code, np.ones(len(code), np.int64))
+
+    def merged(chunks: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        runs, n = map(np.concatenate, zip(*chunks, strict=True))
+        chunks.clear()  # their memory is needed here
+        order = np.argsort(runs, kind="stable")  # quick on stretches in order
+        runs, n = runs[order], n[order]
+        return _summed(runs, n)
+
+    def rows(runs: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array((runs >> 8 & (1 << TAG) - 1).byteswap() | runs & 255), pa.array(n)], names=["run", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks, held, size = [], [], 0
         for batch in batches:
-            held, size = [], 0
             for text in utf8_rows(batch.column(0)):
                 held.append(b" ".join(fold(text)))
-                size += len(text or b"")
-                if size > CHUNK_BYTES:
-                    add(held)
+                size += len(held[-1])
+                if size > CHUNK_BYTES // 2:
+                    chunks.append(chunk(held))
                     held, size = [], 0
-            if held:
-                add(held)
-            if len(runs) > 4_000_000:
-                yield rows(runs, n)
-                runs, n = np.empty(0, np.int64), np.empty(0, np.int64)
-        yield rows(runs, n)
+                    if sum(len(runs) for runs, _ in chunks) > 4_000_000:
+                        chunks = [merged(chunks)]
+                        if len(chunks[0][0]) > 3_000_000:
+                            yield rows(*chunks.pop())
+        chunks.append(chunk(held))
+        yield rows(*merged(chunks))
 
     return texts.select("text").mapInArrow(count, "run bigint, n bigint")
 
 
-def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different keys of an ascending array, and the sum of each one's counts."""
-    if not len(keys):
-        return keys, n
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(n, first)
-
-
 def count_contexts(runs: DataFrame, least: float, depth: int) -> DataFrame:
     """(context, next, n, total): every context of TAIL bytes, and the longer ones that occur ``least`` times or more.
 
