@@ -50,7 +50,7 @@ class TreeSettings:
     """At most contexts * (positions / 1e6) ** growth contexts of each length are tested; min_gain is in nats over all of a context's positions."""
 
     depth: int = 7  # 4 to 7: a context and the byte after it fill a bigint
-    contexts: float = 200_000
+    contexts: float = 500_000
     growth: float = 0.25
     min_gain: float = 8.0
     smoothing: float = 2.0
@@ -277,7 +277,9 @@ def grow_tree(texts: DataFrame, positions: int, settings: TreeSettings = TreeSet
         F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("after")  # at most 256
     ).where((F.col("total") >= least) | (F.col("context") == 0)).select("context", F.inline("after"))
     table = short.union(counted.where(F.col("total") >= least).select("context", "next", "n")).toArrow()
-    return _automaton(table["context"].to_numpy(), table["next"].to_numpy(), table["n"].to_numpy(), s)
+    columns = [table[name].to_numpy() for name in ("context", "next", "n")]
+    del table
+    return _automaton(columns, s)
 
 
 def _size(context: np.ndarray) -> np.ndarray:
@@ -300,7 +302,9 @@ def _find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return np.where(among[at] == values, at, -1)
 
 
-def _automaton(context: np.ndarray, following: np.ndarray, n: np.ndarray, s: TreeSettings) -> Automaton:
+def _automaton(columns: list[np.ndarray], s: TreeSettings) -> Automaton:
+    """The automaton of counted (context, next byte, n); takes the columns out of their list, to free them early."""
+    n, following, context = columns.pop(), columns.pop(), columns.pop()
     # The root has a cell for every byte, so that any text can be scored.
     new = np.setdiff1d(np.arange(256), following[context == 0])
     context, following, n = (np.concatenate(pair) for pair in ((context, 0 * new), (following, new.astype(np.int16)), (n, 0 * new)))
