@@ -11,7 +11,7 @@ of text run through it side by side.
 The count that a context needs rises more slowly than the corpus, so the tree
 keeps growing. The tasks hold it whole: of each length at most ``contexts`` times
 the fourth root of the corpus in megabytes are tested, 100 times as many for 100
-TB as for 1 MB, and a kept one takes about 150 bytes.
+TB as for 1 MB, and a kept one takes about 180 bytes.
 
 Beside the tree's score every text gets a plain word-frequency score. Frequent
 words, a list of bounded size, are looked up in the tasks; the counts of all
