@@ -3,7 +3,9 @@
 The tree predicts each byte of a text from the longest suffix of the bytes before
 it that it keeps as a context. All byte runs of the training texts are counted by
 Spark. A context is tested if it occurs often enough, and kept if its next-byte
-distribution diverges enough from that of its own longest kept suffix.
+distribution diverges enough from that of its own longest kept suffix. Short
+contexts are tested first; the tasks test all longer ones against those, so that
+only kept ones reach the driver.
 Distributions are smoothed with those of the shorter context. For scoring, the
 tree becomes an automaton whose states are the kept contexts, and many stretches
 of text run through it side by side.
@@ -31,6 +33,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +45,9 @@ START = 1  # stands before a text; folded texts do not hold it
 CHUNK_BYTES = 4 << 20
 SEGMENT = 256
 TAG = 56  # a context's length stands above its up to seven bytes
-TAIL = 4  # contexts of so many bytes or more are counted where their last bytes send them, shorter ones from those
+TAIL = 4  # contexts of up to so many bytes are tested first; longer ones where their last bytes send them
+RANGE_POSITIONS = 4_000_000
+PACKED_RUNS = 4_096
 
 
 @dataclass(frozen=True)
@@ -89,100 +94,195 @@ def _stream(texts: list[bytes], depth: int) -> np.ndarray:
 
 
 def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different keys of an ascending array, and the sum of each one's counts."""
+    """Different keys in ascending order, and the sum of each one's counts."""
     if not len(keys):
         return keys, n
+    order = np.argsort(keys, kind="stable")  # quick on stretches in order
+    keys, n = keys[order], n[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     return keys[first], np.add.reduceat(n, first)
 
 
-def count_runs(texts: DataFrame, depth: int) -> DataFrame:
-    """(run, n): every run of depth + 1 bytes, counted within tasks.
+def _runs(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every run of depth + 1 bytes with its count, in a few ascending arrays.
 
-    The bytes of a run's context stand from the highest of a bigint down, the
-    latest first, and the byte after it is the lowest. Runs in ascending order thus
-    have all contexts with the same ending side by side.
+    The bytes of a run's context stand from the highest of eight down, the latest
+    first, and the byte after it is the lowest. Runs in ascending order thus have
+    all contexts with the same ending side by side.
     """
 
     def chunk(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         b = _stream(texts, depth)
-        code = b[: len(b) - depth].astype(np.int64)
+        run = b[depth:].astype(np.uint64)
         for k in range(1, depth + 1):
-            code <<= 8
-            code |= b[k : len(b) - depth + k]
-        code = code[b[depth:] != START]
-        code.sort()
-        return _summed(code, np.ones(len(code), np.int64))
+            run |= b[depth - k : len(b) - k].astype(np.uint64) << np.uint64(8 * (8 - k))
+        run = run[b[depth:] != START]
+        run.sort()
+        first = np.flatnonzero(np.concatenate([[True], run[1:] != run[:-1]]))
+        return run[first], np.diff(np.append(first, len(run)))
 
-    def merged(chunks: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    def merged() -> tuple[np.ndarray, np.ndarray]:
         runs, n = map(np.concatenate, zip(*chunks, strict=True))
         chunks.clear()  # their memory is needed here
-        order = np.argsort(runs, kind="stable")  # quick on stretches in order
-        runs, n = runs[order], n[order]
         return _summed(runs, n)
 
-    def rows(runs: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array((runs >> 8 & (1 << TAG) - 1).byteswap() | runs & 255), pa.array(n)], names=["run", "n"])
+    chunks, held, size = [], [], 0
+    for batch in batches:
+        for text in utf8_rows(batch.column(0)):
+            held.append(b" ".join(fold(text)))
+            size += len(held[-1])
+            if size > CHUNK_BYTES // 2:
+                chunks.append(chunk(held))
+                held, size = [], 0
+                if sum(len(runs) for runs, _ in chunks) > 4_000_000:
+                    chunks.append(merged())
+                    if len(chunks[0][0]) > 3_000_000:
+                        yield chunks.pop()
+    if held:
+        chunks.append(chunk(held))
+    if chunks:
+        yield merged()
+
+
+def count_short_contexts(texts: DataFrame, least: float) -> DataFrame:
+    """(cell, n): how often each byte follows each context of up to TAIL bytes that occurs ``least`` times or more.
+
+    A cell is a run whose second lowest byte tells the length of its context.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, held, size = [], [], 0
-        for batch in batches:
-            for text in utf8_rows(batch.column(0)):
-                held.append(b" ".join(fold(text)))
-                size += len(held[-1])
-                if size > CHUNK_BYTES // 2:
-                    chunks.append(chunk(held))
-                    held, size = [], 0
-                    if sum(len(runs) for runs, _ in chunks) > 4_000_000:
-                        chunks = [merged(chunks)]
-                        if len(chunks[0][0]) > 3_000_000:
-                            yield rows(*chunks.pop())
-        chunks.append(chunk(held))
-        yield rows(*merged(chunks))
+        for runs, n in _runs(batches, TAIL):
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], names=["run", "n"])
 
-    return texts.select("text").mapInArrow(count, "run bigint, n bigint")
+    runs = texts.select("text").mapInArrow(count, "run bigint, n bigint").repartition("run").groupBy("run").agg(F.sum("n").alias("n"))
+    mask = [(-1 << 8 * (8 - k) if k else 0) | 255 for k in range(TAIL + 1)]
+    cells = F.array(*[F.col("run").bitwiseAND(F.lit(m)).bitwiseOR(F.lit(k << 8)) for k, m in enumerate(mask)])
+    cells = runs.select(F.explode(cells).alias("cell"), "n").groupBy("cell").agg(F.sum("n").alias("n"))
+    return cells.groupBy(F.shiftright("cell", 8).alias("context")).agg(
+        F.sum("n").alias("total"), F.collect_list(F.struct("cell", "n")).alias("cells")  # at most 256
+    ).where((F.col("total") >= least) | (F.col("context") == 0)).select(F.inline("cells"))
 
 
-def count_contexts(runs: DataFrame, least: float, depth: int) -> DataFrame:
-    """(context, next, n, total): every context of TAIL bytes, and the longer ones that occur ``least`` times or more.
+@dataclass
+class Level:
+    """Contexts of one length: what is kept of them, and the probabilities that longer ones are tested against.
 
-    Runs meet where the last TAIL bytes of their contexts send them. A task holds
-    those of one such ending at a time, of which there are at most as many as
-    there are different strings of depth + 1 - TAIL bytes.
+    A cell is a context, latest byte first, and the byte after it. ``p`` is
+    the probability of each cell by the longest kept suffix of its context, and
+    ``kept`` tells whether that is the context itself.
     """
 
-    def contexts(run: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for k in range(TAIL, depth + 1):
-            if not len(run):
+    length: int
+    cells: np.ndarray
+    p: np.ndarray
+    total: np.ndarray
+    kept: np.ndarray
+
+    def rows(self) -> pa.Table:
+        """(context, total, next, p) of each kept context, the last two with one entry for each byte seen after it."""
+        cells, p, total = self.cells[self.kept], self.p[self.kept].astype(np.float32), self.total[self.kept]
+        context = cells >> np.uint64(8)
+        first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])[: len(cells)])
+        ends = np.append(first, len(cells)).astype(np.int32)
+        packed = lambda data, width: pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(width * ends), pa.py_buffer(data.tobytes())])
+        # The highest of the context's bytes is its latest, which comes to stand lowest.
+        latest_low = (context[first] << np.uint64(8 * (8 - self.length)) if self.length else context[first]).byteswap().view(np.int64)
+        return pa.table([pa.array(latest_low | self.length << TAG), pa.array(total[first]), packed(cells.astype(np.uint8), 1), packed(p, 4)], names=["context", "total", "next", "p"])
+
+
+def _root(n: np.ndarray, s: TreeSettings) -> Level:
+    """The empty context, with a cell for every byte, so that any text can be scored."""
+    total = n.sum()
+    p = (n + s.smoothing / 255) / (total + s.smoothing)
+    p[START] = 1.0  # never predicted, so the other 255 bytes share all probability
+    return Level(0, np.arange(256, dtype=np.uint64), p, np.full(256, total), np.full(256, True))
+
+
+def _longer(shorter: Level, cells: np.ndarray, n: np.ndarray, s: TreeSettings) -> Level:
+    """The contexts one byte longer, each tested against its longest kept suffix."""
+    context = cells >> np.uint64(8)
+    which = np.cumsum(np.concatenate([[False], context[1:] != context[:-1]])[: len(cells)])
+    total = np.bincount(which, n)
+    # A byte seen after a context was seen after each of its suffixes, and those occur as often or more.
+    before = shorter.p[np.searchsorted(shorter.cells, context >> np.uint64(8) << np.uint64(8) | cells & np.uint64(255))]
+    now = (n + s.smoothing * before) / (total[which] + s.smoothing)
+    unseen, share = 1 - np.bincount(which, before), s.smoothing / (total + s.smoothing)
+    gain = np.bincount(which, now * np.log(now / before)) + share * np.log(share) * np.maximum(unseen, 0)
+    kept = (total * gain >= s.min_gain)[which]
+    return Level(shorter.length + 1, cells, np.where(kept, now, before), total[which].astype(np.int64), kept)
+
+
+def _pack(runs: np.ndarray, n: np.ndarray) -> bytes:
+    """Ascending runs and their counts, as compressed differences."""
+    steps = np.diff(runs, prepend=np.uint64(0))
+    return pa.compress(np.concatenate([steps, n.astype(np.uint64)]).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    raw = pa.decompress(packed, 16 * size, "zstd", asbytes=True)
+    values = np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(values[:size], dtype=np.uint64), values[size:].astype(np.int64)
+
+
+def keep_long_contexts(texts: DataFrame, short: Level, least: float, s: TreeSettings) -> DataFrame:
+    """The rows of all kept contexts longer than TAIL bytes.
+
+    Runs meet where the last TAIL bytes of their contexts send them, packed into
+    strings. Those endings are dealt into ranges of about as many positions, by
+    the counts in ``short``; endings that are too rare are not sent. A task holds
+    the different runs of one range at a time.
+    """
+    ending, first = np.unique(short.cells >> np.uint64(8), return_index=True)
+    begun = np.cumsum(short.total[first]) - short.total[first]
+    # Packing pays while a string holds many runs, so there are no more than 50,000 ranges.
+    part = begun // max(RANGE_POSITIONS, begun[-1] // 50_000 + 1)
+    cuts = ending[np.flatnonzero(np.diff(part)) + 1] << np.uint64(8 * (8 - TAIL))
+    shared = texts.sparkSession.sparkContext.broadcast((ending, cuts, short))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ending, cuts, _ = shared.value
+        for runs, n in _runs(batches, s.depth):
+            use = _find(runs >> np.uint64(8 * (8 - TAIL)), ending) >= 0
+            runs, n = runs[use], n[use]
+            bounds = np.concatenate([[0], np.searchsorted(runs, cuts), [len(runs)]])
+            pieces = [(r, at, min(at + PACKED_RUNS, end)) for r, (begin, end) in enumerate(zip(bounds, bounds[1:], strict=False)) for at in range(begin, end, PACKED_RUNS)]
+            for i in range(0, len(pieces), 1_000):
+                part, begin, end = zip(*pieces[i : i + 1_000], strict=True)
+                packed = [_pack(runs[a:b], n[a:b]) for a, b in zip(begin, end, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(np.subtract(end, begin), pa.int32()), pa.array(packed, pa.binary())], names=["part", "size", "runs"])
+
+    def grow(runs: np.ndarray, n: np.ndarray, level: Level) -> Iterator[pa.RecordBatch]:
+        for k in range(TAIL + 1, s.depth + 1):
+            context = runs >> np.uint64(8 * (8 - k))
+            group = np.cumsum(np.concatenate([[False], context[1:] != context[:-1]]))
+            # What is too rare here is too rare with more bytes before it.
+            use = np.bincount(group, n)[group] >= least
+            runs, n = runs[use], n[use]
+            if not len(runs):
                 return
-            ending = run >> 8 * (8 - k)
-            group = np.cumsum(np.concatenate([[False], ending[1:] != ending[:-1]]))
-            total = np.bincount(group, n).astype(np.int64)
-            if k > TAIL:  # what is too rare here is too rare with more bytes before it
-                use = total[group] >= least
-                run, n, group = run[use], n[use], group[use]
-            cell = group << 8 | run & 255
-            order = np.argsort(cell, kind="stable")
-            cell, count = _summed(cell[order], n[order])
-            start = np.searchsorted(group, cell >> 8)
-            context = (run[start] & -(1 << 8 * (8 - k))).byteswap() | k << TAG
-            yield pa.RecordBatch.from_arrays([pa.array(context), pa.array((cell & 255).astype(np.int16)), pa.array(count), pa.array(total[cell >> 8])], names=["context", "next", "n", "total"])
+            level = _longer(level, *_summed(context[use] << np.uint64(8) | runs & np.uint64(255), n), s)
+            yield from level.rows().to_batches()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short = shared.value[2]
+        now, held, size = None, [], 0
         join = lambda: _summed(*map(np.concatenate, zip(*held, strict=True)))
         for batch in batches:
-            held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
-            size += batch.num_rows
-            if size > 1 << 20:
-                run, n = join()
-                done = np.searchsorted(run >> 8 * (8 - TAIL), run[-1] >> 8 * (8 - TAIL))
-                yield from contexts(run[:done], n[:done])
-                held, size = [(run[done:], n[done:])], 0
-        yield from contexts(*join())
+            for part, n, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if part != now and held:
+                    yield from grow(*join(), short)
+                    held, size = [], 0
+                now = part
+                held.append(_unpack(packed, n))
+                size += n
+                if size > 4_000_000 and size > 2 * len(held[0][0]):
+                    held = [join()]
+                    size = len(held[0][0])
+        if held:
+            yield from grow(*join(), short)
 
-    dealt = runs.repartition(F.shiftright("run", 8 * (8 - TAIL))).sortWithinPartitions("run")
-    return dealt.mapInArrow(count, "context bigint, next smallint, n bigint, total bigint")
+    sent = texts.select("text").mapInArrow(send, "part int, size int, runs binary")
+    return sent.repartition("part").sortWithinPartitions("part").mapInArrow(receive, "context bigint, total bigint, next binary, p binary")
 
 
 @dataclass
@@ -270,16 +370,19 @@ def grow_tree(texts: DataFrame, positions: int, settings: TreeSettings = TreeSet
     """The automaton of the suffix tree over the column text, which has about so many bytes to predict."""
     s = settings
     least = least_count(positions, s)
-    counted = count_contexts(count_runs(texts, s.depth), least, s.depth).checkpoint()
-    shorter = F.array(*[F.col("context").bitwiseAND(F.lit((1 << 8 * k) - 1)).bitwiseOR(F.lit(k << TAG)) for k in range(TAIL)])
-    short = counted.where(F.shiftright("context", TAG) == TAIL).select(F.explode(shorter).alias("context"), "next", "n")
-    short = short.groupBy("context", "next").agg(F.sum("n").alias("n")).groupBy("context").agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("after")  # at most 256
-    ).where((F.col("total") >= least) | (F.col("context") == 0)).select("context", F.inline("after"))
-    table = short.union(counted.where(F.col("total") >= least).select("context", "next", "n")).toArrow()
-    columns = [table[name].to_numpy() for name in ("context", "next", "n")]
-    del table
-    return _automaton(columns, s)
+    counted = count_short_contexts(texts, least).toArrow()
+    cells, n = counted["cell"].to_numpy().view(np.uint64), counted["n"].to_numpy()
+    length = cells >> np.uint64(8) & np.uint64(255)
+    root = np.zeros(256, np.int64)
+    root[cells[length == 0].astype(np.uint8)] = n[length == 0]
+    levels = [_root(root, s)]
+    for k in range(1, TAIL + 1):
+        here = length == k
+        levels.append(_longer(levels[-1], *_summed(cells[here] >> np.uint64(8 * (8 - k)) << np.uint64(8) | cells[here] & np.uint64(255), n[here]), s))
+    kept = pa.concat_tables([level.rows() for level in levels])
+    if s.depth > TAIL and len(levels[-1].cells):
+        kept = pa.concat_tables([kept, keep_long_contexts(texts, levels[-1], least, s).toArrow().cast(kept.schema)])
+    return _automaton(kept, s)
 
 
 def _size(context: np.ndarray) -> np.ndarray:
@@ -302,75 +405,52 @@ def _find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return np.where(among[at] == values, at, -1)
 
 
-def _automaton(columns: list[np.ndarray], s: TreeSettings) -> Automaton:
-    """The automaton of counted (context, next byte, n); takes the columns out of their list, to free them early."""
-    n, following, context = columns.pop(), columns.pop(), columns.pop()
-    # The root has a cell for every byte, so that any text can be scored.
-    new = np.setdiff1d(np.arange(256), following[context == 0])
-    context, following, n = (np.concatenate(pair) for pair in ((context, 0 * new), (following, new.astype(np.int16)), (n, 0 * new)))
-    order = np.lexsort((following, context))
-    context, following, n = context[order], following[order], n[order]
-    del order
-    begin = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-    contexts, totals = context[begin], np.add.reduceat(n, begin)
-    del context
-    row = np.repeat(np.arange(len(begin), dtype=np.int32), np.diff(np.append(begin, len(n))))
-    keys = row.astype(np.int64) << 8 | following  # ascending
-
-    # START is never predicted, so the other 255 bytes share all probability.
-    p = np.where(following == START, 1.0, (n + s.smoothing / 255) / (totals[0] + s.smoothing))
-    kept = np.arange(len(contexts))  # each context's longest kept suffix, itself if kept
-    bounds = np.searchsorted(_size(contexts), np.arange(s.depth + 2))
-    cell_bounds = np.append(begin, len(n))[bounds]
-    for k in range(1, s.depth + 1):  # all contexts of one length at a time
-        here, cells = slice(bounds[k], bounds[k + 1]), slice(cell_bounds[k], cell_bounds[k + 1])
-        if bounds[k] == bounds[k + 1]:
-            continue
-        # A byte seen after a context was seen after each of its suffixes, and those occur as often or more.
-        parent = kept[_find(_last(contexts[here], k - 1), contexts)]
-        which = row[cells] - bounds[k]
-        before = p[np.searchsorted(keys, parent[which] << 8 | following[cells])]
-        weight = totals[here] + s.smoothing
-        now = (n[cells] + s.smoothing * before) / weight[which]
-        unseen = 1 - np.bincount(which, before, len(parent))
-        share = s.smoothing / weight
-        gain = np.bincount(which, now * np.log(now / before), len(parent)) + share * np.log(share) * np.maximum(unseen, 0)
-        kept[here] = np.where(totals[here] * gain >= s.min_gain, kept[here], parent)
-        p[cells] = now
-
-    own = kept == np.arange(len(contexts))
+def _longest(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The place in ``among`` of each context's longest suffix there."""
+    found = _find(wanted, among)
+    while len(left := np.flatnonzero(found < 0)):
+        wanted = wanted.copy()
+        wanted[left] = _last(wanted[left], _size(wanted[left]) - 1)
+        found[left] = _find(wanted[left], among)
+    return found
+
+
+def _automaton(kept: pa.Table, s: TreeSettings) -> Automaton:
+    """The automaton of the kept contexts."""
+    kept = kept.sort_by("context")
+    contexts, totals = kept["context"].to_numpy(), kept["total"].to_numpy()
+    count = pc.binary_length(kept["next"]).to_numpy()
+    following = np.frombuffer(b"".join(kept["next"].to_pylist()), np.uint8).astype(np.int64)
+    p = np.frombuffer(b"".join(kept["p"].to_pylist()), np.float32)
+    del kept
+
     # Beginnings of kept contexts are states too, or the automaton would forget them half way.
-    states = grown = contexts[own]
+    states = grown = contexts
     while len(grown := np.unique(_without_last(grown[_size(grown) > 0]))):
         states = np.union1d(states, grown)
-    at = _find(states, contexts)
-
-    def longest(wanted: np.ndarray) -> np.ndarray:
-        """The state that is the longest suffix of each context."""
-        found = _find(wanted, states)
-        while len(left := np.flatnonzero(found < 0)):
-            wanted = wanted.copy()
-            wanted[left] = _last(wanted[left], _size(wanted[left]) - 1)
-            found[left] = _find(wanted[left], states)
-        return found
-
+    number = _find(contexts, states)
     shorter = np.zeros(len(states), np.int64)
-    shorter[1:] = longest(_last(states[1:], _size(states[1:]) - 1))
+    shorter[1:] = _longest(_last(states[1:], _size(states[1:]) - 1), states)
+    backoff = np.zeros(len(states))
+    backoff[number] = np.log10(s.smoothing / (totals + s.smoothing))
+
     # A state that is no kept context needs cells only where a longer state follows.
-    number = _find(contexts, states)
-    use = np.flatnonzero(number[row] >= 0)
-    row, following, state, cell_p = row[use], following[use].astype(np.int64), number[row[use]], p[use]
-    size = _size(contexts)[row]
-    deeper = np.minimum(size + 1, s.depth)
-    after = ((contexts[row] & (1 << 8 * (s.depth - 1)) - 1) << 8 | following) & (1 << 8 * deeper) - 1 | deeper << TAG
-    use = own[row] | (size < s.depth) & (_find(after, states) >= 0)
-    row, following, state, cell_p, after = row[use], following[use], state[use], cell_p[use], after[use]
-    cell_p = np.where(own[row], cell_p, p[np.searchsorted(keys, kept[row] << 8 | following)])
+    bridge, byte = _find(_without_last(states[1:]), states), states[1:] & 255
+    use = ~np.isin(bridge, number)
+    bridge, byte = bridge[use], byte[use]
+    keys = np.repeat(np.arange(len(contexts)), count) << 8 | following  # ascending
+    bridge_p = p[np.searchsorted(keys, _longest(states[bridge], contexts) << 8 | byte)]
+
+    keys = np.concatenate([np.repeat(number, count) << 8 | following, bridge << 8 | byte])
+    order = np.argsort(keys, kind="stable")
+    keys, p = keys[order], np.concatenate([p, bridge_p])[order]
+    state, following = keys >> 8, keys & 255
+    deeper = np.minimum(_size(states)[state] + 1, s.depth)
+    after = ((states[state] & (1 << 8 * (s.depth - 1)) - 1) << 8 | following) & (1 << 8 * deeper) - 1 | deeper << TAG
     seen = np.zeros(4 * len(states), np.uint64)
-    np.bitwise_or.at(seen, 4 * state + (following >> 6), np.uint64(1) << (following & 63).astype(np.uint64))
+    np.bitwise_or.at(seen, keys >> 6, np.uint64(1) << (keys & 63).astype(np.uint64))
     count = np.bitwise_count(seen).astype(np.int64)
-    backoff = np.where(own[at], np.log10(s.smoothing / (totals[at] + s.smoothing)), 0.0)
-    return Automaton(seen, np.cumsum(count) - count, np.log10(cell_p).astype(np.float32), longest(after), shorter, backoff, s.depth)
+    return Automaton(seen, np.cumsum(count) - count, np.log10(p), _longest(after, states), shorter, backoff, s.depth)
 
 
 def score_texts(docs: DataFrame, training: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
