@@ -224,7 +224,7 @@ def _unpack(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(values[:size], dtype=np.uint64), values[size:].astype(np.int64)
 
 
-def keep_long_contexts(texts: DataFrame, short: Level, least: float, s: TreeSettings) -> DataFrame:
+def keep_long_contexts(texts: DataFrame, short: Level, least: float, s: TreeSettings) -> pa.Table:
     """The rows of all kept contexts longer than TAIL bytes.
 
     Runs meet where the last TAIL bytes of their contexts send them, packed into
@@ -282,7 +282,9 @@ def keep_long_contexts(texts: DataFrame, short: Level, least: float, s: TreeSett
             yield from grow(*join(), short)
 
     sent = texts.select("text").mapInArrow(send, "part int, size int, runs binary")
-    return sent.repartition("part").sortWithinPartitions("part").mapInArrow(receive, "context bigint, total bigint, next binary, p binary")
+    kept = sent.repartition("part").sortWithinPartitions("part").mapInArrow(receive, "context bigint, total bigint, next binary, p binary").toArrow()
+    shared.unpersist()
+    return kept
 
 
 @dataclass
@@ -368,8 +370,11 @@ def least_count(total: int, settings: TreeSettings) -> float:
 
 def grow_tree(texts: DataFrame, positions: int, settings: TreeSettings = TreeSettings()) -> Automaton:
     """The automaton of the suffix tree over the column text, which has about so many bytes to predict."""
-    s = settings
-    least = least_count(positions, s)
+    return _automaton(keep_contexts(texts, least_count(positions, settings), settings), settings)
+
+
+def keep_contexts(texts: DataFrame, least: float, s: TreeSettings) -> pa.Table:
+    """The rows of all kept contexts."""
     counted = count_short_contexts(texts, least).toArrow()
     cells, n = counted["cell"].to_numpy().view(np.uint64), counted["n"].to_numpy()
     length = cells >> np.uint64(8) & np.uint64(255)
@@ -381,8 +386,8 @@ def grow_tree(texts: DataFrame, positions: int, settings: TreeSettings = TreeSet
         levels.append(_longer(levels[-1], *_summed(cells[here] >> np.uint64(8 * (8 - k)) << np.uint64(8) | cells[here] & np.uint64(255), n[here]), s))
     kept = pa.concat_tables([level.rows() for level in levels])
     if s.depth > TAIL and len(levels[-1].cells):
-        kept = pa.concat_tables([kept, keep_long_contexts(texts, levels[-1], least, s).toArrow().cast(kept.schema)])
-    return _automaton(kept, s)
+        kept = pa.concat_tables([kept, keep_long_contexts(texts, levels[-1], least, s).cast(kept.schema)])
+    return kept
 
 
 def _size(context: np.ndarray) -> np.ndarray:
@@ -420,8 +425,7 @@ def _automaton(kept: pa.Table, s: TreeSettings) -> Automaton:
     kept = kept.sort_by("context")
     contexts, totals = kept["context"].to_numpy(), kept["total"].to_numpy()
     count = pc.binary_length(kept["next"]).to_numpy()
-    following = np.frombuffer(b"".join(kept["next"].to_pylist()), np.uint8).astype(np.int64)
-    p = np.frombuffer(b"".join(kept["p"].to_pylist()), np.float32)
+    following, p = (np.frombuffer(b"".join(c.as_buffer() for c in kept[name]), kind) for name, kind in (("next", np.uint8), ("p", np.float32)))
     del kept
 
     # Beginnings of kept contexts are states too, or the automaton would forget them half way.
@@ -434,23 +438,27 @@ def _automaton(kept: pa.Table, s: TreeSettings) -> Automaton:
     backoff = np.zeros(len(states))
     backoff[number] = np.log10(s.smoothing / (totals + s.smoothing))
 
+    keys = np.repeat(number, count)  # ascending, as all keys here
+    keys <<= 8
+    keys |= following
     # A state that is no kept context needs cells only where a longer state follows.
     bridge, byte = _find(_without_last(states[1:]), states), states[1:] & 255
     use = ~np.isin(bridge, number)
     bridge, byte = bridge[use], byte[use]
-    keys = np.repeat(np.arange(len(contexts)), count) << 8 | following  # ascending
-    bridge_p = p[np.searchsorted(keys, _longest(states[bridge], contexts) << 8 | byte)]
-
-    keys = np.concatenate([np.repeat(number, count) << 8 | following, bridge << 8 | byte])
-    order = np.argsort(keys, kind="stable")
-    keys, p = keys[order], np.concatenate([p, bridge_p])[order]
-    state, following = keys >> 8, keys & 255
-    deeper = np.minimum(_size(states)[state] + 1, s.depth)
-    after = ((states[state] & (1 << 8 * (s.depth - 1)) - 1) << 8 | following) & (1 << 8 * deeper) - 1 | deeper << TAG
-    seen = np.zeros(4 * len(states), np.uint64)
-    np.bitwise_or.at(seen, keys >> 6, np.uint64(1) << (keys & 63).astype(np.uint64))
+    bridge_p = p[np.searchsorted(keys, number[_longest(states[bridge], contexts)] << 8 | byte)]
+    bridge = bridge << 8 | byte
+    at = np.searchsorted(keys, bridge)
+    keys, p = np.insert(keys, at, bridge), np.log10(np.insert(p, at, bridge_p))
+    seen, step = np.zeros(4 * len(states), np.uint64), np.empty(len(keys), np.int32)
+    for at in range(0, len(keys), 1 << 18):  # a few cells at a time, for the sake of memory
+        cell = keys[at : at + (1 << 18)]
+        np.bitwise_or.at(seen, cell >> 6, np.uint64(1) << (cell & 63).astype(np.uint64))
+        context = states[cell >> 8]
+        deeper = np.minimum(_size(context) + 1, s.depth)
+        after = ((context & (1 << 8 * (s.depth - 1)) - 1) << 8 | cell & 255) & (1 << 8 * deeper) - 1 | deeper << TAG
+        step[at : at + (1 << 18)] = _longest(after, states)
     count = np.bitwise_count(seen).astype(np.int64)
-    return Automaton(seen, np.cumsum(count) - count, np.log10(p), _longest(after, states), shorter, backoff, s.depth)
+    return Automaton(seen, (np.cumsum(count) - count).astype(np.int32), p, step, shorter.astype(np.int32), backoff.astype(np.float32), s.depth)
 
 
 def score_texts(docs: DataFrame, training: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -465,13 +473,13 @@ def score_texts(docs: DataFrame, training: Column, settings: TreeSettings = Tree
     texts = docs.where(training)
     words = count_words(texts).checkpoint()
     different, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    listed = most_frequent(words.where(F.octet_length("word") <= 64), "n", s.frequent_words).toArrow()
-    frequent = dict(zip(listed["word"].to_pylist(), listed["n"].to_pylist(), strict=True))
     below = log10(total + s.word_smoothing * (different + 1))
     # Each word is followed by one byte, a space or the end.
     positions = words.where(F.col("word") != F.lit(END)).agg(F.sum(F.col("n") * (F.octet_length("word") + 1))).first()[0] or 0
     tree = grow_tree(texts, positions, s)
+    frequent = most_frequent(words.where(F.octet_length("word") <= 64), "n", s.frequent_words).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((frequent, tree))
+    del tree
     kinds = pa.schema([
         ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("sum", pa.float64()), ("score", pa.float64()),
         ("rare", pa.list_(pa.binary())),
@@ -479,7 +487,7 @@ def score_texts(docs: DataFrame, training: Column, settings: TreeSettings = Tree
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, tree = shared.value
-        worth = {w: log10(n + s.word_smoothing) for w, n in frequent.items()}
+        worth = {w: log10(n + s.word_smoothing) for w, n in zip(*(c.to_pylist() for c in frequent.columns), strict=True)}
         for batch in batches:
             texts, rows = [], []
             for text in utf8_rows(batch.column(1)):
